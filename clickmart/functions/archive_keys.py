@@ -32,7 +32,7 @@ def archive_date_and_status(key: Column | str) -> tuple[Column, Column]:
     well_formed = year.rlike(r"^\d{4}$") & month.rlike(r"^\d{1,2}$") & day.rlike(r"^\d{1,2}$")
     parsed = F.when(
         well_formed,
-        F.try_to_date(F.concat_ws("-", year, month, day), F.lit("yyyy-M-d")),
+        F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d"),
     )
     missing = year.isNull() | month.isNull() | day.isNull()
     status = (
@@ -46,3 +46,32 @@ def archive_date_and_status(key: Column | str) -> tuple[Column, Column]:
 def archive_date(key: Column | str) -> Column:
     """The archive date a key names, or null when it has none or an invalid one."""
     return archive_date_and_status(key)[0]
+
+
+# The same reading of an object key as DuckDB SQL, for checking the Spark form; @K@ is the key.
+_SQL_PART = "substr(list_filter(string_split(@K@, '/'), lambda s: starts_with(s, '{p}='))[-1], {n})"
+_SQL_Y, _SQL_M, _SQL_D = (
+    _SQL_PART.format(p="year", n=6),
+    _SQL_PART.format(p="month", n=7),
+    _SQL_PART.format(p="day", n=5),
+)
+ARCHIVE_DATE_SQL_TEMPLATE = f"""(CASE
+  WHEN {_SQL_Y} IS NULL OR {_SQL_M} IS NULL OR {_SQL_D} IS NULL THEN NULL
+  WHEN regexp_full_match({_SQL_Y}, '\\d{{4}}') AND regexp_full_match({_SQL_M}, '\\d{{1,2}}')
+       AND regexp_full_match({_SQL_D}, '\\d{{1,2}}')
+    THEN CAST(try_strptime({_SQL_Y} || '-' || lpad({_SQL_M}, 2, '0') || '-' || lpad({_SQL_D}, 2, '0'),
+                           '%Y-%m-%d') AS DATE)
+END)"""
+ARCHIVE_STATUS_SQL_TEMPLATE = f"""(CASE
+  WHEN {_SQL_Y} IS NULL OR {_SQL_M} IS NULL OR {_SQL_D} IS NULL THEN 'no_date'
+  WHEN @DATE@ IS NULL THEN 'bad_date' ELSE 'dated' END)"""
+
+
+def archive_date_sql(key: str) -> str:
+    """DuckDB SQL for the archive date of a key column."""
+    return ARCHIVE_DATE_SQL_TEMPLATE.replace("@K@", key)
+
+
+def archive_status_sql(key: str) -> str:
+    """DuckDB SQL for the dated / no_date / bad_date status of a key column."""
+    return ARCHIVE_STATUS_SQL_TEMPLATE.replace("@DATE@", archive_date_sql(key)).replace("@K@", key)

@@ -94,20 +94,24 @@ def _timestamp_key(ts: Column) -> Column:
     return F.struct(ts.isNull().alias("ts_missing"), F.coalesce(ts, F.lit("")).alias("ts"))
 
 
-def leading_page_counts(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
+def leading_page_counts_from(pairs: DataFrame, devices: DataFrame) -> DataFrame:
     """Counted product views per (hour, page_url, browser_name, device_type): the leading-pages mart.
 
-    Only purchase and product rows matter, so the location scan is filtered to them. Purchases are
-    reduced to one key per click, then per user, then handed back to each click: a click's views count
-    when their timestamp key is at most the user's last purchase timestamp key (a view tied in time
-    with a purchase comes first). Views are pre-aggregated per click before the join.
+    ``pairs`` are event-page pairs and ``devices`` the kept device row per click. Only purchase and
+    product rows matter, so the pairs are filtered to them first (the filter reaches the location
+    scan). Purchases are reduced to one key per click, then per user, then handed back to each click:
+    a click's views count when their timestamp key is at most the user's last purchase timestamp key
+    (a view tied in time with a purchase comes first). Views are pre-aggregated per click and
+    timestamp before they meet their click.
     """
-    relevant = location.where(is_purchase("page_url_path") | is_product_view("page_url_path"))
-    pairs = events_with_page(browser, relevant).where(F.col("click_id").isNotNull())
-    clicks = device_per_click(device).select("click_id", "device_type", USER)
+    relevant = pairs.where(
+        (is_purchase("page_url_path") | is_product_view("page_url_path"))
+        & F.col("click_id").isNotNull()
+    )
+    clicks = devices.select("click_id", "device_type", USER)
 
     purchases_per_click = (
-        pairs.where(is_purchase("page_url_path"))
+        relevant.where(is_purchase("page_url_path"))
         .groupBy("click_id")
         .agg(F.max(_timestamp_key(F.col("event_timestamp"))).alias("last_ts"))
     )
@@ -121,7 +125,7 @@ def leading_page_counts(browser: DataFrame, location: DataFrame, device: DataFra
     )
 
     views = (
-        pairs.where(is_product_view("page_url_path"))
+        relevant.where(is_product_view("page_url_path"))
         .groupBy("click_id", "event_timestamp", "page_url_path", "browser_name")
         .agg(F.count(F.lit(1)).alias("views"))
     )
@@ -135,11 +139,15 @@ def leading_page_counts(browser: DataFrame, location: DataFrame, device: DataFra
             "browser_name",
             "device_type",
         )
-        .agg(F.sum("views").alias("cnt"))
+        .agg(F.sum("views").cast("long").alias("cnt"))
         .select("hour", "page_url", "browser_name", "device_type", "cnt")
     )
 
 
+def leading_page_counts(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
+    return leading_page_counts_from(events_with_page(browser, location), device_per_click(device))
+
+
 def _with_buckets(rows: DataFrame, bucket_chars: int, id_chars: int) -> DataFrame:
     ts = F.col("event_timestamp")
     exact = ts.isNull() | (F.length(ts) <= bucket_chars)

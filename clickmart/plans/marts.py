@@ -1,7 +1,9 @@
 """The five hourly marts that the dashboard reads.
 
-Each mart is a function from raw feed DataFrames to a DataFrame with the mart's schema. They share the
-event-page pairing (browser joined to location by event_id) and take one device row per click.
+Each mart has two forms. ``<mart>_from`` takes the shared inputs: the event-page pairs (browser joined
+to location by event_id, ``enrich.events_with_page``) and the kept device and geo rows per click. The
+plain ``<mart>`` takes raw feed DataFrames and builds those inputs itself. A full refresh materialises
+the shared inputs once and builds all five marts from them, so the big event_id join runs once.
 
 Click-level joins come after a per-click pre-aggregation: a click's events collapse to one row per
 (hour, dimension) on the map side before they are shuffled to meet the click's device or geo row. A
@@ -10,26 +12,30 @@ click that holds a tenth of all events therefore ships a few hundred rows, not m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.pages import is_purchase
 from clickmart.functions.timeparse import event_hour
-from clickmart.operators.attribution import leading_page_counts
+from clickmart.operators.attribution import leading_page_counts_from
 from clickmart.operators.dedup import device_per_click, geo_per_click
 from clickmart.operators.enrich import events_with_page
 
 
-def hourly_events(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
+def hour_of(pairs: DataFrame) -> Column:
+    """The pair's hour: a stored ``hour`` column when the pairs carry one, else parsed."""
+    if "hour" in pairs.columns:
+        return F.col("hour")
+    return event_hour("event_timestamp").alias("hour")
+
+
+def hourly_events_from(pairs: DataFrame, devices: DataFrame) -> DataFrame:
     """Events and purchases per (hour, browser_name, device_type)."""
-    pairs = events_with_page(browser, location)
-    per_click = pairs.groupBy(
-        "click_id", event_hour("event_timestamp").alias("hour"), "browser_name"
-    ).agg(
+    per_click = pairs.groupBy("click_id", hour_of(pairs), "browser_name").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(is_purchase("page_url_path")).alias("buys"),
     )
-    clicks = device_per_click(device).select("click_id", "device_type")
+    clicks = devices.select("click_id", "device_type")
     return (
         per_click.join(clicks, "click_id")
         .groupBy("hour", "browser_name", "device_type")
@@ -40,33 +46,20 @@ def hourly_events(browser: DataFrame, location: DataFrame, device: DataFrame) ->
     )
 
 
-def leading_pages(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
-    """Product views later followed by the same user's purchase, per hour, page, browser, device."""
-    return leading_page_counts(browser, location, device)
-
-
-def campaign_purchases(browser: DataFrame, location: DataFrame) -> DataFrame:
+def campaign_purchases_from(pairs: DataFrame) -> DataFrame:
     """Purchases per (hour, utm_source, utm_campaign), sorted by count descending."""
-    purchases = location.where(is_purchase("page_url_path")).select(
-        "event_id", "utm_source", "utm_campaign"
-    )
-    pairs = browser.select("event_id", "event_timestamp").join(purchases, "event_id")
+    purchases = pairs.where(is_purchase("page_url_path"))
     return (
-        pairs.groupBy(event_hour("event_timestamp").alias("hour"), "utm_source", "utm_campaign")
+        purchases.groupBy(hour_of(purchases), "utm_source", "utm_campaign")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .orderBy(F.col("cnt").desc())
     )
 
 
-def hourly_source_users(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
+def hourly_source_users_from(pairs: DataFrame, devices: DataFrame) -> DataFrame:
     """Distinct signed-in users per (hour, utm_source), sorted by hour and source, nulls last."""
-    pairs = browser.select("event_id", "click_id", "event_timestamp").join(
-        location.select("event_id", "utm_source"), "event_id"
-    )
-    per_click = pairs.select(
-        "click_id", event_hour("event_timestamp").alias("hour"), "utm_source"
-    ).distinct()
-    users = device_per_click(device).select("click_id", "user_custom_id")
+    per_click = pairs.select("click_id", hour_of(pairs), "utm_source").distinct()
+    users = devices.select("click_id", "user_custom_id")
     return (
         per_click.join(users, "click_id")
         .groupBy("hour", "utm_source")
@@ -75,15 +68,12 @@ def hourly_source_users(browser: DataFrame, location: DataFrame, device: DataFra
     )
 
 
-def hourly_region_buyers(
-    browser: DataFrame, location: DataFrame, device: DataFrame, geo: DataFrame
-) -> DataFrame:
+def hourly_region_buyers_from(pairs: DataFrame, devices: DataFrame, geos: DataFrame) -> DataFrame:
     """Distinct purchasing users per (hour, geo_country, geo_region_name), sorted, nulls last."""
-    purchases = location.where(is_purchase("page_url_path")).select("event_id")
-    pairs = browser.select("event_id", "click_id", "event_timestamp").join(purchases, "event_id")
-    per_click = pairs.select("click_id", event_hour("event_timestamp").alias("hour")).distinct()
-    users = device_per_click(device).select("click_id", "user_custom_id")
-    regions = geo_per_click(geo).select("click_id", "geo_country", "geo_region_name")
+    purchases = pairs.where(is_purchase("page_url_path"))
+    per_click = purchases.select("click_id", hour_of(purchases)).distinct()
+    users = devices.select("click_id", "user_custom_id")
+    regions = geos.select("click_id", "geo_country", "geo_region_name")
     return (
         per_click.join(users, "click_id")
         .join(regions, "click_id")
@@ -95,3 +85,32 @@ def hourly_region_buyers(
             F.col("geo_region_name").asc_nulls_last(),
         )
     )
+
+
+def leading_pages_from(pairs: DataFrame, devices: DataFrame) -> DataFrame:
+    """Product views later followed by the same user's purchase, per hour, page, browser, device."""
+    return leading_page_counts_from(pairs, devices)
+
+
+def hourly_events(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
+    return hourly_events_from(events_with_page(browser, location), device_per_click(device))
+
+
+def leading_pages(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
+    return leading_pages_from(events_with_page(browser, location), device_per_click(device))
+
+
+def campaign_purchases(browser: DataFrame, location: DataFrame) -> DataFrame:
+    return campaign_purchases_from(events_with_page(browser, location))
+
+
+def hourly_source_users(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
+    return hourly_source_users_from(events_with_page(browser, location), device_per_click(device))
+
+
+def hourly_region_buyers(
+    browser: DataFrame, location: DataFrame, device: DataFrame, geo: DataFrame
+) -> DataFrame:
+    return hourly_region_buyers_from(
+        events_with_page(browser, location), device_per_click(device), geo_per_click(geo)
+    )
