@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.schemas import RAW_SCHEMAS
+from clickmart.schemas import HOURLY_EVENTS, MART_SCHEMAS, RAW_SCHEMAS
 from clickmart.sources.tables import table_path
 
 PARTITION_COLUMN = "archive_part"
@@ -31,10 +31,72 @@ def archive_partition(key) -> F.Column:
     return F.sha2(key, 256)
 
 
+DAY_PARTITION = "day_part"
+
+
+def day_partition(hour) -> F.Column:
+    """The partition value of an hour in a day-partitioned mart (null for the null hour)."""
+    return F.date_format(hour, "yyyyMMdd")
+
+
 def write_mart(df: DataFrame, warehouse: str, name: str) -> str:
-    """Overwrite a mart with the rows of ``df``; returns the mart's path."""
+    """Overwrite a mart with the rows of ``df``; returns the mart's path.
+
+    The traffic mart is stored partitioned by day, so that an incremental update can replace only the
+    days a load touched (``replace_mart_hours``); the other marts are plain folders.
+    """
     path = table_path(warehouse, name)
-    df.write.mode("overwrite").parquet(path)
+    if name == HOURLY_EVENTS:
+        (
+            df.withColumn(DAY_PARTITION, day_partition(F.col("hour")))
+            .repartition(DAY_PARTITION)
+            .write.mode("overwrite")
+            .partitionBy(DAY_PARTITION)
+            .parquet(path)
+        )
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def replace_mart_hours(
+    spark, new_rows: DataFrame, hours: DataFrame, warehouse: str, name: str, work_dir: str
+) -> str:
+    """Replace the given hours of a day-partitioned mart with ``new_rows``.
+
+    ``hours`` lists every hour to replace (column ``hour``, null included), also hours that end up
+    with no rows. The stored rows of the other hours of the touched days are copied to ``work_dir``
+    first (a table cannot be read while its partitions are overwritten), then each touched day's
+    partition is rewritten from those rows and the new ones. Every touched day also gets a marker row
+    (null measures), so a day left empty is overwritten too; readers drop marker rows.
+    """
+    path = table_path(warehouse, name)
+    schema = MART_SCHEMAS[name]
+    columns = schema.fieldNames()
+    days = hours.select(day_partition(F.col("hour")).alias(DAY_PARTITION)).distinct()
+    stored = spark.read.parquet(path).select(*columns, DAY_PARTITION)
+    kept_path = f"{work_dir}/kept_hours"
+    (
+        stored.join(days, stored[DAY_PARTITION].eqNullSafe(days[DAY_PARTITION]), "left_semi")
+        .join(hours, stored["hour"].eqNullSafe(hours["hour"]), "left_anti")
+        .where(F.col(columns[-1]).isNotNull())
+        .write.mode("overwrite")
+        .parquet(kept_path)
+    )
+    kept = spark.read.parquet(kept_path)
+    markers = days.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], DAY_PARTITION
+    )
+    fresh = new_rows.select(*columns).withColumn(DAY_PARTITION, day_partition(F.col("hour")))
+    (
+        kept.unionByName(fresh)
+        .unionByName(markers)
+        .repartition(DAY_PARTITION)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY_PARTITION)
+        .parquet(path)
+    )
     return path
 
 

@@ -35,8 +35,13 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored mart; marker rows of hour-partitioned marts (null counts) are dropped."""
     schema = MART_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
+    df = spark.read.parquet(table_path(root, name))
+    measure = schema.fieldNames()[-1]
+    return df.where(F.col(measure).isNotNull()).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 class RawTables:
