@@ -94,7 +94,9 @@ def _timestamp_key(ts: Column) -> Column:
     return F.struct(ts.isNull().alias("ts_missing"), F.coalesce(ts, F.lit("")).alias("ts"))
 
 
-def leading_page_counts_from(pairs: DataFrame, devices: DataFrame) -> DataFrame:
+def leading_page_counts_from(
+    pairs: DataFrame, devices: DataFrame, view_hours: DataFrame | None = None
+) -> DataFrame:
     """Counted product views per (hour, page_url, browser_name, device_type): the leading-pages mart.
 
     ``pairs`` are event-page pairs and ``devices`` the kept device row per click. Only purchase and
@@ -102,7 +104,8 @@ def leading_page_counts_from(pairs: DataFrame, devices: DataFrame) -> DataFrame:
     scan). Purchases are reduced to one key per click, then per user, then handed back to each click:
     a click's views count when their timestamp key is at most the user's last purchase timestamp key
     (a view tied in time with a purchase comes first). Views are pre-aggregated per click and
-    timestamp before they meet their click.
+    timestamp before they meet their click. With ``view_hours`` (column ``hour``) only views of those
+    hours are counted, while purchases still come from all pairs.
     """
     relevant = pairs.where(
         (is_purchase("page_url_path") | is_product_view("page_url_path"))
@@ -124,9 +127,14 @@ def leading_page_counts_from(pairs: DataFrame, devices: DataFrame) -> DataFrame:
         F.col("last_ts").isNotNull()
     )
 
+    view_rows = relevant.where(is_product_view("page_url_path"))
+    if view_hours is not None:
+        picked = view_hours.select(F.col("hour").alias("_view_hour"))
+        view_rows = view_rows.join(
+            picked, event_hour("event_timestamp").eqNullSafe(F.col("_view_hour")), "left_semi"
+        )
     views = (
-        relevant.where(is_product_view("page_url_path"))
-        .groupBy("click_id", "event_timestamp", "page_url_path", "browser_name")
+        view_rows.groupBy("click_id", "event_timestamp", "page_url_path", "browser_name")
         .agg(F.count(F.lit(1)).alias("views"))
     )
     counted = views.join(click_last.select("click_id", "device_type", "last_ts"), "click_id").where(

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickmart.schemas import HOURLY_EVENTS, MART_SCHEMAS, RAW_SCHEMAS
 from clickmart.sources.tables import table_path
@@ -74,7 +75,8 @@ def replace_mart_hours(
     schema = MART_SCHEMAS[name]
     columns = schema.fieldNames()
     days = hours.select(day_partition(F.col("hour")).alias(DAY_PARTITION)).distinct()
-    stored = spark.read.parquet(path).select(*columns, DAY_PARTITION)
+    stored_schema = T.StructType([*schema.fields, T.StructField(DAY_PARTITION, T.StringType())])
+    stored = spark.read.schema(stored_schema).parquet(path)
     kept_path = f"{work_dir}/kept_hours"
     (
         stored.join(days, stored[DAY_PARTITION].eqNullSafe(days[DAY_PARTITION]), "left_semi")
