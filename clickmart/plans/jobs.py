@@ -331,3 +331,9 @@ def approx_period_source_users(spark: SparkSession, root: str) -> DataFrame:
 def approx_hourly_region_buyers(spark: SparkSession, root: str) -> DataFrame:
     r = _raw(spark, root)
     return analytics.approx_hourly_region_buyers(r.browser, r.location, r.device, r.geo)
+
+
+def hourly_source_user_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Mergeable HyperLogLog sketches of user ids per (hour, utm_source), for period estimates."""
+    r = _raw(spark, root)
+    return analytics.hourly_source_user_sketches(r.browser, r.location, r.device)

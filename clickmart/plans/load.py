@@ -27,12 +27,7 @@ from clickmart.functions.archive_keys import DATED
 from clickmart.plans.rebuild import rebuild_marts, row_counts
 from clickmart.session import configure, new_run_dir
 from clickmart.sources import archives as arc
-from clickmart.sources.store import (
-    PARTITION_COLUMN,
-    archive_partition,
-    import_raw_table,
-    write_raw_partitions,
-)
+from clickmart.sources.store import import_raw_table, replace_archives
 from clickmart.sources.tables import RawTables, read_archives, read_raw, table_path
 
 REPORT_TABLE = "load_report"
@@ -101,18 +96,12 @@ class LoadPlan:
         return arc.rejected_archives(self.validation).count()
 
     def table_rows(self, table: str) -> DataFrame:
-        """New rows for the archives this load replaces in ``table``, plus one marker per archive."""
-        feed = FEED_OF_TABLE[table]
-        decoded = arc.decode_feed(self.staged, self.validation, feed)
-        schema = schemas.RAW_SCHEMAS[table]
-        markers = arc.participating_archives(self.staged, self.validation, feed).select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
-            archive_partition(F.col("object_key")).alias(PARTITION_COLUMN),
-        )
-        rows = decoded.withColumn(
-            PARTITION_COLUMN, archive_partition(F.col("input_file_name"))
-        )
-        return rows.unionByName(markers)
+        """Decoded rows of ``table`` from the archives this load accepts."""
+        return arc.decode_feed(self.staged, self.validation, FEED_OF_TABLE[table])
+
+    def replaced_archives(self, table: str) -> DataFrame:
+        """Keys of the archives whose rows of ``table`` this load replaces."""
+        return arc.participating_archives(self.staged, self.validation, FEED_OF_TABLE[table])
 
     def report(self) -> DataFrame:
         """Per object and member: what the load did (loaded, skipped, rejected, not_zip, undated)."""
@@ -150,7 +139,14 @@ class LoadPlan:
 
 def write_load_table(plan: LoadPlan, warehouse: str, table: str) -> None:
     """Replace the participating archives' rows of one raw table."""
-    write_raw_partitions(plan.table_rows(table), warehouse, table)
+    replace_archives(
+        plan.spark,
+        plan.table_rows(table),
+        plan.replaced_archives(table),
+        warehouse,
+        table,
+        f"{plan.work_dir}/replace",
+    )
 
 
 def write_report(plan: LoadPlan, warehouse: str) -> DataFrame:

@@ -28,8 +28,10 @@ _ADAPTIVE_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and make sure adaptive execution is on."""
+    """Pin the session to UTC, make sure adaptive execution is on, and let the JSON line check
+    accept an object with a repeated key (the last value wins), as JSON readers do."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     for key, value in _ADAPTIVE_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

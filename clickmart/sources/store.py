@@ -1,18 +1,20 @@
 """Writing marts, raw tables and exports.
 
-Marts are small hourly aggregates rebuilt in full, so a mart write is a plain overwrite of its folder.
+Marts are small hourly aggregates rebuilt in full, so a mart write is a plain overwrite of its folder
+(the traffic mart is split by day so that incremental updates can replace single days).
 
 Raw tables are large and grow with every load, and a reload must replace exactly the rows that an
-archive loaded before. They are therefore stored partitioned by archive: the partition column
-``archive_part`` is the SHA-256 of the archive key, so a key of any length or character set is a valid
-folder name, and the key itself stays an ordinary column. A load writes with dynamic partition
-overwrite, which replaces only the partitions that receive rows and leaves every other archive's
-files alone. An archive whose feed member is now empty still has to lose its old rows, so each
-replaced archive also writes one marker row (all columns null, including input_file_name); readers drop
-rows without an archive key (``clickmart.sources.tables.read_raw``).
-
-Spark commits a dynamic overwrite by moving each finished partition folder into place, so a stopped
-write leaves every archive with either its old files or its new ones.
+archive loaded before. They are stored partitioned by the archive's date (read from its key) and,
+optionally, a hash bucket of the key: ``archive_day=YYYY-MM-DD/archive_bucket=n``. A daily load
+writes archives of one day, so it touches that day's folders only; the partition count grows with
+days, not with archives. Replacing archives rewrites the partitions that hold them: the rows of other
+archives in those partitions are copied aside first, then each touched partition is overwritten
+(dynamic partition overwrite) with the copied rows and the new ones. Each touched partition also gets
+one marker row (all columns null, including input_file_name), so a partition left without rows is
+overwritten too; readers drop rows without an archive key (``clickmart.sources.tables.read_raw``).
+
+Spark commits a dynamic overwrite partition by partition, and every archive lives in one partition,
+so a stopped write leaves each archive with either its old rows or its new ones.
 """
 
 from __future__ import annotations
@@ -21,15 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickmart.functions.archive_keys import archive_date
 from clickmart.schemas import HOURLY_EVENTS, MART_SCHEMAS, RAW_SCHEMAS
 from clickmart.sources.tables import table_path
 
-PARTITION_COLUMN = "archive_part"
+DAY_COLUMN = "archive_day"
+BUCKET_COLUMN = "archive_bucket"
+RAW_PARTITIONS = [DAY_COLUMN, BUCKET_COLUMN]
+# Hash buckets per archive day. One keeps a folder per day; a larger number spreads a day over more
+# folders, so replacing one archive rewrites a smaller share of its day.
+DEFAULT_BUCKETS = 1
 
 
-def archive_partition(key) -> F.Column:
-    """The partition value of an archive key."""
-    return F.sha2(key, 256)
+def with_raw_partitions(df: DataFrame, key: str = "input_file_name", buckets: int = DEFAULT_BUCKETS):
+    """Add the partition columns of an archive key: its date as text, and its hash bucket."""
+    return df.withColumn(DAY_COLUMN, F.date_format(archive_date(F.col(key)), "yyyy-MM-dd")).withColumn(
+        BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    )
 
 
 DAY_PARTITION = "day_part"
@@ -102,32 +112,83 @@ def replace_mart_hours(
     return path
 
 
-def write_raw_partitions(rows: DataFrame, warehouse: str, name: str) -> str:
-    """Replace the archive partitions of a raw table that ``rows`` carries.
+def _raw_stored_schema(name: str) -> T.StructType:
+    return T.StructType(
+        [
+            *RAW_SCHEMAS[name].fields,
+            T.StructField(DAY_COLUMN, T.StringType()),
+            T.StructField(BUCKET_COLUMN, T.IntegerType()),
+        ]
+    )
+
+
+def _write_raw(rows: DataFrame, path: str, name: str, dynamic: bool) -> None:
+    writer = (
+        rows.select(*RAW_SCHEMAS[name].fieldNames(), *RAW_PARTITIONS)
+        .repartition(*RAW_PARTITIONS)
+        .write.mode("overwrite")
+    )
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*RAW_PARTITIONS).parquet(path)
+
+
+def replace_archives(
+    spark,
+    new_rows: DataFrame,
+    archive_keys: DataFrame,
+    warehouse: str,
+    name: str,
+    work_dir: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> str:
+    """Replace the rows of the archives in ``archive_keys`` (column ``object_key``) by ``new_rows``.
 
-    ``rows`` has the raw table's columns plus ``archive_part``. Rows are clustered by partition before
-    the write so that each archive's rows land in one task and one file per partition.
+    The touched partitions are those of the replaced archives; their number is bounded by the days of
+    the load times the bucket count, so the list is collected and used as a partition filter.
     """
     path = table_path(warehouse, name)
-    columns = [*RAW_SCHEMAS[name].fieldNames(), PARTITION_COLUMN]
+    replaced = with_raw_partitions(
+        archive_keys.select(F.col("object_key").alias("input_file_name")), buckets=buckets
+    )
+    touched = [
+        (r[DAY_COLUMN], r[BUCKET_COLUMN])
+        for r in replaced.select(*RAW_PARTITIONS).distinct().collect()
+    ]
+    if not touched:
+        return path
+    days = sorted({d for d, _ in touched if d is not None})
+    in_days = F.col(DAY_COLUMN).isin(days) if days else F.lit(False)
+    if any(d is None for d, _ in touched):
+        in_days = in_days | F.col(DAY_COLUMN).isNull()
+    stored = spark.read.schema(_raw_stored_schema(name)).parquet(path)
+    kept_path = f"{work_dir}/kept_{name}"
     (
-        rows.select(*columns)
-        .repartition(PARTITION_COLUMN)
+        stored.where(in_days & F.col(BUCKET_COLUMN).isin(sorted({b for _, b in touched})))
+        .where(F.col("input_file_name").isNotNull())
+        .join(replaced.select("input_file_name"), "input_file_name", "left_anti")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
+        .parquet(kept_path)
+    )
+    kept = spark.read.schema(_raw_stored_schema(name)).parquet(kept_path)
+    # Only partitions of replaced archives are rewritten: kept rows outside them would not be read.
+    kept = kept.join(replaced.select(*RAW_PARTITIONS).distinct(), RAW_PARTITIONS, "left_semi")
+    markers = replaced.select(*RAW_PARTITIONS).distinct().select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields],
+        *RAW_PARTITIONS,
     )
+    fresh = with_raw_partitions(new_rows, buckets=buckets)
+    _write_raw(kept.unionByName(fresh).unionByName(markers), path, name, dynamic=True)
     return path
 
 
-def import_raw_table(df: DataFrame, warehouse: str, name: str) -> str:
-    """Store an existing raw table in the archive-partitioned layout, e.g. to start a warehouse."""
-    return write_raw_partitions(
-        df.withColumn(PARTITION_COLUMN, archive_partition(F.col("input_file_name"))),
-        warehouse,
-        name,
-    )
+def import_raw_table(
+    df: DataFrame, warehouse: str, name: str, buckets: int = DEFAULT_BUCKETS
+) -> str:
+    """Store an existing raw table in the partitioned layout, e.g. to start a warehouse."""
+    path = table_path(warehouse, name)
+    _write_raw(with_raw_partitions(df, buckets=buckets), path, name, dynamic=False)
+    return path
 
 
 def csv_field(value: F.Column) -> F.Column:
