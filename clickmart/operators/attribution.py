@@ -25,6 +25,7 @@ from clickmart.functions.pages import event_order_key, is_product_view, is_purch
 from clickmart.functions.timeparse import event_hour
 from clickmart.operators.dedup import device_per_click
 from clickmart.operators.enrich import events_with_device, events_with_page
+from clickmart.session import materialize
 
 USER = "user_custom_id"
 BUCKET_KEYS = ("bucket_ts", "bucket_flag", "bucket_id")
@@ -76,7 +77,12 @@ def last_purchase_keys(rows: DataFrame) -> DataFrame:
 
 def attributed_views(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
     """Each product-view row whose user purchases after it, with the view's hour and dimensions."""
-    rows = with_users(browser, location, device)
+    rows = materialize(
+        with_users(browser, location, device)
+        .where(F.col("is_purchase") | is_product_view("page_url_path"))
+        .select(USER, "event_id", "event_timestamp", "page_url_path", "browser_name",
+                "device_type", "is_purchase", "order_key")
+    )
     views = rows.where(is_product_view("page_url_path"))
     keyed = _attach_user_value(views, last_purchase_keys(rows), "last_purchase")
     return keyed.where(F.col("order_key") < F.col("last_purchase")).select(
@@ -176,7 +182,12 @@ def purchase_segments(
     id_chars: int = 2,
 ) -> DataFrame:
     """Each joined row with confirmation_group: the user's purchases not before it in event order."""
-    rows = _with_buckets(with_users(browser, location, device), bucket_chars, id_chars)
+    rows = materialize(
+        _with_buckets(with_users(browser, location, device), bucket_chars, id_chars).select(
+            USER, "event_id", "event_timestamp", "page_url_path", "is_purchase", "order_key",
+            *BUCKET_KEYS,
+        )
+    )
     group_keys = [USER, *BUCKET_KEYS]
 
     per_bucket = rows.groupBy(*group_keys).agg(

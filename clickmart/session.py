@@ -15,7 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by configure(); each one is only set when the session has no value of its own,
 # except the time zone, which every computation here depends on.
@@ -65,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job that writes."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same expensive rows twice (for example a join result that feeds both
+    an aggregate and a join back to itself); it also cuts the lineage, so a lost executor recomputes
+    from the files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
