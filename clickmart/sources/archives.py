@@ -30,10 +30,12 @@ LINE = "line"
 MEMBER = "member"
 NOT_ZIP = "not_zip"
 
-STAGED_SCHEMA = (
+UNZIPPED_SCHEMA = (
     "object_key string, member string, line_number long, line binary, kind string, "
     "line_count long"
 )
+# Staged rows also carry the member's feed, the partition column of the staged copy.
+STAGED_SCHEMA = UNZIPPED_SCHEMA + ", feed string"
 
 # Validation reasons, in the order they are tested.
 NOT_UTF8 = "not_utf8"
@@ -173,7 +175,7 @@ def unzip_archives(selected: DataFrame) -> DataFrame:
     kind is 'line' for a member's line, 'member' for one row per file member (with its line count),
     and 'not_zip' when the object is not a readable ZIP archive.
     """
-    return selected.select("object_key", "content").mapInPandas(_explode_archives(), STAGED_SCHEMA)
+    return selected.select("object_key", "content").mapInPandas(_explode_archives(), UNZIPPED_SCHEMA)
 
 
 def stage_archive_lines(
@@ -185,6 +187,7 @@ def stage_archive_lines(
 ) -> DataFrame:
     """Unzip the selected archives once into ``work_dir`` and return the staged rows.
 
+    The staged copy is partitioned by feed, so decoding one feed reads only that feed's lines.
     Arrow batches into the unzip step are kept to a few archives each, because one row holds a
     whole archive's bytes.
     """
@@ -193,7 +196,13 @@ def stage_archive_lines(
     spark.conf.set(key, "4")
     try:
         path = f"{work_dir}/archive_lines"
-        unzip_archives(selected_content(objects, start, end)).write.mode("overwrite").parquet(path)
+        (
+            unzip_archives(selected_content(objects, start, end))
+            .withColumn("feed", route(F.col("member")))
+            .write.mode("overwrite")
+            .partitionBy("feed")
+            .parquet(path)
+        )
     finally:
         spark.conf.set(key, previous)
     return spark.read.schema(STAGED_SCHEMA).parquet(path)
@@ -212,19 +221,22 @@ def unreadable_archives(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("kind") == NOT_ZIP).select("object_key").distinct()
 
 
+def readable_lines(staged: DataFrame) -> DataFrame:
+    """Staged line rows (with their feed) of the readable selected archives."""
+    lines = staged.where(F.col("kind") == LINE)
+    return lines.join(unreadable_archives(staged), "object_key", "left_anti")
+
+
 def archive_members(staged: DataFrame) -> DataFrame:
     """Lines of every file member of the readable selected archives."""
-    lines = staged.where(F.col("kind") == LINE)
-    return lines.join(unreadable_archives(staged), "object_key", "left_anti").select(
-        "object_key", "member", "line_number", "line"
-    )
+    return readable_lines(staged).select("object_key", "member", "line_number", "line")
 
 
 def route_members(staged: DataFrame) -> DataFrame:
     """One row per file member of the readable selected archives, with its feed and line count."""
     members = staged.where(F.col("kind") == MEMBER)
     return members.join(unreadable_archives(staged), "object_key", "left_anti").select(
-        "object_key", "member", route(F.col("member")).alias("feed"), "line_count"
+        "object_key", "member", "feed", "line_count"
     )
 
 
@@ -254,7 +266,7 @@ def line_problem(line: Column) -> Column:
 
 def validate_archive_lines(staged: DataFrame) -> DataFrame:
     """Every failing line of a routed member, and every unreadable selected object."""
-    lines = archive_members(staged).where(route(F.col("member")).isNotNull())
+    lines = readable_lines(staged).where(F.col("feed").isNotNull())
     failing = lines.select(
         "object_key", "member", "line_number", line_problem(F.col("line")).alias("reason")
     ).where(F.col("reason").isNotNull())
@@ -304,8 +316,8 @@ def decode_lines(lines: DataFrame, table: str) -> DataFrame:
 def feed_lines(staged: DataFrame, validation: DataFrame, feed: str) -> DataFrame:
     """Lines of members routed to ``feed`` in readable archives that validation did not reject."""
     return (
-        archive_members(staged)
-        .where(route(F.col("member")) == F.lit(feed))
+        readable_lines(staged)
+        .where(F.col("feed") == F.lit(feed))
         .join(rejected_archives(validation), "object_key", "left_anti")
     )
 
@@ -329,8 +341,7 @@ def participating_archives(staged: DataFrame, validation: DataFrame, feed: str)
 
 def schema_drift(staged: DataFrame, validation: DataFrame) -> DataFrame:
     """Per routed member: its JSON-object lines, those lacking expected keys or holding others."""
-    lines = archive_members(staged).withColumn("feed", route(F.col("member")))
-    lines = lines.where(F.col("feed").isNotNull()).join(
+    lines = readable_lines(staged).where(F.col("feed").isNotNull()).join(
         validation.where(F.col("line_number").isNotNull()).select(
             "object_key", "member", "line_number"
         ),
