@@ -10,18 +10,33 @@ PURCHASE_PATH = "/confirmation"
 PRODUCT_PREFIX = "/product_"
 
 
+def purchase_condition(path: Column | str = "page_url_path", marker: str = PURCHASE_PATH) -> Column:
+    """Filter condition for purchases: the path is exactly the confirmation page.
+
+    A plain equality, so that Parquet scans can apply it; a null path yields null, which a filter
+    drops.
+    """
+    value = F.col(path) if isinstance(path, str) else path
+    return value == F.lit(marker)
+
+
+def product_condition(path: Column | str = "page_url_path", prefix: str = PRODUCT_PREFIX) -> Column:
+    """Filter condition for product views: the path starts with the prefix (case-sensitive, so
+    '/products' is not one). A plain prefix test, which Parquet scans can apply."""
+    value = F.col(path) if isinstance(path, str) else path
+    return value.startswith(prefix)
+
+
 def is_purchase(path: Column | str = "page_url_path", marker: str = PURCHASE_PATH) -> Column:
     """True when the page path is exactly the confirmation page; null paths are not purchases."""
-    value = F.col(path) if isinstance(path, str) else path
-    return F.coalesce(value == F.lit(marker), F.lit(False))
+    return F.coalesce(purchase_condition(path, marker), F.lit(False))
 
 
 def is_product_view(
     path: Column | str = "page_url_path", prefix: str = PRODUCT_PREFIX
 ) -> Column:
-    """True when the path starts with the product prefix, case-sensitive ('/products' is not one)."""
-    value = F.col(path) if isinstance(path, str) else path
-    return F.coalesce(value.startswith(prefix), F.lit(False))
+    """True when the path starts with the product prefix; null paths are not product views."""
+    return F.coalesce(product_condition(path, prefix), F.lit(False))
 
 
 def event_order_key(

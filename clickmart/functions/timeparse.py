@@ -97,12 +97,30 @@ def _http(t: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(_SECOND_PATTERN))
 
 
+def _plain_shape(raw: Column) -> Column:
+    """True for texts shaped exactly like ``yyyy-MM-dd HH:mm:ss`` (19 characters, separators in
+    place); no regular expression is needed to recognise the tracker's usual form."""
+    return (
+        (F.length(raw) == 19)
+        & (F.substring(raw, 5, 1) == "-")
+        & (F.substring(raw, 8, 1) == "-")
+        & (F.substring(raw, 11, 1) == " ")
+        & (F.substring(raw, 14, 1) == ":")
+        & (F.substring(raw, 17, 1) == ":")
+    )
+
+
 def parse_event_time(text: Column | str) -> Column:
-    """The instant that an event_timestamp text names, as a TIMESTAMP, or null."""
+    """The instant that an event_timestamp text names, as a TIMESTAMP, or null.
+
+    The usual ``yyyy-MM-dd HH:mm:ss`` shape is parsed directly (a strict parse that rejects any
+    non-digit); every other text goes through the anchored patterns of the accepted forms.
+    """
     raw = F.col(text) if isinstance(text, str) else text
     t = _strip(raw)
     return (
-        F.when(t.rlike(ISO_FORM), _iso(t))
+        F.when(_plain_shape(raw), F.try_to_timestamp(raw, F.lit(_SECOND_PATTERN)))
+        .when(t.rlike(ISO_FORM), _iso(t))
         .when(t.rlike(DATE_FORM), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")))
         .when(t.rlike(EPOCH_FORM), F.timestamp_seconds(t.cast("long")))
         .when(t.rlike(COMPACT_FORM), F.try_to_timestamp(t, F.lit("yyyyMMddHHmmss")))

@@ -21,7 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.pages import event_order_key, is_product_view, is_purchase
+from clickmart.functions.pages import (
+    event_order_key,
+    is_product_view,
+    is_purchase,
+    product_condition,
+    purchase_condition,
+)
 from clickmart.functions.timeparse import event_hour
 from clickmart.operators.dedup import device_per_click
 from clickmart.operators.enrich import events_with_device, events_with_page
@@ -114,13 +120,13 @@ def leading_page_counts_from(
     hours are counted, while purchases still come from all pairs.
     """
     relevant = pairs.where(
-        (is_purchase("page_url_path") | is_product_view("page_url_path"))
+        (purchase_condition("page_url_path") | product_condition("page_url_path"))
         & F.col("click_id").isNotNull()
     )
     clicks = devices.select("click_id", "device_type", USER)
 
     purchases_per_click = (
-        relevant.where(is_purchase("page_url_path"))
+        relevant.where(purchase_condition("page_url_path"))
         .groupBy("click_id")
         .agg(F.max(_timestamp_key(F.col("event_timestamp"))).alias("last_ts"))
     )
@@ -133,7 +139,7 @@ def leading_page_counts_from(
         F.col("last_ts").isNotNull()
     )
 
-    view_rows = relevant.where(is_product_view("page_url_path"))
+    view_rows = relevant.where(product_condition("page_url_path"))
     if view_hours is not None:
         picked = view_hours.select(F.col("hour").alias("_view_hour"))
         view_rows = view_rows.join(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.pages import is_purchase
+from clickmart.functions.pages import purchase_condition
 from clickmart.functions.timeparse import event_hour
 from clickmart.operators.dedup import device_per_click, geo_per_click
 
@@ -115,7 +115,7 @@ def purchase_events(browser: DataFrame, location: DataFrame) -> DataFrame:
 
     The path filter is applied to the location side before the join, so it reaches the Parquet scan.
     """
-    purchases = location.where(is_purchase("page_url_path"))
+    purchases = location.where(purchase_condition("page_url_path"))
     return events_with_page(browser, purchases).select(
         "event_id",
         "click_id",

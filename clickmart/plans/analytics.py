@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.pages import is_product_view, is_purchase
+from clickmart.functions.pages import is_product_view, is_purchase, purchase_condition
 from clickmart.functions.timeparse import event_hour
 from clickmart.operators.dedup import device_per_click, geo_per_click
 from clickmart.operators.enrich import events_with_page
@@ -52,7 +52,7 @@ def _source_users_per_click(
 def _region_buyers_per_click(
     browser: DataFrame, location: DataFrame, device: DataFrame, geo: DataFrame
 ) -> DataFrame:
-    purchases = location.where(is_purchase("page_url_path")).select("event_id")
+    purchases = location.where(purchase_condition("page_url_path")).select("event_id")
     pairs = browser.select("event_id", "click_id", "event_timestamp").join(purchases, "event_id")
     per_click = pairs.select("click_id", event_hour("event_timestamp").alias("hour")).distinct()
     users = device_per_click(device).select("click_id", "user_custom_id")

@@ -8,8 +8,8 @@ row of h changes, and a joined row changes only when one of its parts does:
 * its click has a device row in a replaced device archive, which may change the click's kept row.
 
 The touched hours are collected from the raw tables both before and after the write and recomputed
-from the loaded tables. The mart is stored by day; each touched day is rewritten from its recomputed
-hours and a copy of its untouched hours, and all other days are left alone. The same step serves the streaming marts,
+from the loaded tables. The mart is stored by month; each touched month is rewritten from its recomputed
+hours and a copy of its untouched hours, and all other months are left alone. The same step serves the streaming marts,
 where each micro-batch adds rows instead of replacing archives.
 """
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.pages import is_purchase
+from clickmart.functions.pages import is_purchase, purchase_condition
 from clickmart.functions.timeparse import event_hour
 from clickmart.operators.attribution import leading_page_counts_from
 from clickmart.operators.dedup import device_per_click, geo_per_click
@@ -48,7 +48,7 @@ def hourly_events_from(pairs: DataFrame, devices: DataFrame) -> DataFrame:
 
 def campaign_purchases_from(pairs: DataFrame) -> DataFrame:
     """Purchases per (hour, utm_source, utm_campaign), sorted by count descending."""
-    purchases = pairs.where(is_purchase("page_url_path"))
+    purchases = pairs.where(purchase_condition("page_url_path"))
     return (
         purchases.groupBy(hour_of(purchases), "utm_source", "utm_campaign")
         .agg(F.count(F.lit(1)).alias("cnt"))
@@ -70,7 +70,7 @@ def hourly_source_users_from(pairs: DataFrame, devices: DataFrame) -> DataFrame:
 
 def hourly_region_buyers_from(pairs: DataFrame, devices: DataFrame, geos: DataFrame) -> DataFrame:
     """Distinct purchasing users per (hour, geo_country, geo_region_name), sorted, nulls last."""
-    purchases = pairs.where(is_purchase("page_url_path"))
+    purchases = pairs.where(purchase_condition("page_url_path"))
     per_click = purchases.select("click_id", hour_of(purchases)).distinct()
     users = devices.select("click_id", "user_custom_id")
     regions = geos.select("click_id", "geo_country", "geo_region_name")

@@ -1,7 +1,7 @@
 """Writing marts, raw tables and exports.
 
 Marts are small hourly aggregates rebuilt in full, so a mart write is a plain overwrite of its folder
-(the traffic mart is split by day so that incremental updates can replace single days).
+(the traffic mart is split by month so that incremental updates can replace single months).
 
 Raw tables are large and grow with every load, and a reload must replace exactly the rows that an
 archive loaded before. They are stored partitioned by the archive's date (read from its key) and,
@@ -42,27 +42,28 @@ def with_raw_partitions(df: DataFrame, key: str = "input_file_name", buckets: in
     )
 
 
-DAY_PARTITION = "day_part"
+MONTH_PARTITION = "month_part"
 
 
-def day_partition(hour) -> F.Column:
-    """The partition value of an hour in a day-partitioned mart (null for the null hour)."""
-    return F.date_format(hour, "yyyyMMdd")
+def month_partition(hour) -> F.Column:
+    """The partition value of an hour in a month-partitioned mart (null for the null hour)."""
+    return F.date_format(hour, "yyyyMM")
 
 
 def write_mart(df: DataFrame, warehouse: str, name: str) -> str:
     """Overwrite a mart with the rows of ``df``; returns the mart's path.
 
-    The traffic mart is stored partitioned by day, so that an incremental update can replace only the
-    days a load touched (``replace_mart_hours``); the other marts are plain folders.
+    The traffic mart is stored partitioned by month, so that an incremental update can replace only
+    the months a load touched (``replace_mart_hours``); the other marts are plain folders. A month
+    of a mart is small (one row per hour and dimension), so rewriting it is cheap.
     """
     path = table_path(warehouse, name)
     if name == HOURLY_EVENTS:
         (
-            df.withColumn(DAY_PARTITION, day_partition(F.col("hour")))
-            .repartition(DAY_PARTITION)
+            df.withColumn(MONTH_PARTITION, month_partition(F.col("hour")))
+            .repartition(MONTH_PARTITION)
             .write.mode("overwrite")
-            .partitionBy(DAY_PARTITION)
+            .partitionBy(MONTH_PARTITION)
             .parquet(path)
         )
     else:
@@ -73,40 +74,41 @@ def write_mart(df: DataFrame, warehouse: str, name: str) -> str:
 def replace_mart_hours(
     spark, new_rows: DataFrame, hours: DataFrame, warehouse: str, name: str, work_dir: str
 ) -> str:
-    """Replace the given hours of a day-partitioned mart with ``new_rows``.
+    """Replace the given hours of a month-partitioned mart with ``new_rows``.
 
     ``hours`` lists every hour to replace (column ``hour``, null included), also hours that end up
-    with no rows. The stored rows of the other hours of the touched days are copied to ``work_dir``
-    first (a table cannot be read while its partitions are overwritten), then each touched day's
-    partition is rewritten from those rows and the new ones. Every touched day also gets a marker row
-    (null measures), so a day left empty is overwritten too; readers drop marker rows.
+    with no rows. The stored rows of the other hours of the touched months are copied to
+    ``work_dir`` first (a table cannot be read while its partitions are overwritten), then each
+    touched month's partition is rewritten from those rows and the new ones. Every touched month also
+    gets a marker row (null measures), so a month left empty is overwritten too; readers drop marker
+    rows.
     """
     path = table_path(warehouse, name)
     schema = MART_SCHEMAS[name]
     columns = schema.fieldNames()
-    days = hours.select(day_partition(F.col("hour")).alias(DAY_PARTITION)).distinct()
-    stored_schema = T.StructType([*schema.fields, T.StructField(DAY_PARTITION, T.StringType())])
+    months = hours.select(month_partition(F.col("hour")).alias(MONTH_PARTITION)).distinct()
+    stored_schema = T.StructType([*schema.fields, T.StructField(MONTH_PARTITION, T.StringType())])
     stored = spark.read.schema(stored_schema).parquet(path)
     kept_path = f"{work_dir}/kept_hours"
     (
-        stored.join(days, stored[DAY_PARTITION].eqNullSafe(days[DAY_PARTITION]), "left_semi")
+        stored.join(months, stored[MONTH_PARTITION].eqNullSafe(months[MONTH_PARTITION]), "left_semi")
         .join(hours, stored["hour"].eqNullSafe(hours["hour"]), "left_anti")
         .where(F.col(columns[-1]).isNotNull())
         .write.mode("overwrite")
         .parquet(kept_path)
     )
     kept = spark.read.parquet(kept_path)
-    markers = days.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], DAY_PARTITION
+    markers = months.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], MONTH_PARTITION
     )
-    fresh = new_rows.select(*columns).withColumn(DAY_PARTITION, day_partition(F.col("hour")))
+    fresh = new_rows.select(*columns).withColumn(MONTH_PARTITION, month_partition(F.col("hour")))
     (
         kept.unionByName(fresh)
         .unionByName(markers)
-        .repartition(DAY_PARTITION)
+        .repartition(MONTH_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_PARTITION)
+        .partitionBy(MONTH_PARTITION)
         .parquet(path)
     )
     return path

@@ -13,7 +13,7 @@ instead by incremental recomputation in ``foreachBatch``:
    device row (a new device row can change which row a click keeps, and so its device type and user).
    For the leading-pages mart the hours of every product view of each affected user are added, since
    a late purchase credits a user's views in any earlier hour.
-3. Only those hours are recomputed from the state tables and replaced in the day-partitioned mart.
+3. Only those hours are recomputed from the state tables and replaced in the month-partitioned mart.
 
 The same recomputation is exact whatever order rows arrive in, so after the last row the marts equal
 those built in one batch from the whole tables.
@@ -35,7 +35,7 @@ from clickmart.operators.enrich import events_with_page
 from clickmart.plans import marts
 from clickmart.plans.incremental import touched_hours
 from clickmart.session import configure
-from clickmart.sources.store import DAY_PARTITION, replace_mart_hours
+from clickmart.sources.store import MONTH_PARTITION, replace_mart_hours
 from clickmart.sources.tables import RawTables, read_mart, table_path
 
 FEED = "feed"
@@ -113,9 +113,9 @@ class MartStream:
         if not _exists(self.spark, path):
             schema = schemas.MART_SCHEMAS[name]
             empty = self.spark.createDataFrame([], schema).withColumn(
-                DAY_PARTITION, F.lit(None).cast("string")
+                MONTH_PARTITION, F.lit(None).cast("string")
             )
-            empty.write.mode("overwrite").partitionBy(DAY_PARTITION).parquet(path)
+            empty.write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(path)
 
     def _ensure_state(self, table: str) -> None:
         path = table_path(self.state_dir, table)

@@ -248,3 +248,23 @@ def test_refresh_skips_marts_when_rejected(spark, landing, scratch):
     ok = {r.table_name for r in load.refresh_range(
         spark, landing, dt.date(2024, 3, 1), dt.date(2024, 3, 2), wh).collect()}
     assert "browser_device_hourly_events_agg" in ok and len(ok) == 9
+
+
+def test_landing_folder_source(spark, scratch):
+    """Archives read from a folder of objects select and unzip like the landing table."""
+    folder = f"{scratch}/landing"
+    keys = [GOOD, RELOAD, "exports/year=2024/month=13/day=01/bad.zip"]
+    for key in keys:
+        path = os.path.join(folder, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(OBJECTS[key])
+    objects = arc.read_landing_folder(spark, folder)
+    listing = {r.object_key: r.status for r in arc.archive_listing(objects).collect()}
+    assert listing == {GOOD: "dated", RELOAD: "dated",
+                       "exports/year=2024/month=13/day=01/bad.zip": "bad_date"}
+    selected = arc.selected_content(objects, START, dt.date(2024, 3, 1))
+    assert [r.object_key for r in selected.collect()] == [GOOD]
+    plan = load.LoadPlan(spark, objects, START, END, f"{scratch}/work")
+    routed = {r.member for r in arc.route_members(plan.staged).collect() if r.object_key == GOOD}
+    assert "p/notes.txt" in routed and plan.validation.count() == 0

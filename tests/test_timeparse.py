@@ -62,3 +62,11 @@ def test_raw_times_match_sql(spark, data_dir, sf):
     assert_same_rows(
         rows_of(jobs.event_time_parse(spark, root)), duck(root, marts_sql.EVENT_TIME_PARSE_SQL)
     )
+
+
+def test_plain_shape_fast_path_rejects_non_digits(spark):
+    texts = ["2024-03-01 10:15:00", "2024-0a-01 10:15:00", "+024-03-01 10:15:00",
+             "2024-03-01 10:15:6x", "２０２４-03-01 10:15:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r.t for r in df.select(parse_event_time("s").alias("t")).collect()]
+    assert got == [T, None, None, None, None]
