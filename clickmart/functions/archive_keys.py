@@ -17,12 +17,15 @@ BAD_DATE = "bad_date"
 
 
 def key_part(key: Column, name: str) -> Column:
-    """Text after the first '=' of the last ``name=`` segment of the key, or null."""
-    prefix = f"{name}="
-    segments = F.filter(F.split(key, "/"), lambda s: s.startswith(prefix))
-    return F.when(
-        F.size(segments) > 0, F.substring(F.element_at(segments, -1), len(prefix) + 1, 1 << 20)
-    )
+    """Text after the first '=' of the last ``name=`` segment of the key, or null.
+
+    A segment starts at the beginning of the key or after a '/'. The pattern takes the segment's
+    text up to the next '/', and the negative lookahead makes sure no later segment starts with the
+    same name, so the last occurrence wins; both are plain JVM regular expressions.
+    """
+    start = rf"(?:^|/){name}="
+    last = rf"(?s){start}([^/]*)(?!.*{start})"
+    return F.when(key.rlike(f"(?s){start}"), F.regexp_extract(key, last, 1))
 
 
 def archive_date_and_status(key: Column | str) -> tuple[Column, Column]:

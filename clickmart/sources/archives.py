@@ -105,17 +105,18 @@ def selected_content(
 ) -> DataFrame:
     """(object_key, content) of the selected objects, reading no other object's content.
 
-    The selected keys are found from keys alone. When there are at most ``PUSHED_KEY_LIMIT`` of them
-    (a count checked first), they are pushed into the scan as an ``IN`` list, which lets the file
-    source skip other objects; a larger selection is applied with a semi join instead.
+    The selected keys are found from keys alone. When there are at most ``PUSHED_KEY_LIMIT`` of them,
+    they are pushed into the scan as an ``IN`` list, which lets the file source skip other objects;
+    a larger selection is applied with a semi join instead.
     """
     # A folder source carries each object's full path, which its scan can filter on.
     column = "location" if "location" in objects.columns else "object_key"
     listing = archives_in_range(objects, start, end).select("object_key")
     keys = objects.select("object_key", column).join(listing, "object_key", "left_semi")
-    n = keys.count()
-    if n <= PUSHED_KEY_LIMIT:
-        wanted = [row[column] for row in keys.select(column).collect()]
+    # At most one row past the limit is fetched, so the driver never holds more than the limit.
+    first = keys.select(column).limit(PUSHED_KEY_LIMIT + 1).collect()
+    if len(first) <= PUSHED_KEY_LIMIT:
+        wanted = [row[column] for row in first]
         picked = objects.where(F.col(column).isin(wanted))
     else:
         picked = objects.join(keys.select(column), column, "left_semi")
