@@ -29,7 +29,7 @@ from clickmart.plans import load as loading
 from clickmart.plans import marts
 from clickmart.sources import archives as arc
 from clickmart.sources.store import replace_mart_hours, write_mart
-from clickmart.sources.tables import RawTables, read_archives, read_mart, table_path
+from clickmart.sources.tables import RawTables, path_exists, read_archives, read_mart, table_path
 
 
 def touched_hours(
@@ -97,9 +97,9 @@ def incremental_hourly_events(
     A warehouse without a stored traffic mart gets one built in full first, from its raw tables as
     they are before the load. Returns the stored mart afterwards.
     """
-    warehouse, raw = loading._warehouse(spark, root, warehouse)
+    warehouse, raw = loading.warehouse_for(spark, root, warehouse)
     mart_path = table_path(warehouse, schemas.HOURLY_EVENTS)
-    if not loading._exists(spark, mart_path):
+    if not path_exists(spark, mart_path):
         write_mart(marts.hourly_events(raw.browser, raw.location, raw.device), warehouse,
                    schemas.HOURLY_EVENTS)
     work = f"{warehouse}/_load/{uuid.uuid4().hex[:12]}"

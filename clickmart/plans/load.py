@@ -28,7 +28,7 @@ from clickmart.plans.rebuild import rebuild_marts, row_counts
 from clickmart.session import configure, new_run_dir
 from clickmart.sources import archives as arc
 from clickmart.sources.store import import_raw_table, replace_archives
-from clickmart.sources.tables import RawTables, read_archives, read_raw, table_path
+from clickmart.sources.tables import RawTables, path_exists, read_archives, read_raw, table_path
 
 REPORT_TABLE = "load_report"
 JOURNAL_TABLE = "refresh_journal"
@@ -36,22 +36,21 @@ JOURNAL_TABLE = "refresh_journal"
 FEED_OF_TABLE = {table: feed for feed, table in schemas.FEED_TABLE.items()}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def open_warehouse(spark: SparkSession, warehouse: str, seed_root: str | None = None) -> RawTables:
-    """The raw tables of a warehouse, first importing any missing table from ``seed_root``.
-
-    Importing stores an existing raw table in the archive-partitioned layout; it happens once, when a
+def open_warehouse(
+    spark: SparkSession,
+    warehouse: str,
+    seed_root: str | None = None,
+    tables: tuple[str, ...] = schemas.RAW_TABLES,
+) -> RawTables:
+    """The raw tables of a warehouse, first importing any missing one of ``tables`` from
+    ``seed_root``.
+
+    Importing stores an existing raw table in the partitioned layout; it happens once, when a
     warehouse is started from tables kept elsewhere.
     """
     configure(spark)
-    for name in schemas.RAW_TABLES:
-        if not _exists(spark, table_path(warehouse, name)):
+    for name in tables:
+        if not path_exists(spark, table_path(warehouse, name)):
             if seed_root is None:
                 raise FileNotFoundError(f"{table_path(warehouse, name)} does not exist")
             import_raw_table(read_raw(spark, seed_root, name), warehouse, name)
@@ -169,9 +168,15 @@ def raw_file_counts(raw: RawTables) -> DataFrame:
     return out
 
 
-def _warehouse(spark: SparkSession, root: str, warehouse: str | None) -> tuple[str, RawTables]:
+def warehouse_for(
+    spark: SparkSession,
+    root: str,
+    warehouse: str | None,
+    tables: tuple[str, ...] = schemas.RAW_TABLES,
+) -> tuple[str, RawTables]:
+    """The given warehouse, or a fresh one, with raw tables seeded from ``root`` where missing."""
     warehouse = warehouse or new_run_dir(spark, "warehouse")
-    return warehouse, open_warehouse(spark, warehouse, seed_root=root)
+    return warehouse, open_warehouse(spark, warehouse, seed_root=root, tables=tables)
 
 
 def load_range(
@@ -185,7 +190,7 @@ def load_range(
 
     Returns (table_name, input_file_name, row_count) of the raw tables after the load.
     """
-    warehouse, raw = _warehouse(spark, root, warehouse)
+    warehouse, raw = warehouse_for(spark, root, warehouse)
     plan = LoadPlan(spark, read_archives(spark, root), start_date, end_date,
                     f"{warehouse}/_load/{uuid.uuid4().hex[:12]}")
     for table in schemas.RAW_TABLES:
@@ -203,7 +208,7 @@ def replace_raw_table(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Merge a load into one raw table and return the table afterwards."""
-    warehouse, raw = _warehouse(spark, root, warehouse)
+    warehouse, raw = warehouse_for(spark, root, warehouse, tables=(table,))
     plan = LoadPlan(spark, read_archives(spark, root), start_date, end_date,
                     f"{warehouse}/_load/{uuid.uuid4().hex[:12]}")
     write_load_table(plan, warehouse, table)
@@ -285,7 +290,7 @@ class RefreshRun:
 
     def done_steps(self) -> set[str]:
         path = table_path(self.warehouse, JOURNAL_TABLE)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return set()
         rows = (
             self.spark.read.schema(JOURNAL_SCHEMA)
@@ -341,7 +346,7 @@ def refresh_range(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Load the range, then rebuild all five marts when no archive was rejected."""
-    warehouse, _ = _warehouse(spark, root, warehouse)
+    warehouse, _ = warehouse_for(spark, root, warehouse)
     run = RefreshRun(spark, read_archives(spark, root), warehouse, start_date, end_date)
     return run.run()
 
@@ -351,7 +356,7 @@ def unfinished_run(
 ) -> str | None:
     """The id of the latest run of this range that has no finished or failed record."""
     path = table_path(warehouse, JOURNAL_TABLE)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     journal = spark.read.schema(JOURNAL_SCHEMA).parquet(path)
     same = F.col("start_date").eqNullSafe(F.lit(start).cast("date")) & F.col(
@@ -384,7 +389,7 @@ def resume_refresh(
     Raw-table writes that the stopped attempt recorded are not repeated; a write it did not record
     is repeated, which is safe because each write replaces whole archives. The marts are rebuilt.
     """
-    warehouse, _ = _warehouse(spark, root, warehouse)
+    warehouse, _ = warehouse_for(spark, root, warehouse)
     run_id = unfinished_run(spark, warehouse, start_date, end_date)
     run = RefreshRun(spark, read_archives(spark, root), warehouse, start_date, end_date, run_id)
     return run.run()

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from clickmart import schemas
 from clickmart.plans import load as loading
 from clickmart.session import configure
-from clickmart.sources import archives as arc
 from clickmart.sources.tables import table_path
 
 REJECTIONS_TABLE = "stream_rejections"
@@ -97,6 +96,3 @@ def run_archive_stream(
 def stream_rejections(spark: SparkSession, warehouse: str) -> DataFrame:
     """Validation findings of the archives the stream rejected, with the batch that saw them."""
     return spark.read.parquet(table_path(warehouse, REJECTIONS_TABLE))
-
-
-__all__ = ["archive_stream", "latest_per_key", "run_archive_stream", "stream_rejections", "arc"]

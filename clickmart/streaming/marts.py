@@ -36,7 +36,7 @@ from clickmart.plans import marts
 from clickmart.plans.incremental import touched_hours
 from clickmart.session import configure
 from clickmart.sources.store import MONTH_PARTITION, replace_mart_hours
-from clickmart.sources.tables import RawTables, read_mart, table_path
+from clickmart.sources.tables import RawTables, path_exists, read_mart, table_path
 
 FEED = "feed"
 BATCH = "batch_id"
@@ -110,7 +110,7 @@ class MartStream:
 
     def _ensure_mart(self, name: str) -> None:
         path = table_path(self.warehouse, name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             schema = schemas.MART_SCHEMAS[name]
             empty = self.spark.createDataFrame([], schema).withColumn(
                 MONTH_PARTITION, F.lit(None).cast("string")
@@ -119,7 +119,7 @@ class MartStream:
 
     def _ensure_state(self, table: str) -> None:
         path = table_path(self.state_dir, table)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             schema = schemas.RAW_SCHEMAS[table]
             empty = self.spark.createDataFrame([], schema).withColumn(BATCH, F.lit(0).cast("long"))
             empty.write.mode("overwrite").partitionBy(BATCH).parquet(path)
@@ -224,12 +224,6 @@ class MartStream:
         return marts.hourly_source_users_from(pairs, devices)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def run_mart_stream(
     spark: SparkSession,
     folders: dict[str, str],
