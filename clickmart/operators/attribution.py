@@ -14,6 +14,11 @@ first ``bucket_chars`` characters of the timestamp text (a prefix never sorts af
 refined by purchase flag and an event_id prefix for texts no longer than the prefix. Each row's count is
 its running count inside its bucket plus the purchases of the user's later buckets, which come from a
 small per-bucket aggregate. Every shuffle is then keyed by (user, bucket).
+
+A user's buckets are bounded by the time span, not by the user's rows: one per minute of ISO-style
+texts, one per second of epoch or compact texts, and a few hundred for junk texts split by flag and
+id prefix. The per-user suffix sum over buckets therefore stays small even for an account with a
+tenth of all rows, and each bucket holds that user's events of one minute or second.
 """
 
 from __future__ import annotations
