@@ -96,7 +96,6 @@ def test_leading_views_and_segments(spark):
     views = attribution.attributed_views(bf, lf, df)
     assert Counter(r.event_id for r in views.collect()) == Counter(r[1] for r in counted)
 
-    from clickmart.functions.timeparse import event_hour
     from pyspark.sql import functions as F
 
     per_group = (
@@ -106,7 +105,6 @@ def test_leading_views_and_segments(spark):
     )
     mart = marts.leading_pages(bf, lf, df).collect()
     assert Counter(tuple(r) for r in per_group) == Counter(tuple(r) for r in mart)
-    assert event_hour is not None
 
     segments = attribution.converted_segments(attribution.purchase_segments(bf, lf, df)).collect()
     want = defaultdict(lambda: [0, [], []])

@@ -45,3 +45,20 @@ def test_unused_columns_are_not_read(raw):
 def test_segments_use_no_frame_to_the_end(raw):
     df = attribution.purchase_segments(raw.browser, raw.location, raw.device)
     assert "unboundedfollowing" not in _plan(df).lower()
+
+
+def test_range_selection_pushes_keys_into_the_scan(spark, data_dir):
+    import datetime as dt
+
+    from clickmart.sources import archives as arc
+    from clickmart.sources.tables import read_archives
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    objects = read_archives(spark, f"{data_dir}/sf0.001")
+    picked = arc.selected_content(objects, dt.date(2026, 4, 20), dt.date(2026, 4, 21))
+    plan = _plan(picked)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "In(object_key, [" in plan
+    assert picked.count() == arc.archives_in_range(
+        objects, dt.date(2026, 4, 20), dt.date(2026, 4, 21)
+    ).count()

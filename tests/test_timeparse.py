@@ -2,7 +2,6 @@ import datetime as dt
 
 import pytest
 from compare import duck
-from pyspark.sql import functions as F
 
 from clickmart.functions.timeparse import event_hour, event_time_sql, parse_event_time
 
