@@ -36,6 +36,7 @@ from clickmart.functions.pages import (
 from clickmart.functions.timeparse import event_hour
 from clickmart.operators.dedup import device_per_click
 from clickmart.operators.enrich import events_with_device, events_with_page
+from clickmart.operators.skew import hot_keys, salted_join
 from clickmart.session import materialize
 
 USER = "user_custom_id"
@@ -55,16 +56,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def _attach_user_value(
-    rows: DataFrame, per_user: DataFrame, value: str, user: str = USER
+    rows: DataFrame,
+    per_user: DataFrame,
+    value: str,
+    salt_columns: tuple[str, ...],
+    user: str = USER,
 ) -> DataFrame:
     """Add a per-user value; signed-in users join on id, the anonymous user takes a scalar.
 
     All rows without a user id belong to one user. Joining them by a null-safe key would send every
     anonymous row to one reducer, so the anonymous user's value is a one-row scalar subquery instead.
+    Signed-in users with very many rows are spread over several tasks (``operators.skew``).
     """
     known = per_user.where(F.col(user).isNotNull())
     anonymous = per_user.where(F.col(user).isNull()).select(F.max(value)).scalar()
-    signed_in = rows.where(F.col(user).isNotNull()).join(known, user, "left")
+    named = rows.where(F.col(user).isNotNull())
+    signed_in = salted_join(named, known, user, hot_keys(named, user), salt_columns, "left")
     unknown = rows.where(F.col(user).isNull()).withColumn(value, anonymous)
     return signed_in.unionByName(unknown)
 
@@ -95,7 +102,9 @@ def attributed_views(browser: DataFrame, location: DataFrame, device: DataFrame)
                 "device_type", "is_purchase", "order_key")
     )
     views = rows.where(is_product_view("page_url_path"))
-    keyed = _attach_user_value(views, last_purchase_keys(rows), "last_purchase")
+    keyed = _attach_user_value(
+        views, last_purchase_keys(rows), "last_purchase", ("event_id", "event_timestamp")
+    )
     return keyed.where(F.col("order_key") < F.col("last_purchase")).select(
         USER,
         "event_id",
@@ -140,7 +149,7 @@ def leading_page_counts_from(
         .groupBy(USER)
         .agg(F.max("last_ts").alias("last_ts"))
     )
-    click_last = _attach_user_value(clicks, last_per_user, "last_ts").where(
+    click_last = _attach_user_value(clicks, last_per_user, "last_ts", ("click_id",)).where(
         F.col("last_ts").isNotNull()
     )
 
@@ -154,9 +163,13 @@ def leading_page_counts_from(
         view_rows.groupBy("click_id", "event_timestamp", "page_url_path", "browser_name")
         .agg(F.count(F.lit(1)).alias("views"))
     )
-    counted = views.join(click_last.select("click_id", "device_type", "last_ts"), "click_id").where(
-        _timestamp_key(F.col("event_timestamp")) <= F.col("last_ts")
-    )
+    counted = salted_join(
+        views,
+        click_last.select("click_id", "device_type", "last_ts"),
+        "click_id",
+        hot_keys(views, "click_id"),
+        ("event_timestamp", "page_url_path", "browser_name"),
+    ).where(_timestamp_key(F.col("event_timestamp")) <= F.col("last_ts"))
     return (
         counted.groupBy(
             event_hour("event_timestamp").alias("hour"),

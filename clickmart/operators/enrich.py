@@ -5,8 +5,9 @@ pair then takes its click's device row and, for the region mart, its click's geo
 row per click that ``dedup`` keeps. All joins are inner: null ids never match and unmatched rows drop
 out. Browser and location rows are never de-duplicated, so a repeated event multiplies.
 
-The device and geo tables grow with traffic, so no join here forces a broadcast; adaptive execution
-picks one when a side is measured to be small at run time, and splits the partition of a hot click.
+The device and geo tables grow with traffic, so no join here forces a broadcast of them. A click can
+hold a tenth of all events, so the click joins spread the rows of such hot clicks over several tasks
+(``operators.skew``); the hot clicks are counted on the browser table's click_id column alone.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from clickmart.functions.pages import purchase_condition
 from clickmart.functions.timeparse import event_hour
 from clickmart.operators.dedup import device_per_click, geo_per_click
+from clickmart.operators.skew import hot_keys, salted_join
+
+# Event columns hashed to spread a hot click's rows.
+EVENT_SALT = ("event_id", "event_timestamp")
 
 
 def events_with_page(browser: DataFrame, location: DataFrame) -> DataFrame:
@@ -48,22 +53,34 @@ def events_with_page(browser: DataFrame, location: DataFrame) -> DataFrame:
     )
 
 
-def with_click_device(events: DataFrame, device: DataFrame) -> DataFrame:
-    """Add device_type and user_custom_id of the click's kept device row; clicks without one drop."""
+def hot_clicks(browser: DataFrame) -> DataFrame:
+    """Clicks with more browser rows than one join task should take, with their salt counts."""
+    return hot_keys(browser.select("click_id"), "click_id")
+
+
+def with_click_device(
+    events: DataFrame, device: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
+    """Add device_type and user_custom_id of the click's kept device row; clicks without one drop.
+
+    ``hot`` lists the hot clicks (``hot_clicks``); without it they are counted on ``events``.
+    """
     kept = device_per_click(device).select("click_id", "device_type", "user_custom_id")
-    return events.join(kept, "click_id", "inner")
+    hot = hot if hot is not None else hot_keys(events, "click_id")
+    return salted_join(events, kept, "click_id", hot, EVENT_SALT)
 
 
-def with_click_geo(events: DataFrame, geo: DataFrame) -> DataFrame:
+def with_click_geo(events: DataFrame, geo: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Add geo_country and geo_region_name of the click's kept geo row; clicks without one drop."""
     kept = geo_per_click(geo).select("click_id", "geo_country", "geo_region_name")
-    return events.join(kept, "click_id", "inner")
+    hot = hot if hot is not None else hot_keys(events, "click_id")
+    return salted_join(events, kept, "click_id", hot, EVENT_SALT)
 
 
 def events_with_device(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
     """Event-page pairs with their click's device type and user."""
     pairs = events_with_page(browser, location)
-    return with_click_device(pairs, device).select(
+    return with_click_device(pairs, device, hot_clicks(browser)).select(
         "event_id",
         "click_id",
         "event_timestamp",
@@ -79,7 +96,7 @@ def events_with_device(browser: DataFrame, location: DataFrame, device: DataFram
 def events_with_geo(browser: DataFrame, geo: DataFrame) -> DataFrame:
     """Browser rows with their click's country and region."""
     b = browser.select("event_id", "click_id", "event_timestamp", "browser_name")
-    return with_click_geo(b, geo).select(
+    return with_click_geo(b, geo, hot_clicks(browser)).select(
         "event_id",
         "click_id",
         "event_timestamp",
@@ -93,7 +110,9 @@ def events_enriched(
     browser: DataFrame, location: DataFrame, device: DataFrame, geo: DataFrame
 ) -> DataFrame:
     """One wide row per event with page, campaign, device, user and region (all four feeds)."""
-    rows = with_click_geo(events_with_device(browser, location, device), geo)
+    rows = with_click_geo(
+        events_with_device(browser, location, device), geo, hot_clicks(browser)
+    )
     return rows.select(
         "event_id",
         "click_id",
