@@ -67,11 +67,15 @@ def join_coverage(
             ),
         )
     )
+    by_event = browser.groupBy("input_file_name", "event_id").agg(F.count(F.lit(1)).alias("n"))
     event_side = (
-        browser.select("input_file_name", "event_id")
-        .join(loc_ids.withColumn("has_location", F.lit(True)), "event_id", "left")
+        by_event.join(loc_ids.withColumn("has_location", F.lit(True)), "event_id", "left")
         .groupBy("input_file_name")
-        .agg(F.count_if(F.col("has_location").isNull()).alias("without_location"))
+        .agg(
+            F.sum(F.when(F.col("has_location").isNull(), F.col("n")).otherwise(0)).alias(
+                "without_location"
+            )
+        )
     )
     return click_side.join(event_side, "input_file_name").select(
         "input_file_name",
