@@ -107,8 +107,7 @@ def incremental_hourly_events(
 
     before = f"{work}/hours_before"
     _archive_touch(raw, plan).write.mode("overwrite").parquet(before)
-    for table in schemas.RAW_TABLES:
-        loading.write_load_table(plan, warehouse, table)
+    loading.write_load_tables(plan, warehouse, schemas.RAW_TABLES)
     after = RawTables(spark, warehouse)
     hours = spark.read.parquet(before).unionByName(_archive_touch(after, plan)).distinct()
     hours_path = f"{work}/hours"

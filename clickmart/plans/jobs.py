@@ -19,7 +19,7 @@ from clickmart.functions.timeparse import event_hour, parse_event_time
 from clickmart.operators import attribution, dedup, enrich, quality
 from clickmart.plans import analytics, dashboard, marts
 from clickmart.plans.rebuild import rebuild_marts, row_counts
-from clickmart.session import configure, new_run_dir
+from clickmart.session import configure, new_run_dir, run_concurrently
 from clickmart.sources.store import export_csv, read_csv_export, write_mart
 from clickmart.sources.tables import RawTables, read_mart
 
@@ -261,11 +261,13 @@ def dashboard_datasets(spark: SparkSession, root: str, warehouse: str | None = N
         "source_user_share": dashboard.source_user_share(stored[schemas.HOURLY_SOURCE_USERS]),
         "top_regions": dashboard.top_regions(stored[schemas.HOURLY_REGION_BUYERS]),
     }
-    written = {}
-    for name, df in datasets.items():
-        path = f"{warehouse}/dashboard/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+    run_concurrently(
+        [
+            lambda n=name, df=df: df.write.mode("overwrite").parquet(f"{warehouse}/dashboard/{n}")
+            for name, df in datasets.items()
+        ]
+    )
+    written = {name: spark.read.parquet(f"{warehouse}/dashboard/{name}") for name in datasets}
     return row_counts(written).withColumnRenamed("table_name", "dataset")
 
 

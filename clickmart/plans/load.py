@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from clickmart import schemas
 from clickmart.functions.archive_keys import DATED
 from clickmart.plans.rebuild import rebuild_marts, row_counts
-from clickmart.session import configure, new_run_dir
+from clickmart.session import configure, new_run_dir, run_concurrently
 from clickmart.sources import archives as arc
 from clickmart.sources.store import import_raw_table, replace_archives
 from clickmart.sources.tables import RawTables, path_exists, read_archives, read_raw, table_path
@@ -49,11 +49,15 @@ def open_warehouse(
     warehouse is started from tables kept elsewhere.
     """
     configure(spark)
-    for name in tables:
-        if not path_exists(spark, table_path(warehouse, name)):
-            if seed_root is None:
-                raise FileNotFoundError(f"{table_path(warehouse, name)} does not exist")
-            import_raw_table(read_raw(spark, seed_root, name), warehouse, name)
+    missing = [n for n in tables if not path_exists(spark, table_path(warehouse, n))]
+    if missing and seed_root is None:
+        raise FileNotFoundError(f"{table_path(warehouse, missing[0])} does not exist")
+    run_concurrently(
+        [
+            lambda n=name: import_raw_table(read_raw(spark, seed_root, n), warehouse, n)
+            for name in missing
+        ]
+    )
     return RawTables(spark, warehouse)
 
 
@@ -148,6 +152,11 @@ def write_load_table(plan: LoadPlan, warehouse: str, table: str) -> None:
     )
 
 
+def write_load_tables(plan: LoadPlan, warehouse: str, tables) -> None:
+    """Replace the participating archives' rows of several raw tables, as concurrent jobs."""
+    run_concurrently([lambda t=table: write_load_table(plan, warehouse, t) for table in tables])
+
+
 def write_report(plan: LoadPlan, warehouse: str) -> DataFrame:
     path = table_path(warehouse, REPORT_TABLE)
     plan.report().write.mode("overwrite").parquet(path)
@@ -193,8 +202,7 @@ def load_range(
     warehouse, raw = warehouse_for(spark, root, warehouse)
     plan = LoadPlan(spark, read_archives(spark, root), start_date, end_date,
                     f"{warehouse}/_load/{uuid.uuid4().hex[:12]}")
-    for table in schemas.RAW_TABLES:
-        write_load_table(plan, warehouse, table)
+    write_load_tables(plan, warehouse, schemas.RAW_TABLES)
     write_report(plan, warehouse)
     return raw_file_counts(raw)
 
@@ -323,9 +331,10 @@ class RefreshRun:
         if "started" not in done:
             self._record("started")
         plan = self.prepare()
-        for table in schemas.RAW_TABLES:
-            if f"raw:{table}" not in done:
-                self.write_raw(table)
+        pending = [t for t in schemas.RAW_TABLES if f"raw:{t}" not in done]
+        write_load_tables(plan, self.warehouse, pending)
+        for table in pending:
+            self._record(f"raw:{table}")
         write_report(plan, self.warehouse)
         raw = RawTables(self.spark, self.warehouse)
         written = {name: raw.table(name) for name in schemas.RAW_TABLES}

@@ -16,6 +16,7 @@ from clickmart.functions.timeparse import event_hour
 from clickmart.operators.dedup import device_per_click, geo_per_click
 from clickmart.operators.enrich import events_with_page
 from clickmart.plans import marts
+from clickmart.session import run_concurrently
 from clickmart.sources.store import write_mart
 from clickmart.sources.tables import RawTables, read_mart
 
@@ -32,11 +33,13 @@ def materialize_shared_inputs(
         "device_per_click": device_per_click(raw.device),
         "geo_per_click": geo_per_click(raw.geo),
     }
-    frames = []
-    for name, df in outputs.items():
-        path = f"{work_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        frames.append(spark.read.parquet(path))
+    run_concurrently(
+        [
+            lambda n=name, df=df: df.write.mode("overwrite").parquet(f"{work_dir}/{n}")
+            for name, df in outputs.items()
+        ]
+    )
+    frames = [spark.read.parquet(f"{work_dir}/{name}") for name in outputs]
     return frames[0], frames[1], frames[2]
 
 
@@ -54,11 +57,11 @@ def mart_frames(pairs: DataFrame, devices: DataFrame, geos: DataFrame) -> dict[s
 def rebuild_marts(spark: SparkSession, raw: RawTables, warehouse: str, work_dir: str) -> dict:
     """Overwrite all five marts in ``warehouse``; returns the stored marts as DataFrames."""
     pairs, devices, geos = materialize_shared_inputs(spark, raw, work_dir)
-    stored = {}
-    for name, df in mart_frames(pairs, devices, geos).items():
-        write_mart(df, warehouse, name)
-        stored[name] = read_mart(spark, warehouse, name)
-    return stored
+    frames = mart_frames(pairs, devices, geos)
+    run_concurrently(
+        [lambda n=name, df=df: write_mart(df, warehouse, n) for name, df in frames.items()]
+    )
+    return {name: read_mart(spark, warehouse, name) for name in frames}
 
 
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:

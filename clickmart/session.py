@@ -76,3 +76,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: list, max_workers: int = 4) -> list:
+    """Run independent Spark actions (such as writes of different tables) as concurrent jobs.
+
+    Each task is a function of no arguments. The jobs share the executors, so several small writes
+    finish in about the time of the largest; an exception in any task is raised here.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]

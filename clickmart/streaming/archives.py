@@ -61,8 +61,7 @@ class ArchiveLoadStep:
         latest_per_key(batch).write.mode("overwrite").parquet(landed)
         objects = self.spark.read.schema(schemas.ARCHIVE_SCHEMA).parquet(landed)
         plan = loading.LoadPlan(self.spark, objects, self.start, self.end, work)
-        for table in schemas.RAW_TABLES:
-            loading.write_load_table(plan, self.warehouse, table)
+        loading.write_load_tables(plan, self.warehouse, schemas.RAW_TABLES)
         (
             plan.validation.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
