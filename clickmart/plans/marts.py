@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.pages import is_purchase, purchase_condition
+from clickmart.functions.pages import is_purchase, product_condition, purchase_condition
 from clickmart.functions.timeparse import event_hour
 from clickmart.operators.attribution import leading_page_counts_from
 from clickmart.operators.dedup import device_per_click, geo_per_click
 from clickmart.operators.enrich import events_with_page
+from clickmart.session import materialize
 
 
 def hour_of(pairs: DataFrame) -> Column:
@@ -97,7 +98,14 @@ def hourly_events(browser: DataFrame, location: DataFrame, device: DataFrame) ->
 
 
 def leading_pages(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
-    return leading_pages_from(events_with_page(browser, location), device_per_click(device))
+    """The leading-pages mart from raw feeds. Only purchase and product-view pairs matter, and the
+    attribution reads them three times, so those narrow pairs are written once first."""
+    pairs = (
+        events_with_page(browser, location)
+        .where(purchase_condition("page_url_path") | product_condition("page_url_path"))
+        .select("click_id", "event_timestamp", "page_url_path", "browser_name")
+    )
+    return leading_pages_from(materialize(pairs), device_per_click(device))
 
 
 def campaign_purchases(browser: DataFrame, location: DataFrame) -> DataFrame:
