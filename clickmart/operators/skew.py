@@ -6,12 +6,15 @@ cannot split that partition when the one-row side comes straight out of an aggre
 key, so the split is explicit:
 
 * ``hot_keys`` counts rows per key (a partial aggregate on one column) and keeps the keys with more
-  than ``rows_per_task`` rows, each with a number of salts that spreads its rows at roughly that many
-  per task. At most ``total rows / rows_per_task`` keys qualify, which bounds the set that is
-  broadcast.
+  rows than one task should take, each with the number of salts that spreads its rows at that many per
+  task.
 * ``salted_join`` gives every row of a hot key a salt from a hash of its own columns and repeats the
   key's single dimension row once per salt; the join then runs on (key, salt). Keys that are not hot
   keep salt 0 and join exactly as before.
+
+The hot keys are broadcast. Their number is bounded: a hot key holds more than ``rows_per_task`` rows
+and more than one in ``MAX_HOT_KEYS`` of all rows, so there are fewer than ``MAX_HOT_KEYS`` of them at
+any data size.
 """
 
 from __future__ import annotations
@@ -21,18 +24,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key that one join task should take at most, and the most salts one key gets.
+# Rows of one key that one join task should take at most, and the bound on the number of hot keys.
 ROWS_PER_TASK = 2_000_000
-MAX_SALTS = 4096
+MAX_HOT_KEYS = 100_000
 SALT = "_salt"
 SALTS = "_salts"
 
 
+def hot_counted_keys(
+    counts: DataFrame, key: str, rows: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """(key, number of salts) for the hot keys of a table that has one row and a row count per key."""
+    least = F.greatest(F.lit(rows_per_task), F.ceil(F.sum(rows) / F.lit(MAX_HOT_KEYS)))
+    limit = counts.agg(least).scalar()
+    salts = F.ceil(F.col(rows) / F.lit(rows_per_task)).cast("int")
+    return counts.where((F.col(rows) > rows_per_task) & (F.col(rows) > limit)).select(key, salts.alias(SALTS))
+
+
 def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """(key, number of salts) for the keys holding more than ``rows_per_task`` rows."""
+    """(key, number of salts) for the keys of ``df`` that hold more rows than one task should take."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    salts = F.least(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(MAX_SALTS)).cast("int")
-    return counts.where(F.col("_n") > rows_per_task).select(key, salts.alias(SALTS))
+    return hot_counted_keys(counts, key, "_n", rows_per_task)
 
 
 def salted_join(

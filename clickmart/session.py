@@ -91,3 +91,15 @@ def run_concurrently(tasks: list, max_workers: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = [pool.submit(task) for task in tasks]
         return [f.result() for f in futures]
+
+
+def store_rows(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below the checkpoint root and read it back.
+
+    Unlike ``materialize`` the copy is columnar, so later steps read only the columns they need. The
+    folder stays as long as its rows may be read, which is until the session ends; a lifecycle rule on
+    the checkpoint folder removes old ones.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
