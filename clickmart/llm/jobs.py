@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import byte_pairs, exact_dedup, mixing
+from clickmart.llm import byte_pairs, exact_dedup, languages, licences, mixing, toxicity
 from clickmart.session import configure
 from clickmart.sources.tables import table_path
 
@@ -53,3 +53,46 @@ def token_digests(docs: DataFrame) -> DataFrame:
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """For each document, the copy of its text that stays and the number of copies."""
     return exact_dedup.find_copies(read(spark, tables, "documents"))
+
+
+def _hash_of_id(modulus: int):
+    """A fixed split of documents by the CRC-32 of their ids as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def predict_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read(spark, tables, "documents")
+    held_out = _hash_of_id(4) == 2
+    model = languages.train_languages(docs.where(~held_out))
+    return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Places of licence phrases in every document, and the labels of the notices it carries."""
+    found = licences.find_notices(read(spark, tables, "documents"))
+    plain = F.filter("matches", lambda m: m["plain"])
+    listed = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(plain).cast("long").alias("n_base"),
+        F.array_min(plain["first_word"]).alias("first_word"),
+        F.array_max(plain["first_word"]).alias("last_word"),
+        listed(plain).alias("base_labels"),
+        listed(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.col("matches")["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    docs, held_out = read(spark, tables, "documents"), _hash_of_id(5) == 0
+    model = train_on_labels(docs, read(spark, tables, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))

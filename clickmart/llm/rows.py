@@ -30,3 +30,8 @@ def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return (
         stored.join(F.broadcast(starts), "_part").withColumn(name, place).drop("_part", "_row_id", "_start")
     )
+
+
+def drawn_share(key: Column, seed: int) -> Column:
+    """A number from 0 to 1 (exclusive) drawn from a row's key, to take a fixed share of the rows."""
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))

@@ -120,12 +120,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Keys of all words, and the number of the first word of each text (one more at the end)."""
+    """Keys and bounds of all words, the number of each text's first word (one more at the end), and the
+    table that gives the key of any part of a word."""
 
     keys: np.ndarray
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    table: Keys
 
 
 def words(piece: Slice, separators: np.ndarray) -> Words:
@@ -134,7 +136,7 @@ def words(piece: Slice, separators: np.ndarray) -> Words:
     inside = ~separators[data]
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
-        return Words(none.astype(np.uint64), np.zeros(len(piece.offsets), dtype=np.int64), none, none)
+        return Words(none.astype(np.uint64), np.zeros(len(piece.offsets), dtype=np.int64), none, none, Keys(data))
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[piece.offsets] = True
     begins = inside.copy()
@@ -142,7 +144,8 @@ def words(piece: Slice, separators: np.ndarray) -> Words:
     ends = inside
     ends[:-1] &= ~ends[1:] | edge[1:-1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(Keys(data).of(start, end), np.searchsorted(start, piece.offsets), start, end)
+    table = Keys(data)
+    return Words(table.of(start, end), np.searchsorted(start, piece.offsets), start, end, table)
 
 
 def shingle_sets(found: Words, size: int) -> Iterator[np.ndarray]:
