@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import byte_pairs, exact_dedup, languages, licences, mixing, toxicity
+from clickmart.llm import byte_pairs, exact_dedup, languages, licences, mixing, near_duplicates, toxicity
 from clickmart.session import configure
 from clickmart.sources.tables import table_path
 
@@ -96,3 +96,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     return toxicity.train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.find_near_duplicates(read(spark, tables, "documents"))
