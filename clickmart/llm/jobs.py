@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import byte_pairs, exact_dedup, languages, licences, mixing, near_duplicates, toxicity
-from clickmart.session import configure
+from clickmart.llm import byte_pairs, exact_dedup, languages, licences, mixing, near_duplicates, neighbours, toxicity, training_order
+from clickmart.session import configure, new_run_dir
 from clickmart.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -85,19 +85,33 @@ def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """The toxicity of every document, learned from four fifths of the labelled ones."""
-    docs, held_out = read(spark, tables, "documents"), _hash_of_id(5) == 0
-    model = train_on_labels(docs, read(spark, tables, "labels").where(~held_out))
-    return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+def toxicity_model(spark: SparkSession, tables: str) -> toxicity.ToxicityModel:
+    """A model learned from four fifths of the labelled documents."""
+    docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels").where(_hash_of_id(5) != 0)
+    return toxicity.train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    return toxicity.train_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of every document."""
+    scores = toxicity.score_toxicity(read(spark, tables, "documents"), toxicity_model(spark, tables))
+    return scores.select(
+        "doc_id", (_hash_of_id(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.find_near_duplicates(read(spark, tables, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    vectors = read(spark, tables, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def training_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as binary token shards in a shuffled training order; one row per sequence."""
+    encoded = byte_pairs.encode_texts(read(spark, tables, "documents"), rank_file())
+    end_token = 50_256  # The first id after the vocabulary.
+    return training_order.write_training_order(encoded, new_run_dir(spark, "training-order"), key=1, end_token=end_token)

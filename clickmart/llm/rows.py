@@ -17,12 +17,13 @@ def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     partition begins, so no task sees more than its own range. Rows that tie in ``order`` are numbered
     in any order, once and for all.
     """
-    stored = store_rows(
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id()),
-        "numbered",
-    ).withColumn("_part", F.shiftright("_row_id", _ROW_BITS))
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return placed(store_rows(ordered.withColumn("_row_id", F.monotonically_increasing_id()), "numbered"), name)
+
+
+def placed(stored: DataFrame, name: str) -> DataFrame:
+    """Replace ``_row_id``, the monotonically increasing ids of stored rows, by gapless numbers from 0."""
+    stored = stored.withColumn("_part", F.shiftright("_row_id", _ROW_BITS))
     rows = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))

@@ -183,3 +183,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(score, f"doc_id {rows.schema[0].dataType.simpleString()}, score double")
+
+
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, least: float = 0.5, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The documents that score below ``least``, with all their columns."""
+    toxic = score_toxicity(docs, model, id_column, text_column).where(F.col("score") >= least)
+    toxic = toxic.select(F.col("doc_id").alias("_toxic_id")).distinct()
+    return docs.join(toxic, docs[id_column] == F.col("_toxic_id"), "left_anti")
