@@ -93,7 +93,7 @@ def run_concurrently(tasks: list, max_workers: int = 4) -> list:
         return [f.result() for f in futures]
 
 
-def store_rows(df: DataFrame, label: str) -> DataFrame:
+def store_rows(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder below the checkpoint root and read it back.
 
     Unlike ``materialize`` the copy is columnar, so later steps read only the columns they need. The
@@ -101,5 +101,5 @@ def store_rows(df: DataFrame, label: str) -> DataFrame:
     the checkpoint folder removes old ones.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
