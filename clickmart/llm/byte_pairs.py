@@ -18,6 +18,7 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,12 @@ from clickmart.llm.words import Keys, Slice, text_slices
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
 _SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
-MEMORY_LIMIT = "300MB"
-# Bounds on memory that change no result: words a worker remembers, tokens decoded at once, and the
-# length from which a word counts as long.
+MEMORY_LIMIT = "160MB"
+# Bounds on memory that change no result: text bytes encoded at once, words a worker remembers, tokens
+# decoded at once, and the length from which a word counts as long.
+ENCODED_BYTES = 1 << 20
 KNOWN_WORDS = 1_500_000
-DECODED_TOKENS = 500_000
+DECODED_TOKENS = 250_000
 LONG_WORD = 64
 LONG_ROWS = 4_000_000
 
@@ -160,14 +162,14 @@ class Codec:
                     left.append(a), right.append(b), merged.append(rank)
         left, right, merged = (np.array(x, dtype=np.uint16) for x in (left, right, merged))
         lower_inside = np.concatenate([left[merged < left], right[merged < right]])
-        self.ranks = ranks
+        self.ranks, self.ids = ranks, np.array(list(ranks.values()))
         self.byte_tokens = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.uint16)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY_LIMIT, "temp_directory": tempfile.gettempdir()})
         self._table(
             "merges", left_token=left, right_token=right, merged=merged, everywhere=~np.isin(merged, lower_inside)
         )
         pieces = [token.hex() for token in ranks]
-        self._table("vocabulary", token=np.array(list(ranks.values()), dtype=np.uint16), piece=pa.array(pieces))
+        self._table("vocabulary", token=self.ids.astype(np.uint16), piece=pa.array(pieces))
         self.forget()
 
     def _table(self, name: str, **columns) -> None:
@@ -238,25 +240,24 @@ class Codec:
         texts = ends[np.searchsorted(bounds, piece.offsets)]
         return pa.ListArray.from_arrays(pa.array(texts, pa.int32()), pa.array(tokens.astype(np.int32)))
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The bytes of each list of token ids; a null list has none."""
-        counts = np.array(pa.compute.fill_null(pa.compute.list_value_length(lists), 0), dtype=np.int64)
-        tokens = np.array(lists.flatten(), dtype=np.int64)
-        if len(tokens) and not np.isin([tokens.min(), tokens.max()], list(self.ranks.values())).all():
-            raise ValueError("token ids outside the vocabulary")
-        out, ends = [b""] * len(lists), np.cumsum(counts)
+    def decode(self, lists: pa.Array) -> Iterator[pa.Array]:
+        """The bytes of each list of token ids, in arrays of a bounded number of tokens; a null list has none."""
+        ends = np.cumsum(np.array(pc.fill_null(pc.list_value_length(lists), 0), dtype=np.int64))
         first = 0
         while first < len(lists):
-            start = ends[first] - counts[first]
+            start = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, start + DECODED_TOKENS, side="right")))
-            text = np.repeat(np.arange(first, last), counts[first:last])
-            rows = pa.table({"text": text, "pos": np.arange(len(text)), "token": tokens[start : start + len(text)].astype(np.uint16)})
-            self.db.register("token_rows", rows)
+            tokens = np.array(lists.slice(first, last - first).flatten())
+            if not np.isin([tokens.min(), tokens.max()] if len(tokens) else [], self.ids).all():
+                raise ValueError("token ids outside the vocabulary")
+            text = np.repeat(np.arange(last - first), np.diff(ends[first:last], prepend=start))
+            self.db.register("token_rows", pa.table({"text": text, "pos": np.arange(len(text)), "token": tokens.astype(np.uint16)}))
+            out = [b""] * (last - first)
             for number, data in self.db.execute(DECODE_SQL).fetchall():
                 out[number] = data
             self.db.unregister("token_rows")
+            yield pa.array(out, pa.binary())
             first = last
-        return pa.array(out, pa.binary())
 
 
 _codecs: dict[str, Codec] = {}
@@ -281,7 +282,7 @@ def encode_texts(docs: DataFrame, rank_file: str, id_column: str = "doc_id", tex
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file, ranks)
         for batch in batches:
-            for piece in text_slices(batch.column(1)):
+            for piece in text_slices(batch.column(1), ENCODED_BYTES):
                 ids = batch.column(0).slice(piece.first, piece.last - piece.first)
                 yield pa.RecordBatch.from_arrays([ids, codec.encode(piece)], ["doc_id", "token_ids"])
 
@@ -300,8 +301,11 @@ def decode_tokens(rows: DataFrame, rank_file: str, ids_column: str = "token_ids"
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file, ranks)
         for batch in batches:
-            columns = [batch.column(i) for i in range(len(kept))]
-            yield pa.RecordBatch.from_arrays([*columns, codec.decode(batch.column(len(kept)))], [*kept, "decoded"])
+            first = 0
+            for decoded in codec.decode(batch.column(len(kept))):
+                columns = [batch.column(i).slice(first, len(decoded)) for i in range(len(kept))]
+                yield pa.RecordBatch.from_arrays([*columns, decoded], [*kept, "decoded"])
+                first += len(decoded)
 
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
     return rows.select(*kept, ids_column).mapInArrow(decode, f"{schema + ', ' if kept else ''}decoded binary")

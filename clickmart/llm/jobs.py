@@ -20,8 +20,13 @@ from clickmart.sources.tables import table_path
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+# Bytes of rows that a Python task gets at once, so that long texts don't add up.
+BATCH_BYTES = 32 << 20
+
+
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(table_path(tables, name))
+    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return spark.read.parquet(table_path(tables, name))
 
 
 def rank_file(folder: str | None = None) -> str:

@@ -9,8 +9,10 @@ with the lowest estimated cost for the sizes at hand.
 No list is expanded into all its pairs:
 
 1. Identical sets are one set from the start.
-2. Each set of a list is compared with the list's smallest id. Groups of copies fall into one component here.
-3. Only sets of a list that are still in different components are compared with each other.
+2. Each set of a list is compared with the list's most central set, the one that shares most with all
+   others. Edited copies of one text fall into one component here.
+3. Only sets of a list that are still in different components are compared with each other, in blocks:
+   a row holds two blocks of sets, and a task returns the pairs that pass the bitmap test.
 
 Candidates pass a bitmap test that never loses a link, and then an exact comparison of their whole texts.
 Shingles that repeat within single batches of documents count as common and are used last, so a line or
@@ -19,6 +21,7 @@ passage that many documents share opens no long lists; which shingles those are
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -41,6 +44,8 @@ COMMON_SETS = 3
 # What a single-shingle list entry costs against a pair entry, as its lists are longer.
 LIST_COST = 4
 LARGEST_SMALL = 64
+# Sets that are compared at once with as many others.
+BLOCK_SETS = 512
 
 
 def _least_overlap(n: int) -> int:
@@ -122,24 +127,107 @@ def parity_bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def may_link(size_a: int, bits_a: bytes, size_b: int, bits_b: bytes) -> bool:
-    """False only for sets that can't link: their bitmaps differ in no more places than the sets do."""
-    a, b = np.frombuffer(bits_a, dtype=np.uint64), np.frombuffer(bits_b, dtype=np.uint64)
-    while len(a) > len(b):
-        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
-    while len(b) > len(a):
-        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
-    return 7 * int(np.bitwise_count(a ^ b).sum()) <= size_a + size_b
+def _fold(bits: np.ndarray) -> np.ndarray:
+    """Bitmaps of half the size; parity survives folding."""
+    half = bits.shape[-1] // 2
+    return bits[..., :half] ^ bits[..., half:]
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, compared by their whole texts."""
+def may_link(size: int, bits: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether a set may link with others; false only if it can't.
+
+    Bitmaps (as 64-bit words) differ in no more places than their sets do. Sets whose bitmaps differ
+    more than twofold in size are too unlike in size to link.
+    """
+    if len(bits) > 2 * others.shape[1] or others.shape[1] > 2 * len(bits):
+        return np.zeros(len(sizes), dtype=bool)
+    if len(bits) > others.shape[1]:
+        bits = _fold(bits)
+    elif len(bits) < others.shape[1]:
+        others = _fold(others)
+    differ = np.bitwise_count(bits ^ others).sum(axis=1, dtype=np.int64)
+    return (7 * differ <= size + sizes) & (4 * np.minimum(size, sizes) >= 3 * np.maximum(size, sizes))
+
+
+def _passing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that pass the bitmap test."""
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, *sides = (c.to_pylist() for c in batch.columns)
-            kept = pa.array([may_link(*row) for row in zip(*sides)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(kept)
+            kept = []
+            for n_a, bits_a, n_b, bits_b in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                a, b = np.frombuffer(bits_a, dtype=np.uint64), np.frombuffer(bits_b, dtype=np.uint64)
+                kept.append(bool(may_link(n_a, a, np.array([n_b]), b[None, :])[0]))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    tested = pairs.join(_side("a", sets, "n", "bits"), "a").join(_side("b", sets, "n", "bits"), "b")
+    tested = tested.select("a", "b", "n_a", "bits_a", "n_b", "bits_b")
+    return tested.mapInArrow(test, f"a {kind}, b {kind}")
+
+
+def _passing_across(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that share a list but no component and pass the bitmap test.
+
+    ``lists`` has a row (key, id, component) for each entry. Lists that mostly hold one component are taken
+    together, so its sets are compared with the others once and not once per list.
+    """
+    held = lists.groupBy("key", "component").agg(F.count(F.lit(1)).alias("sets"))
+    kinds = held.groupBy("key").agg(
+        F.max_by("component", F.struct("sets", "component")).alias("main"),
+        (2 * F.max("sets") >= F.sum("sets")).alias("mostly_main"),
+        F.count(F.lit(1)).alias("groups"),
+    )
+    mixed = lists.join(kinds.where("groups > 1"), "key")
+    place = F.struct("mostly_main", F.when(F.col("mostly_main"), F.col("main")).otherwise(F.col("key")).alias("name"))
+    members = mixed.select(place.alias("place"), "id", "component")
+    members = store_rows(members.distinct(), "mixed-lists")
+    blocks = members.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
+    member = F.struct("id", "component", "n", "bits")
+    blocks = (
+        members.join(blocks, "place")
+        .join(sets, "id")
+        .groupBy("place", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+        .agg(F.collect_list(member).alias("members"))
+    )
+    blocks = store_rows(blocks, "blocks")
+    other = blocks.select("place", F.col("block").alias("block_b"), F.col("members").alias("members_b"))
+    paired = blocks.join(other, "place").where("block <= block_b").select("members", "members_b")
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for left, right in zip(batch.column(0), batch.column(1)):
+                by_size = defaultdict(list)
+                for y in right.as_py():
+                    by_size[len(y["bits"])].append(y)
+                tables = [
+                    (
+                        [y["id"] for y in ys],
+                        np.array([y["component"] for y in ys]),
+                        np.array([y["n"] for y in ys]),
+                        np.frombuffer(b"".join(y["bits"] for y in ys), dtype=np.uint64).reshape(len(ys), -1),
+                    )
+                    for ys in by_size.values()
+                ]
+                for x in left.as_py():
+                    own = np.frombuffer(x["bits"], dtype=np.uint64)
+                    for ids, components, sizes, bits in tables:
+                        near = may_link(x["n"], own, sizes, bits) & (components != x["component"])
+                        for i in np.flatnonzero(near).tolist():
+                            found.add((min(x["id"], ids[i]), max(x["id"], ids[i])))
+            a, b = zip(*sorted(found)) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return paired.mapInArrow(test, "a long, b long").distinct()
+
+
+def _side(name: str, table: DataFrame, *columns: str) -> DataFrame:
+    return table.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+
+def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, compared by their whole texts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,15 +237,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 kept.append(100 * shared >= 75 * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    def side(name: str, table: DataFrame, *columns: str) -> DataFrame:
-        return table.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-
     kind = pairs.schema["a"].dataType.simpleString()
-    tested = pairs.join(side("a", sets, "n", "bits"), "a").join(side("b", sets, "n", "bits"), "b")
-    tested = tested.where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    tested = tested.select("a", "b", "n_a", "bits_a", "n_b", "bits_b").mapInArrow(test, f"a {kind}, b {kind}")
-    tested = store_rows(tested, "candidates")
-    texts = tested.join(side("a", docs, "text"), "a").join(side("b", docs, "text"), "b")
+    pairs = store_rows(pairs, "candidates")
+    texts = pairs.join(_side("a", docs, "text"), "a").join(_side("b", docs, "text"), "b")
     return store_rows(texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}"), "links")
 
 
@@ -167,7 +249,7 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     Words are separated by white space, with A to Z in lower case. A text of fewer than five words is one
     shingle. A text without words, or a null text, has none and is alone in its group. A group holds all
     documents that links lead to, and is named by its smallest id. Rows that repeat an id are one
-    document if their texts are equal. Other columns are ignored.
+    document if their texts are equal. Ids are integers. Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
@@ -194,26 +276,24 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
         profiles.where("same is not null").groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("rows")),
         "equal-sets",
     )
-    sets = profiles.join(classes.select("same", "id"), ["same", "id"], "left_semi").dropDuplicates(["id"])
-    sets = store_rows(sets.select("id", "n", "bits", "keys"), "distinct-sets")
-
-    entries = sets.select("id", F.explode("keys").alias("key"))
-    lists = entries.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    entries = store_rows(entries.join(lists.select("key", "first"), "key"), "inverted-lists")
-    stars = entries.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = _linked(stars, sets, docs)
+    distinct = profiles.join(classes.select("same", "id"), ["same", "id"], "left_semi").dropDuplicates(["id"])
+    sets = store_rows(distinct.select("id", "n", "bits"), "distinct-sets")
+
+    keys = profiles.select("same", "id", "keys").join(classes.select("same", "id"), ["same", "id"], "left_semi")
+    entries = keys.select("id", F.explode("keys").alias("key"))
+    lists = entries.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    entries = store_rows(entries.join(lists, "key"), "inverted-lists")
+    central = entries.groupBy("id").agg(F.sum("sets").alias("shared"))
+    centres = entries.join(central, "id").groupBy("key").agg(F.max_by("id", F.struct("shared", "id")).alias("centre"))
+    stars = entries.join(centres, "key").where("id <> centre")
+    stars = stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    links = _linked(_passing(stars, sets), docs)
 
     groups = connected_components(links)
     grouped = entries.join(groups, entries["id"] == groups["node"], "left").select(
         "key", "id", F.coalesce("component", "id").alias("component")
     )
-    mixed = grouped.groupBy("key").agg(F.mode("component", True).alias("main"), F.count_distinct("component").alias("groups"))
-    grouped = store_rows(grouped.join(mixed.where("groups > 1").select("key", "main"), "key"), "mixed-lists")
-    other = grouped.where("component <> main").select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    apart = other.join(grouped, "key").where(
-        "component <> component_b and (component = main or id < b)"
-    ).select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-    groups = connected_components(links.unionByName(_linked(apart, sets, docs)))
+    groups = connected_components(links.unionByName(_linked(_passing_across(grouped, sets), docs)))
 
     named = classes.join(groups, classes["id"] == groups["node"], "left").select(
         "same", "rows", F.coalesce("component", "id").alias("component_id")
