@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import byte_pairs, exact_dedup, languages, licences, mixing, near_duplicates, neighbours, toxicity, training_order
+from clickmart.llm import byte_pairs, exact_dedup, languages, licences, mixing, near_duplicates, neighbours, substrings, toxicity, training_order
 from clickmart.session import configure, new_run_dir
 from clickmart.sources.tables import table_path
 
@@ -120,3 +120,12 @@ def training_shards(spark: SparkSession, tables: str) -> DataFrame:
     encoded = byte_pairs.encode_texts(read(spark, tables, "documents"), rank_file())
     end_token = 50_256  # The first id after the vocabulary.
     return training_order.write_training_order(encoded, new_run_dir(spark, "training-order"), key=1, end_token=end_token)
+
+
+def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    cleaned = substrings.remove_repeated(read(spark, tables, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
+    return cleaned.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
