@@ -153,7 +153,7 @@ def train_toxicity(
     target = _label_model(votes, label)
 
     chosen = np.argsort(-np.abs(surely))[:CLASSIFIER_WORDS]
-    chosen = np.union1d(chosen[np.abs(surely[chosen]) > LEAST_SURE / 2], lexicon)
+    chosen = np.union1d(chosen[np.abs(surely[chosen]) > 0.75 * LEAST_SURE], lexicon)
     place[:] = -1
     place[chosen] = np.arange(len(chosen))
     used = place[column] >= 0
