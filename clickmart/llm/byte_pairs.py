@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with DuckDB queries inside Spark tasks.
 
-A text is split into words by the usual byte-level pattern. Each distinct word that a worker meets is
+A text is split into words by the usual byte-level pattern. Each distinct word that a task meets is
 encoded once, by a recursive DuckDB query over (word, position, token) rows: neighbouring tokens join the
 merge table, and every round contracts each word's leftmost pair of lowest rank until no pair is left.
 Decoding joins token rows to the vocabulary and puts the pieces together by an ordered aggregation.
@@ -32,10 +32,10 @@ _LETTER, _NUMBER, _SPACE = 1, 2, 3
 _SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 MEMORY_LIMIT = "160MB"
-# Bounds on memory that change no result: text bytes encoded at once, words a worker remembers, tokens
+# Bounds on memory that change no result: text bytes encoded at once, words a task remembers, tokens
 # decoded at once, and the length from which a word counts as long.
 ENCODED_BYTES = 1 << 20
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
 DECODED_TOKENS = 250_000
 LONG_WORD = 64
 LONG_ROWS = 4_000_000
@@ -151,9 +151,21 @@ def word_bounds(piece: Slice) -> np.ndarray:
 
 
 class Codec:
-    """A vocabulary with its DuckDB connection and the words encoded so far."""
+    """A vocabulary in a DuckDB connection of its own, and the words encoded so far; a task has one."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.ids = ranks, np.array(list(ranks.values()))
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY_LIMIT, "temp_directory": tempfile.gettempdir()})
+        self.forget()
+
+    def __enter__(self) -> Codec:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.db.close()
+
+    def load_merges(self) -> None:
+        ranks = self.ranks
         left, right, merged = [], [], []
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -162,15 +174,14 @@ class Codec:
                     left.append(a), right.append(b), merged.append(rank)
         left, right, merged = (np.array(x, dtype=np.uint16) for x in (left, right, merged))
         lower_inside = np.concatenate([left[merged < left], right[merged < right]])
-        self.ranks, self.ids = ranks, np.array(list(ranks.values()))
         self.byte_tokens = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.uint16)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY_LIMIT, "temp_directory": tempfile.gettempdir()})
         self._table(
             "merges", left_token=left, right_token=right, merged=merged, everywhere=~np.isin(merged, lower_inside)
         )
-        pieces = [token.hex() for token in ranks]
+
+    def load_vocabulary(self) -> None:
+        pieces = [token.hex() for token in self.ranks]
         self._table("vocabulary", token=self.ids.astype(np.uint16), piece=pa.array(pieces))
-        self.forget()
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("incoming", pa.table(columns))
@@ -260,17 +271,6 @@ class Codec:
             first = last
 
 
-_codecs: dict[str, Codec] = {}
-
-
-def _codec(path: str, ranks: dict[bytes, int]) -> Codec:
-    """The worker's codec of a rank file; a worker keeps one at a time."""
-    if path not in _codecs:
-        _codecs.clear()
-        _codecs[path] = Codec(ranks)
-    return _codecs[path]
-
-
 def encode_texts(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, token_ids``: the ids that each whole text has under a rank file.
 
@@ -280,11 +280,12 @@ def encode_texts(docs: DataFrame, rank_file: str, id_column: str = "doc_id", tex
     ranks = read_ranks(rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(rank_file, ranks)
-        for batch in batches:
-            for piece in text_slices(batch.column(1), ENCODED_BYTES):
-                ids = batch.column(0).slice(piece.first, piece.last - piece.first)
-                yield pa.RecordBatch.from_arrays([ids, codec.encode(piece)], ["doc_id", "token_ids"])
+        with Codec(ranks) as codec:
+            codec.load_merges()
+            for batch in batches:
+                for piece in text_slices(batch.column(1), ENCODED_BYTES):
+                    ids = batch.column(0).slice(piece.first, piece.last - piece.first)
+                    yield pa.RecordBatch.from_arrays([ids, codec.encode(piece)], ["doc_id", "token_ids"])
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(encode, f"doc_id {rows.schema[0].dataType.simpleString()}, token_ids array<int>")
@@ -299,13 +300,14 @@ def decode_tokens(rows: DataFrame, rank_file: str, ids_column: str = "token_ids"
     kept = [c for c in rows.columns if c != ids_column]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(rank_file, ranks)
-        for batch in batches:
-            first = 0
-            for decoded in codec.decode(batch.column(len(kept))):
-                columns = [batch.column(i).slice(first, len(decoded)) for i in range(len(kept))]
-                yield pa.RecordBatch.from_arrays([*columns, decoded], [*kept, "decoded"])
-                first += len(decoded)
+        with Codec(ranks) as codec:
+            codec.load_vocabulary()
+            for batch in batches:
+                first = 0
+                for decoded in codec.decode(batch.column(len(kept))):
+                    columns = [batch.column(i).slice(first, len(decoded)) for i in range(len(kept))]
+                    yield pa.RecordBatch.from_arrays([*columns, decoded], [*kept, "decoded"])
+                    first += len(decoded)
 
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
     return rows.select(*kept, ids_column).mapInArrow(decode, f"{schema + ', ' if kept else ''}decoded binary")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.rows import drawn_share
-from clickmart.llm.words import NOT_ALPHANUMERIC, Slice, text_slices, words
+from clickmart.llm.words import NOT_ALPHANUMERIC, Slice, mix, text_slices, words
 
 # Insults that the first lexicon voters look for; further words come from the labelled texts.
 INSULTS = "idiot moron stupid dumb loser scum trash pathetic worthless disgusting clown filth pig liar fool".split()
@@ -31,7 +31,11 @@ LEXICON_WORDS = 300
 CLASSIFIER_WORDS = 4000
 # A lexicon word's log odds of being toxic are at least so many standard errors above zero.
 LEAST_SURE = 4.0
+# A telling word is at least so many times commoner in one class. Weak words add up in long texts.
+LEAST_RATIO = 6.0
 LABEL_TRUST = 0.98
+# Texts of a sample are taken for copies when a band of so many of their least hashes agrees.
+BANDS, BAND_HASHES = 16, 8
 _UPPER = np.zeros(256, dtype=bool)
 _UPPER[ord("A") : ord("Z") + 1] = True
 _PATTERNS = 3
@@ -101,6 +105,21 @@ def _classifier(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int], t
     return weights, float(bias)
 
 
+def _without_copies(sample: list) -> list:
+    """One text of each group of near copies; if all counted, the words of a much copied text would look telling."""
+    factors = mix(np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+    seen, kept = set(), []
+    for row in sample:
+        keys = np.frombuffer(row.words, dtype=np.uint64)
+        if len(keys):
+            least = np.min(keys[:, None] * factors, axis=0).reshape(BANDS, BAND_HASHES)
+            bands = {(i, band.tobytes()) for i, band in enumerate(least)}
+            if seen.isdisjoint(bands):
+                kept.append(row)
+            seen |= bands
+    return kept
+
+
 def train_toxicity(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", sample_rows: int = SAMPLE_ROWS, seed: int = 0
 ) -> ToxicityModel:
@@ -128,6 +147,7 @@ def train_toxicity(
 
     sample = drawn.select(F.col(label_column).cast("int").alias("toxic"), F.col(text_column).alias("text"))
     sample = sorted(sample.mapInArrow(features, "toxic int, words binary, patterns binary").collect())
+    sample = _without_copies(sample)
     insults = np.array([_word_key(w) for w in INSULTS])
     label = np.array([r.toxic for r in sample], dtype=float)
     if not len(label) or label.min() == label.max():
@@ -141,7 +161,8 @@ def train_toxicity(
 
     # How surely a word is commoner in toxic texts: log odds of its shares over their standard error.
     a, b = n_toxic + 0.5, n_clean + 0.5
-    surely = (np.log(a / (label.sum() + 1)) - np.log(b / ((1 - label).sum() + 1))) / np.sqrt(1 / a + 1 / b)
+    odds = np.log(a / (label.sum() + 1)) - np.log(b / ((1 - label).sum() + 1))
+    surely = np.where(np.abs(odds) >= np.log(LEAST_RATIO), odds / np.sqrt(1 / a + 1 / b), 0)
     lexicon = np.argsort(-surely)[:LEXICON_WORDS]
     lexicon = np.union1d(lexicon[surely[lexicon] > LEAST_SURE], np.flatnonzero(np.isin(vocabulary, insults)))
     votes = np.zeros((len(held), len(lexicon) + _PATTERNS))
