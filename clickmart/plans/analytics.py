@@ -104,7 +104,8 @@ def campaign_funnel(browser: DataFrame, location: DataFrame) -> DataFrame:
 
 
 def _sketch(column: str) -> Column:
-    return F.hll_sketch_agg(column, SKETCH_LG_K)
+    """A sketch of a text column's values. Sketches skip empty texts, so each value gets a prefix."""
+    return F.hll_sketch_agg(F.concat(F.lit("u"), F.col(column)), SKETCH_LG_K)
 
 
 def _estimate(sketch: Column) -> Column:

@@ -128,10 +128,18 @@ def _explode_archives():
 
     def explode(batches):
         import io
+        import lzma
         import zipfile
+        import zlib
 
         import pandas as pd
 
+        # What reading a damaged, encrypted or unsupported archive raises. Anything else, such as a
+        # worker short of memory, says nothing about the archive and fails the task.
+        unreadable = (
+            zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, NotImplementedError, RuntimeError, ValueError
+        )
+
         max_rows = 20_000
         columns = ["object_key", "member", "line_number", "line", "kind", "line_count"]
         buf: list[tuple] = []
@@ -146,7 +154,7 @@ def _explode_archives():
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(content))
                     infos = [i for i in archive.infolist() if not i.is_dir()]
-                except Exception:
+                except unreadable:
                     buf.append((key, None, None, None, "not_zip", None))
                     continue
                 try:
@@ -160,7 +168,7 @@ def _explode_archives():
                                 if len(buf) >= max_rows:
                                     yield flush()
                         buf.append((key, info.filename, None, None, "member", count))
-                except Exception:
+                except unreadable:
                     buf.append((key, None, None, None, "not_zip", None))
                 if len(buf) >= max_rows:
                     yield flush()
@@ -242,21 +250,25 @@ def route_members(staged: DataFrame) -> DataFrame:
 
 
 def _stripped_text(line: Column) -> Column:
-    return F.regexp_replace(line.cast("string"), r"^\s+|\s+$", "")
+    """A line's text without the Unicode white space around it; both the check and decoding use it."""
+    return F.regexp_replace(line.cast("string"), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
 def line_problem(line: Column) -> Column:
     """Why a line cannot be loaded as one JSON object, or null when it can.
 
-    The text must be valid UTF-8, non-blank, exactly one JSON value (checked by parsing it wrapped
-    in an array, which has to hold one element), and that value an object.
+    The text must be valid UTF-8, non-blank, exactly one JSON value, and that value an object. The
+    parser stops at the first closing bracket, so the text is parsed in front of one and of two more
+    array elements: only a single value gives arrays of two and three.
     """
     raw = line.cast("string")
     text = _stripped_text(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = wrapped.isNotNull() & (
-        F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    )
+
+    def elements(rest: str) -> Column:
+        wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(rest)))
+        return F.size(F.try_variant_get(wrapped, "$", "array<variant>"))
+
+    one_value = (elements(",1]") == 2) & (elements(",1,1]") == 3)
     return (
         F.when(~F.is_valid_utf8(raw), F.lit(NOT_UTF8))
         .when(text == "", F.lit(BLANK))
@@ -295,7 +307,7 @@ def decode_lines(lines: DataFrame, table: str) -> DataFrame:
     Each key's value is taken as text: a JSON string unchanged, a number or boolean as JSON text.
     ``device_is_mobile`` must be a JSON boolean; coordinates may be numbers or numeric strings.
     """
-    text = F.col("line").cast("string")
+    text = _stripped_text(F.col("line"))
     parsed = F.from_json(text, _json_string_schema(table))
     columns = []
     for field in RAW_SCHEMAS[table].fields:

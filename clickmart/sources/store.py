@@ -125,9 +125,10 @@ def _raw_stored_schema(name: str) -> T.StructType:
 
 
 def _write_raw(rows: DataFrame, path: str, name: str, dynamic: bool) -> None:
+    """Write rows by archive day; adaptive execution gives a large day to several tasks."""
     writer = (
         rows.select(*RAW_SCHEMAS[name].fieldNames(), *RAW_PARTITIONS)
-        .repartition(*RAW_PARTITIONS)
+        .hint("rebalance", *RAW_PARTITIONS)
         .write.mode("overwrite")
     )
     if dynamic:

@@ -268,3 +268,14 @@ def test_landing_folder_source(spark, scratch):
     plan = load.LoadPlan(spark, objects, START, END, f"{scratch}/work")
     routed = {r.member for r in arc.route_members(plan.staged).collect() if r.object_key == GOOD}
     assert "p/notes.txt" in routed and plan.validation.count() == 0
+
+
+def test_line_check_and_decoding(spark):
+    """Made-up lines: text after the object is rejected, any white space around it is not."""
+    good = ['{"click_id":"a"}', '\f{"click_id":"a"}\v', '\u00a0{"click_id":"a"}\u00a0', ' {"click_id":"a"}\r']
+    bad = ['{"click_id":"a"}]', '{"click_id":"a"}] x', '{"click_id":"a"},{}', '{"click_id":"a"', '{"click_id":"a"}],[1']
+    rows = spark.createDataFrame([("k", bytearray(t, "utf-8")) for t in good + bad], "object_key string, line binary")
+    found = rows.select(arc.line_problem(rows["line"]).alias("reason")).collect()
+    assert [r.reason for r in found] == [None] * len(good) + ["not_json"] * len(bad)
+    decoded = arc.decode_lines(rows.limit(len(good)), "raw_browser_events").collect()
+    assert [r.click_id for r in decoded] == ["a"] * len(good)

@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same_rows, duck, rows_of
 
 from clickmart.operators import quality_sql
-from clickmart.plans import analytics_sql, jobs, marts_sql
+from clickmart.plans import analytics, analytics_sql, jobs, marts_sql
 
 CASES = {
     "duplicate_events": quality_sql.DUPLICATE_EVENTS_SQL,
@@ -55,3 +55,8 @@ def test_period_estimate_within_five_percent(spark, data_dir):
     assert set(got) == set(want)
     for k, n in want.items():
         assert abs(got[k] - n) <= 0.05 * n
+
+
+def test_sketches_count_the_empty_user(spark):
+    users = spark.createDataFrame([("",), ("a",), (None,)], "user_custom_id string")
+    assert users.agg(analytics._estimate(analytics._sketch("user_custom_id"))).first()[0] == 2

@@ -20,6 +20,8 @@ CASES = [
     ("2024-03-01T10:15:00.1234567Z", dt.datetime(2024, 3, 1, 10, 15, 0, 123456)),
     ("2024-03-01", dt.datetime(2024, 3, 1)),
     ("2024-02-30 10:00:00", None),
+    ("2024-03-01 10:15:00+99:99", None),
+    ("2024-03-01 10:15:00+03:60", None),
     ("2024-03-01 24:00:00", None),
     ("n/a", None),
     ("", None),
