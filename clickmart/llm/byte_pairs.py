@@ -31,12 +31,12 @@ from clickmart.llm.words import Keys, Slice, text_slices
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
 _SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
-MEMORY_LIMIT = "160MB"
+MEMORY_LIMIT = "120MB"
 # Bounds on memory that change no result: text bytes encoded at once, words a task remembers, tokens
 # decoded at once, and the length from which a word counts as long.
-ENCODED_BYTES = 1 << 20
-KNOWN_WORDS = 1_000_000
-DECODED_TOKENS = 250_000
+ENCODED_BYTES = 1 << 19
+KNOWN_WORDS = 600_000
+DECODED_TOKENS = 150_000
 LONG_WORD = 64
 LONG_ROWS = 4_000_000
 

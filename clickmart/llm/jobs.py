@@ -20,12 +20,14 @@ from clickmart.sources.tables import table_path
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
-# Bytes of rows that a Python task gets at once, so that long texts don't add up.
-BATCH_BYTES = 32 << 20
+# Rows and bytes that a Python task gets at once, so that long texts don't add up.
+BATCH = {"maxRecordsPerBatch": 4000, "maxBytesPerBatch": 16 << 20}
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    configure(spark)
+    for name, most in BATCH.items():
+        spark.conf.set(f"spark.sql.execution.arrow.{name}", str(most))
     return spark.read.parquet(table_path(tables, name))
 
 
