@@ -26,8 +26,8 @@ BATCH = {"maxRecordsPerBatch": 4000, "maxBytesPerBatch": 16 << 20}
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     configure(spark)
-    for name, most in BATCH.items():
-        spark.conf.set(f"spark.sql.execution.arrow.{name}", str(most))
+    for setting, most in BATCH.items():
+        spark.conf.set(f"spark.sql.execution.arrow.{setting}", str(most))
     return spark.read.parquet(table_path(tables, name))
 
 
