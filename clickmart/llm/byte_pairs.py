@@ -163,6 +163,8 @@ class Codec:
 
     def __exit__(self, *error: object) -> None:
         self.db.close()
+        self.forget()
+        pa.default_memory_pool().release_unused()
 
     def load_merges(self) -> None:
         ranks = self.ranks

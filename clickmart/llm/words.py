@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 
 # Most text bytes that are worked on at once; a longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_GROW = 1 << 20
+_GROW = 1 << 19
 
 
 def byte_set(characters: bytes) -> np.ndarray:
