@@ -4,9 +4,8 @@ A load selects the archives dated in a range, unzips them once into its work fol
 line of every routed member, and only then writes. An archive with any bad line, or one that is not a
 readable ZIP archive, is rejected whole and changes nothing. For every other archive and each feed
 with at least one member routed to it (even an empty one), the raw table's rows of that archive are
-replaced by the rows decoded from all its members of that feed; the archive-partitioned layout
-(``clickmart.sources.store``) makes the replacement a dynamic partition overwrite, so loading the same
-range twice leaves the tables unchanged.
+replaced by the rows decoded from all its members of that feed (``clickmart.sources.store``), so loading
+the same range twice leaves the tables unchanged.
 
 The refresh runs a load and then, if no selected archive was rejected, rebuilds all five marts from the
 whole raw history. Its steps are recorded in a journal table in the warehouse, so a refresh that
@@ -29,6 +28,7 @@ from clickmart.session import configure, new_run_dir, run_concurrently
 from clickmart.sources import archives as arc
 from clickmart.sources.store import import_raw_table, replace_archives
 from clickmart.sources.tables import RawTables, path_exists, read_archives, read_raw, table_path
+from clickmart.sources.versions import read_snapshot
 
 REPORT_TABLE = "load_report"
 JOURNAL_TABLE = "refresh_journal"
@@ -49,7 +49,7 @@ def open_warehouse(
     warehouse is started from tables kept elsewhere.
     """
     configure(spark)
-    missing = [n for n in tables if not path_exists(spark, table_path(warehouse, n))]
+    missing = [n for n in tables if read_snapshot(spark, table_path(warehouse, n)) is None]
     if missing and seed_root is None:
         raise FileNotFoundError(f"{table_path(warehouse, missing[0])} does not exist")
     run_concurrently(
@@ -148,7 +148,6 @@ def write_load_table(plan: LoadPlan, warehouse: str, table: str) -> None:
         plan.replaced_archives(table),
         warehouse,
         table,
-        f"{plan.work_dir}/replace",
     )
 
 

@@ -7,18 +7,15 @@ Raw tables are large and grow with every load, and a reload must replace exactly
 archive loaded before. They are stored partitioned by the archive's date (read from its key) and,
 optionally, a hash bucket of the key: ``archive_day=YYYY-MM-DD/archive_bucket=n``. A daily load
 writes archives of one day, so it touches that day's folders only; the partition count grows with
-days, not with archives. Replacing archives rewrites the partitions that hold them: the rows of other
-archives in those partitions are copied aside first, then each touched partition is overwritten
-(dynamic partition overwrite) with the copied rows and the new ones. Each touched partition also gets
-one marker row (all columns null, including input_file_name), so a partition left without rows is
-overwritten too; readers drop rows without an archive key (``clickmart.sources.tables.read_raw``).
-
-Spark commits a dynamic overwrite partition by partition, and every archive lives in one partition,
-so a stopped write leaves each archive with either its old rows or its new ones.
+days, not with archives. Replacing archives writes the partitions that hold them anew, from the new rows
+and those of the partitions' other archives, and then switches readers to the new files with one commit
+record (``clickmart.sources.versions``). A write that stops before that changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,10 +23,16 @@ from pyspark.sql import types as T
 from clickmart.functions.archive_keys import archive_date
 from clickmart.schemas import HOURLY_EVENTS, MART_SCHEMAS, RAW_SCHEMAS
 from clickmart.sources.tables import table_path
+from clickmart.sources.versions import (
+    BUCKET_COLUMN,
+    DAY_COLUMN,
+    RAW_PARTITIONS,
+    Snapshot,
+    commit,
+    read_snapshot,
+    read_versions,
+)
 
-DAY_COLUMN = "archive_day"
-BUCKET_COLUMN = "archive_bucket"
-RAW_PARTITIONS = [DAY_COLUMN, BUCKET_COLUMN]
 # Hash buckets per archive day. One keeps a folder per day; a larger number spreads a day over more
 # folders, so replacing one archive rewrites a smaller share of its day.
 DEFAULT_BUCKETS = 1
@@ -114,26 +117,21 @@ def replace_mart_hours(
     return path
 
 
-def _raw_stored_schema(name: str) -> T.StructType:
-    return T.StructType(
-        [
-            *RAW_SCHEMAS[name].fields,
-            T.StructField(DAY_COLUMN, T.StringType()),
-            T.StructField(BUCKET_COLUMN, T.IntegerType()),
-        ]
-    )
-
+def _write_version(rows: DataFrame, path: str, name: str) -> dict[tuple[str | None, int], str]:
+    """Write rows to a new version folder and return the partitions that it holds.
 
-def _write_raw(rows: DataFrame, path: str, name: str, dynamic: bool) -> None:
-    """Write rows by archive day; adaptive execution gives a large day to several tasks."""
-    writer = (
+    Adaptive execution gives a large day to several tasks.
+    """
+    version = f"v{uuid.uuid4().hex[:16]}"
+    folder = f"{path}/version={version}"
+    (
         rows.select(*RAW_SCHEMAS[name].fieldNames(), *RAW_PARTITIONS)
         .hint("rebalance", *RAW_PARTITIONS)
-        .write.mode("overwrite")
+        .write.partitionBy(*RAW_PARTITIONS)
+        .parquet(folder)
     )
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*RAW_PARTITIONS).parquet(path)
+    partitions = rows.sparkSession.read.schema(f"{DAY_COLUMN} string, {BUCKET_COLUMN} int").parquet(folder)
+    return {(r[DAY_COLUMN], r[BUCKET_COLUMN]): version for r in partitions.distinct().collect()}
 
 
 def replace_archives(
@@ -142,46 +140,33 @@ def replace_archives(
     archive_keys: DataFrame,
     warehouse: str,
     name: str,
-    work_dir: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> str:
     """Replace the rows of the archives in ``archive_keys`` (column ``object_key``) by ``new_rows``.
 
     The touched partitions are those of the replaced archives; their number is bounded by the days of
-    the load times the bucket count, so the list is collected and used as a partition filter.
+    the load times the bucket count, so the list is collected. ``buckets`` must be the number that the
+    table was imported with.
     """
     path = table_path(warehouse, name)
     replaced = with_raw_partitions(
         archive_keys.select(F.col("object_key").alias("input_file_name")), buckets=buckets
     )
-    touched = [
+    touched = {
         (r[DAY_COLUMN], r[BUCKET_COLUMN])
         for r in replaced.select(*RAW_PARTITIONS).distinct().collect()
-    ]
+    }
     if not touched:
         return path
-    days = sorted({d for d, _ in touched if d is not None})
-    in_days = F.col(DAY_COLUMN).isin(days) if days else F.lit(False)
-    if any(d is None for d, _ in touched):
-        in_days = in_days | F.col(DAY_COLUMN).isNull()
-    stored = spark.read.schema(_raw_stored_schema(name)).parquet(path)
-    kept_path = f"{work_dir}/kept_{name}"
-    (
-        stored.where(in_days & F.col(BUCKET_COLUMN).isin(sorted({b for _, b in touched})))
-        .where(F.col("input_file_name").isNotNull())
-        .join(replaced.select("input_file_name"), "input_file_name", "left_anti")
-        .write.mode("overwrite")
-        .parquet(kept_path)
-    )
-    kept = spark.read.schema(_raw_stored_schema(name)).parquet(kept_path)
-    # Only partitions of replaced archives are rewritten: kept rows outside them would not be read.
-    kept = kept.join(replaced.select(*RAW_PARTITIONS).distinct(), RAW_PARTITIONS, "left_semi")
-    markers = replaced.select(*RAW_PARTITIONS).distinct().select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields],
-        *RAW_PARTITIONS,
+    versions, next_commit = read_snapshot(spark, path) or Snapshot({}, 1)
+    rewritten = {part: version for part, version in versions.items() if part in touched}
+    kept = read_versions(spark, path, rewritten, RAW_SCHEMAS[name]).join(
+        replaced.select("input_file_name"), "input_file_name", "left_anti"
     )
     fresh = with_raw_partitions(new_rows, buckets=buckets)
-    _write_raw(kept.unionByName(fresh).unionByName(markers), path, name, dynamic=True)
+    written = _write_version(kept.unionByName(fresh), path, name)
+    untouched = {part: version for part, version in versions.items() if part not in touched}
+    commit(spark, path, Snapshot(untouched | written, next_commit))
     return path
 
 
@@ -190,7 +175,9 @@ def import_raw_table(
 ) -> str:
     """Store an existing raw table in the partitioned layout, e.g. to start a warehouse."""
     path = table_path(warehouse, name)
-    _write_raw(with_raw_partitions(df, buckets=buckets), path, name, dynamic=False)
+    snapshot = read_snapshot(df.sparkSession, path) or Snapshot({}, 1)
+    written = _write_version(with_raw_partitions(df, buckets=buckets), path, name)
+    commit(df.sparkSession, path, Snapshot(written, snapshot.next_commit))
     return path
 
 

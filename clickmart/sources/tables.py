@@ -1,8 +1,8 @@
 """Reading the raw tables, the landing folder and the marts from a table folder.
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``. It may be a single file
-or a folder of files; raw tables written by the loader are folders partitioned by archive (see
-``clickmart.sources.store``). Readers always apply the table's fixed schema, so a dataset that lacks
+or a folder of files; raw tables written by the loader are folders with a commit record that names the
+current files (see ``clickmart.sources.versions``). Readers always apply the table's fixed schema, so a dataset that lacks
 a column reads it as null and extra columns are ignored.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.schemas import ARCHIVE_SCHEMA, ARCHIVES, MART_SCHEMAS, RAW_SCHEMAS
+from clickmart.sources.versions import read_snapshot, read_versions
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,14 +26,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A raw feed table with its fixed schema.
-
-    Rows whose input_file_name is null are the loader's per-archive markers (a raw row always carries
-    its archive key); they are dropped here, and the filter is pushed into the Parquet scan.
-    """
+    """A raw feed table with its fixed schema, as of now if the loader wrote it."""
     schema = RAW_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    return df.where(F.col("input_file_name").isNotNull()).select(*schema.fieldNames())
+    path = table_path(root, name)
+    snapshot = read_snapshot(spark, path)
+    if snapshot is None:
+        return spark.read.schema(schema).parquet(path)
+    return read_versions(spark, path, snapshot.versions, schema).select(*schema.fieldNames())
 
 
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
