@@ -93,6 +93,20 @@ def feed_stream(spark: SparkSession, folders: dict[str, str], max_files: int = 1
     return out
 
 
+class StateBefore(RawTables):
+    """The streamed rows of batches before ``batch_id``, also while that batch is being replayed."""
+
+    def __init__(self, spark: SparkSession, root: str, batch_id: int):
+        super().__init__(spark, root)
+        self.batch_id = batch_id
+
+    def table(self, name: str) -> DataFrame:
+        schema = schemas.RAW_SCHEMAS[name]
+        stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+        rows = self.spark.read.schema(stored).parquet(table_path(self.root, name))
+        return rows.where(F.col(BATCH) < self.batch_id).select(*schema.fieldNames())
+
+
 class MartStream:
     """The foreachBatch step that keeps one or more marts current from streamed raw rows."""
 
@@ -150,8 +164,9 @@ class MartStream:
 
         leading = schemas.LEADING_PAGES in self.mart_names
         if leading:
-            clicks_before = self._touched_clicks(self.state(), batch)
-            self._users_of(self.state(), clicks_before).write.mode("overwrite").parquet(
+            before = StateBefore(spark, self.state_dir, batch_id)
+            clicks_before = self._touched_clicks(before, batch)
+            self._users_of(before, clicks_before).write.mode("overwrite").parquet(
                 f"{work}/users_before"
             )
 
