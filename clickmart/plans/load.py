@@ -266,6 +266,10 @@ JOURNAL_SCHEMA = T.StructType(
 )
 
 
+class ArchivesRejected(RuntimeError):
+    """A refresh found archives that cannot be loaded, so it kept the marts as they were."""
+
+
 class RefreshRun:
     """One refresh of a date range, step by step, each finished step recorded in the journal."""
 
@@ -286,6 +290,7 @@ class RefreshRun:
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.work_dir = f"{warehouse}/_runs/{self.run_id}"
         self.plan: LoadPlan | None = None
+        self.rejected = 0
 
     def _record(self, step: str, detail: str = "") -> None:
         row = [(self.run_id, self.start, self.end, step, detail, dt.datetime.now(dt.timezone.utc))]
@@ -337,7 +342,8 @@ class RefreshRun:
         write_report(plan, self.warehouse)
         raw = RawTables(self.spark, self.warehouse)
         written = {name: raw.table(name) for name in schemas.RAW_TABLES}
-        if plan.rejected_count() == 0:
+        self.rejected = plan.rejected_count()
+        if self.rejected == 0:
             marts = rebuild_marts(self.spark, raw, self.warehouse, f"{self.work_dir}/shared")
             written.update(marts)
             self._record("finished", "marts rebuilt")
@@ -352,11 +358,19 @@ def refresh_range(
     start_date: dt.date | None = None,
     end_date: dt.date | None = None,
     warehouse: str | None = None,
+    fail_on_rejected: bool = False,
 ) -> DataFrame:
-    """Load the range, then rebuild all five marts when no archive was rejected."""
+    """Load the range, then rebuild all five marts when no archive was rejected.
+
+    Returns (table_name, row_count) of the tables written. With ``fail_on_rejected`` a run that rejected
+    archives raises ``ArchivesRejected`` after loading the others, so that a scheduler sees it fail.
+    """
     warehouse, _ = warehouse_for(spark, root, warehouse)
     run = RefreshRun(spark, read_archives(spark, root), warehouse, start_date, end_date)
-    return run.run()
+    written = run.run()
+    if fail_on_rejected and run.rejected:
+        raise ArchivesRejected(f"{run.rejected} archives rejected, marts kept; see {REPORT_TABLE}")
+    return written
 
 
 def unfinished_run(

@@ -18,6 +18,8 @@ and the reports all read that staged copy, which also survives the loss of an ex
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +45,11 @@ BLANK = "blank"
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
 
-# Keys whose selection is pushed into the scan as a list; more selected keys use a semi join.
-PUSHED_KEY_LIMIT = 20_000
+# Objects whose content is fetched at a time, by a list of keys that the scan can filter on.
+KEY_BATCH = 20_000
+
+# A number outside strings, with all that stands between it and the number before.
+BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +65,7 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     plain = F.regexp_replace(F.col("path"), r"^file:", "")
     return files.select(
-        F.when(plain.startswith(base), F.substring(plain, len(base) + 1, 1 << 20))
+        F.when(plain.startswith(base), plain.substr(F.lit(len(base) + 1), F.length(plain)))
         .otherwise(plain)
         .alias("object_key"),
         F.col("length").alias("size_bytes"),
@@ -101,26 +106,28 @@ def archives_in_range(
 
 
 def selected_content(
-    objects: DataFrame, start: dt.date | None = None, end: dt.date | None = None
-) -> DataFrame:
-    """(object_key, content) of the selected objects, reading no other object's content.
-
-    The selected keys are found from keys alone. When there are at most ``PUSHED_KEY_LIMIT`` of them,
-    they are pushed into the scan as an ``IN`` list, which lets the file source skip other objects;
-    a larger selection is applied with a semi join instead.
+    objects: DataFrame,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    batch_size: int = KEY_BATCH,
+) -> Iterator[DataFrame]:
+    """(object_key, content) of the selected objects in batches, reading no other object's content.
+
+    The selected keys are found from keys alone. Each batch of them is pushed into the scan as an
+    ``IN`` list, which lets the file source skip other objects. There is always a first batch, which
+    is empty when nothing is selected.
     """
     # A folder source carries each object's full path, which its scan can filter on.
     column = "location" if "location" in objects.columns else "object_key"
     listing = archives_in_range(objects, start, end).select("object_key")
-    keys = objects.select("object_key", column).join(listing, "object_key", "left_semi")
-    # At most one row past the limit is fetched, so the driver never holds more than the limit.
-    first = keys.select(column).limit(PUSHED_KEY_LIMIT + 1).collect()
-    if len(first) <= PUSHED_KEY_LIMIT:
-        wanted = [row[column] for row in first]
-        picked = objects.where(F.col(column).isin(wanted))
-    else:
-        picked = objects.join(keys.select(column), column, "left_semi")
-    return picked.select("object_key", "content")
+    selected = objects.select("object_key", column).join(listing, "object_key", "left_semi")
+    keys = (row[column] for row in selected.select(column).distinct().toLocalIterator())
+    batch = list(islice(keys, batch_size))
+    while True:
+        yield objects.where(F.col(column).isin(batch)).select("object_key", "content")
+        batch = list(islice(keys, batch_size))
+        if not batch:
+            return
 
 
 def _explode_archives():
@@ -205,13 +212,16 @@ def stage_archive_lines(
     spark.conf.set(key, "4")
     try:
         path = f"{work_dir}/archive_lines"
-        (
-            unzip_archives(selected_content(objects, start, end))
-            .withColumn("feed", route(F.col("member")))
-            .write.mode("overwrite")
-            .partitionBy("feed")
-            .parquet(path)
-        )
+        mode = "overwrite"
+        for content in selected_content(objects, start, end):
+            (
+                unzip_archives(content)
+                .withColumn("feed", route(F.col("member")))
+                .write.mode(mode)
+                .partitionBy("feed")
+                .parquet(path)
+            )
+            mode = "append"
     finally:
         spark.conf.set(key, previous)
     return spark.read.schema(STAGED_SCHEMA).parquet(path)
@@ -304,11 +314,15 @@ def _json_string_schema(table: str) -> str:
 def decode_lines(lines: DataFrame, table: str) -> DataFrame:
     """Typed raw rows from JSON-object lines of one feed, stamped with the archive key.
 
-    Each key's value is taken as text: a JSON string unchanged, a number or boolean as JSON text.
+    Each key's value is taken as text: a JSON string unchanged, a number or boolean as JSON text. The
+    parser would write numbers its own way (1.50 as 1.5), so it gets them as strings, except in a nested
+    value, which is kept as JSON.
     ``device_is_mobile`` must be a JSON boolean; coordinates may be numbers or numeric strings.
     """
     text = _stripped_text(F.col("line"))
-    parsed = F.from_json(text, _json_string_schema(table))
+    schema = _json_string_schema(table)
+    parsed = F.from_json(F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), schema)
+    nested = F.from_json(text, schema)
     columns = []
     for field in RAW_SCHEMAS[table].fields:
         name = field.name
@@ -322,7 +336,8 @@ def decode_lines(lines: DataFrame, table: str) -> DataFrame:
             numeric = value.rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
             columns.append(F.when(numeric, F.trim(value).try_cast("double")).alias(name))
         else:
-            columns.append(parsed[name].alias(name))
+            value = F.when(parsed[name].rlike(r"^[\[{]"), nested[name]).otherwise(parsed[name])
+            columns.append(value.alias(name))
     return lines.select(*columns)
 
 

@@ -245,8 +245,10 @@ def test_refresh_skips_marts_when_rejected(spark, landing, scratch):
     written = {r.table_name for r in load.refresh_range(spark, landing, START, END, wh).collect()}
     assert written == {"raw_browser_events", "raw_geo_events", "raw_location_events",
                        "raw_device_events"}
+    with pytest.raises(load.ArchivesRejected):
+        load.refresh_range(spark, landing, START, END, wh, fail_on_rejected=True)
     ok = {r.table_name for r in load.refresh_range(
-        spark, landing, dt.date(2024, 3, 1), dt.date(2024, 3, 2), wh).collect()}
+        spark, landing, dt.date(2024, 3, 1), dt.date(2024, 3, 2), wh, fail_on_rejected=True).collect()}
     assert "browser_device_hourly_events_agg" in ok and len(ok) == 9
 
 
@@ -263,8 +265,10 @@ def test_landing_folder_source(spark, scratch):
     listing = {r.object_key: r.status for r in arc.archive_listing(objects).collect()}
     assert listing == {GOOD: "dated", RELOAD: "dated",
                        "exports/year=2024/month=13/day=01/bad.zip": "bad_date"}
-    selected = arc.selected_content(objects, START, dt.date(2024, 3, 1))
+    (selected,) = arc.selected_content(objects, START, dt.date(2024, 3, 1))
     assert [r.object_key for r in selected.collect()] == [GOOD]
+    batches = [[r.object_key for r in b.collect()] for b in arc.selected_content(objects, START, END, 1)]
+    assert sorted(batches) == sorted([[GOOD], [RELOAD]])
     plan = load.LoadPlan(spark, objects, START, END, f"{scratch}/work")
     routed = {r.member for r in arc.route_members(plan.staged).collect() if r.object_key == GOOD}
     assert "p/notes.txt" in routed and plan.validation.count() == 0
@@ -279,3 +283,14 @@ def test_line_check_and_decoding(spark):
     assert [r.reason for r in found] == [None] * len(good) + ["not_json"] * len(bad)
     decoded = arc.decode_lines(rows.limit(len(good)), "raw_browser_events").collect()
     assert [r.click_id for r in decoded] == ["a"] * len(good)
+
+
+def test_numbers_in_text_columns_stay_as_written(spark):
+    """Made-up line: bare numbers, numbers inside strings, and a nested value."""
+    line = (r'{"click_id": 1.50, "event_id":1e5,"event_timestamp":-0,"event_type":"a\"b: 2.50, 3",'
+            r'"browser_name":true,"browser_language":{"x":[1,2]},"browser_user_agent":12345678901234567890123}')
+    rows = spark.createDataFrame([("k", bytearray(line, "utf-8"))], "object_key string, line binary")
+    got = arc.decode_lines(rows, "raw_browser_events").first()
+    assert (got.click_id, got.event_id, got.event_timestamp) == ("1.50", "1e5", "-0")
+    assert (got.event_type, got.browser_name) == ('a"b: 2.50, 3', "true")
+    assert (got.browser_language, got.browser_user_agent) == ('{"x":[1,2]}', "12345678901234567890123")

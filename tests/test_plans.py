@@ -55,7 +55,7 @@ def test_range_selection_pushes_keys_into_the_scan(spark, data_dir):
 
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     objects = read_archives(spark, f"{data_dir}/sf0.001")
-    picked = arc.selected_content(objects, dt.date(2026, 4, 20), dt.date(2026, 4, 21))
+    (picked,) = arc.selected_content(objects, dt.date(2026, 4, 20), dt.date(2026, 4, 21))
     plan = _plan(picked)
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "In(object_key, [" in plan
