@@ -1,12 +1,12 @@
 """Scanning documents for licence notices with a positional index of rare words.
 
-Notices are short templates. Of the template words that a document holds, only the rarest (highest inverse
-document frequency over the whole corpus) are looked up: each of their places proposes where the template
-would begin. The other words of the template are then compared at their places relative to that
-beginning, and a notice counts only if its mandatory key phrase stands there word for word.
+Notices are short templates, each with a mandatory key phrase. Only the rarest word of that phrase (highest
+inverse document frequency over the whole corpus) is looked up: each of its places proposes where the
+template would begin. The other words of the template are then compared at their places relative to that
+beginning, and a notice counts only if its key phrase stands there word for word.
 
-A phrase can't occur without its rarest word, so every place of a phrase is found. Words are compared by
-64-bit keys (see ``clickmart.llm.words``).
+A key phrase can't occur without its rarest word, so every notice is found, however it is reworded around
+the phrase and whatever else the text holds. Words are compared by 64-bit keys (see ``clickmart.llm.words``).
 """
 
 from __future__ import annotations
@@ -114,16 +114,11 @@ def find_notices(
         found, at, number = _places(piece, vocabulary)
         n = piece.last - piece.first
         text = np.searchsorted(found.first, at, side="right") - 1
-        holds = np.zeros((n, len(vocabulary)), dtype=bool)
-        holds[text, number] = True
         matches = []
         for t, own in enumerate(numbers):
-            by_rarity = np.unique(own)[np.argsort(-rarity[np.unique(own)], kind="stable")]
-            rarest = by_rarity[np.argmax(holds[:, by_rarity], axis=1)]
-            looked_up = np.flatnonzero(rarest[text] == number)
-            starts = [at[looked_up[number[looked_up] == own[p]]] - p for p in range(len(own))]
-            texts = [text[looked_up[number[looked_up] == own[p]]] for p in range(len(own))]
-            start, where = np.unique(np.stack([np.concatenate(starts), np.concatenate(texts)]), axis=1)
+            rarest = needed[t][np.argmax(rarity[own[needed[t]]])]
+            looked_up = np.flatnonzero(number == own[rarest])
+            start, where = at[looked_up] - rarest, text[looked_up]
             places = start[:, None] + np.arange(len(own))
             inside = (places >= found.first[where][:, None]) & (places < found.first[where + 1][:, None])
             same = inside & (found.keys[np.clip(places, 0, max(0, len(found.keys) - 1))] == vocabulary[own]) if len(start) else inside

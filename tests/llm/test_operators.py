@@ -189,6 +189,16 @@ def test_licences(docs, rows):
         assert all(0 < m.score <= 1 for m in r.matches)
 
 
+def test_reworded_notice_beside_its_rarest_word(spark):
+    """Made-up notices; "released" is the rarest word of the template and stands only outside the notice."""
+    reworded = "It is distributed under the MIT license"
+    texts = [reworded, f"{reworded}. First released in May.", f"Released in May. {reworded}", "released in May", *[reworded] * 3]
+    rows = list(enumerate(texts + [prose(i, 20) for i in range(20)]))
+    found = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    labels = {r.doc_id: [(m.label, m.first_word) for m in r.matches] for r in found}
+    assert labels == {i: [("mit", t.split().index("under") - 1)] if reworded in t else [] for i, t in rows}
+
+
 def test_languages(spark):
     """Two invented languages; texts without letters are undetermined."""
     draw = random.Random(1)
