@@ -14,6 +14,10 @@ No list is expanded into all its pairs:
 3. Only sets of a list that are still in different components are compared with each other, in blocks:
    a row holds two blocks of sets, and a task returns the pairs that pass the bitmap test.
 
+This finds the groups without most of the links inside them. All links of a document lie in its group, so they
+are counted afterwards: the sets of a group are compared in blocks, each pair once, and a task returns sums per
+document instead of pairs.
+
 Candidates pass a bitmap test that never loses a link, and then an exact comparison of their whole texts.
 Shingles that repeat within single batches of documents count as common and are used last, so a line or
 passage that many documents share opens no long lists; which shingles those are affects speed alone.
@@ -25,6 +29,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +51,9 @@ LIST_COST = 4
 LARGEST_SMALL = 64
 # Sets that are compared at once with as many others.
 BLOCK_SETS = 512
+# Shingles of a block whose whole sets are compared, and how many of them at once.
+BLOCK_SHINGLES = 1 << 18
+SHINGLE_COLUMNS = 4096
 
 
 def _least_overlap(n: int) -> int:
@@ -243,8 +251,85 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return store_rows(texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}"), "links")
 
 
-def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id``: each document's set size and its group of near-duplicates.
+def shared_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of the sets numbered ``left`` shares with each of those numbered ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle of one set alone only counts towards what the set shares with itself.
+    several = held[column] > 1
+    owner, column = owner[several], (np.cumsum(held > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), dtype=np.int64)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLE_COLUMNS):
+        begin, end = np.searchsorted(column, [first, first + SHINGLE_COLUMNS])
+        holds = np.zeros((len(sets), int(column[end - 1]) + 1 - first), dtype=np.float32)
+        holds[owner[begin:end], column[begin:end] - first] = 1
+        shared += (holds[left] @ holds[right].T).astype(np.int64)
+    return shared
+
+
+def _block_links(sets: list[np.ndarray], documents: np.ndarray, blocks: np.ndarray, one_block: bool) -> np.ndarray:
+    """For each set, the documents it links with: inside its block, or in the other of two blocks."""
+    links = np.zeros(len(sets), dtype=np.int64)
+    left = np.flatnonzero(blocks == blocks.min())
+    right = left if one_block else np.flatnonzero(blocks != blocks.min())
+    if not len(right):
+        return links
+    sizes, shared = np.array([len(s) for s in sets]), shared_shingles(sets, left, right)
+    linked = 100 * shared >= 75 * (sizes[left][:, None] + sizes[right] - shared)
+    if one_block:
+        np.fill_diagonal(linked, False)
+    else:
+        links[right] = documents[left] @ linked
+    links[left] = linked @ documents[right]
+    return links
+
+
+def _with_links(named: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``links`` to the rows (same, rows, component_id) of all distinct sets: the links of a document that
+    has the set, to others with the same set and to those with similar ones."""
+    held = profiles.where("same is not null").groupBy("same")
+    held = held.agg(F.min("id").alias("id"), F.count_distinct("id").alias("documents"), F.max("n").alias("n"))
+    held = store_rows(named.join(held, "same"), "sets-in-groups")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    groups = held.groupBy("component_id").agg(F.count(F.lit(1)).alias("sets"), blocks.alias("blocks")).where("sets > 1")
+    hot = hot_counted_keys(groups, "component_id", "sets")
+    members = salted_join(
+        held.select("component_id", "id", "documents"), groups.select("component_id", "blocks"), "component_id", hot, ["id"]
+    )
+    members = store_rows(members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")), "sets-to-compare")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    compared = (
+        members.join(docs, "id")
+        .select("component_id", "block", F.struct("id", "documents", "block", "text").alias("member"), other)
+        .groupBy("component_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.collect_set("member").alias("members"))
+        .select("members", F.expr("low = high").alias("one_block"))
+    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, documents, blocks, texts = batch.column(0).flatten().flatten()
+            documents, blocks = documents.to_numpy(), blocks.to_numpy()
+            sets, links, first = _sets(texts), np.zeros(len(ids), dtype=np.int64), 0
+            for size, one_block in zip(batch.column(0).value_lengths().to_pylist(), batch.column(1).to_pylist()):
+                own = slice(first, first + size)
+                links[own] = _block_links(list(islice(sets, size)), documents[own], blocks[own], one_block)
+                first += size
+            yield pa.RecordBatch.from_arrays([ids, pa.array(links)], ["id", "others"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    others = compared.mapInArrow(count, f"id {kind}, others long").groupBy("id").agg(F.sum("others").alias("others"))
+    links = F.coalesce("others", F.lit(0)) + F.col("documents") - 1
+    return store_rows(held.join(others, "id", "left").select("same", "rows", "component_id", links.alias("links")), "link-counts")
+
+
+def find_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", count_links: bool = True
+) -> DataFrame:
+    """``doc_id, n_shingles, component_id, links``: each document's set size, its group of near-duplicates and
+    the number of other documents that it links with. Without ``count_links`` the last column is left out.
 
     Words are separated by white space, with A to Z in lower case. A text of fewer than five words is one
     shingle. A text without words, or a null text, has none and is alone in its group. A group holds all
@@ -299,16 +384,19 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
         "same", "rows", F.coalesce("component", "id").alias("component_id")
     )
     named = store_rows(named, "set-groups")
+    found = ["component_id"]
+    if count_links:
+        named, found = _with_links(named, profiles, docs), ["component_id", "links"]
     hot = hot_counted_keys(named, "same", "rows")
     members = salted_join(profiles.where("same is not null").select("id", "n", "same"), named, "same", hot, ["id"])
-    alone = profiles.where("same is null").select("id", "n", F.col("id").alias("component_id"))
-    return members.select("id", "n", "component_id").unionByName(alone).select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id"
+    alone = profiles.where("same is null").select("id", "n", F.col("id").alias("component_id"), F.lit(0).cast("long").alias("links"))
+    return members.select("id", "n", *found).unionByName(alone.select("id", "n", *found)).select(
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), *found
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without near-duplicates: of each group, the one with the smallest id stays."""
-    found = find_near_duplicates(docs, id_column, text_column)
+    found = find_near_duplicates(docs, id_column, text_column, count_links=False)
     dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id")).distinct()
     return docs.join(dropped, docs[id_column] == F.col("_dropped_id"), "left_anti")

@@ -148,6 +148,28 @@ def test_near_duplicates_of_one_text(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == near_groups(made)
 
 
+@pytest.mark.parametrize("block_sets", [512, 7])
+def test_links_of_near_duplicates(spark, monkeypatch, block_sets):
+    """Edited copies of one text, some of them twice, a repeated row and texts that link with nothing."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block_sets)
+    words, draw = prose(6, 60).split(), random.Random(4)
+    texts = []
+    for i in range(40):
+        own = list(words)
+        for at in draw.sample(range(60), draw.randrange(1, 4)):
+            own[at] = f"edit{i}"
+        texts += [" ".join(own)] * (1 + i % 2)
+    texts += [None, "", prose(7, 30), prose(8, 30)]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} if t else set() for t in texts]
+    expected = {
+        i: sum(i != j and bool(a) and 100 * len(a & b) >= 75 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)
+    }
+    rows = [*enumerate(texts), (0, texts[0])]
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.links for r in found} == expected
+    assert len(set(expected.values())) > 5
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(20)] + [(40, 30), (30, 35), (7, 7)]
     found = dict(map(tuple, graphs.connected_components(spark.createDataFrame(path, "a long, b long")).collect()))
