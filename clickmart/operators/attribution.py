@@ -9,16 +9,11 @@ no per-user window at all: one grouped maximum per user and a join.
 
 Segment numbers (``confirmation_group``, the number of the user's purchases at or after a row) do need
 a running count. A plain window per user would sort a heavy user's whole history in one task, and one
-account can hold a tenth of all rows. The order is split instead into buckets that preserve it: the
-first ``bucket_chars`` characters of the timestamp text (a prefix never sorts after the text it starts),
-refined by purchase flag and an event_id prefix for texts no longer than the prefix. Each row's count is
-its running count inside its bucket plus the purchases of the user's later buckets, which come from a
-small per-bucket aggregate. Every shuffle is then keyed by (user, bucket).
-
-A user's buckets are bounded by the time span, not by the user's rows: one per minute of ISO-style
-texts, one per second of epoch or compact texts, and a few hundred for junk texts split by flag and
-id prefix. The per-user suffix sum over buckets therefore stays small even for an account with a
-tenth of all rows, and each bucket holds that user's events of one minute or second.
+account can hold a tenth of all rows. The rows are range-partitioned instead by user and descending event
+order, so a user's history is cut into parts wherever the row counts ask for it, whatever its timestamp
+texts look like; rows equal in the whole order stay together. Each row's count is its running count inside
+its part plus the purchases of the user's later parts, which come from one sum per user and part. A user has
+no more of these sums than there are partitions.
 """
 
 from __future__ import annotations
@@ -40,7 +35,7 @@ from clickmart.operators.skew import hot_keys, salted_join
 from clickmart.session import materialize
 
 USER = "user_custom_id"
-BUCKET_KEYS = ("bucket_ts", "bucket_flag", "bucket_id")
+PART = "_part"
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -186,48 +181,38 @@ def leading_page_counts(browser: DataFrame, location: DataFrame, device: DataFra
     return leading_page_counts_from(events_with_page(browser, location), device_per_click(device))
 
 
-def _with_buckets(rows: DataFrame, bucket_chars: int, id_chars: int) -> DataFrame:
-    ts = F.col("event_timestamp")
-    exact = ts.isNull() | (F.length(ts) <= bucket_chars)
-    return (
-        rows.withColumn("bucket_ts", F.substring(ts, 1, bucket_chars))
-        .withColumn(
-            "bucket_flag", F.when(exact, F.col("is_purchase").cast("int")).otherwise(F.lit(2))
-        )
-        .withColumn("bucket_id", F.when(exact, F.substring("event_id", 1, id_chars)))
-    )
+def with_parts(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Number the range partition of each row; a user's later events have lower numbers."""
+    order = [F.col(USER), F.col("order_key").desc()]
+    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn(PART, F.spark_partition_id()))
 
 
 def purchase_segments(
     browser: DataFrame,
     location: DataFrame,
     device: DataFrame,
-    bucket_chars: int = 16,
-    id_chars: int = 2,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Each joined row with confirmation_group: the user's purchases not before it in event order."""
-    rows = materialize(
-        _with_buckets(with_users(browser, location, device), bucket_chars, id_chars).select(
-            USER, "event_id", "event_timestamp", "page_url_path", "is_purchase", "order_key",
-            *BUCKET_KEYS,
-        )
-    )
-    group_keys = [USER, *BUCKET_KEYS]
+    """Each joined row with confirmation_group: the user's purchases not before it in event order.
 
-    per_bucket = rows.groupBy(*group_keys).agg(
-        F.sum(F.col("is_purchase").cast("long")).alias("bucket_purchases")
+    ``partitions`` is the number of range partitions; by default the session's shuffle settings decide.
+    """
+    rows = with_parts(
+        with_users(browser, location, device).select(
+            USER, "event_id", "event_timestamp", "page_url_path", "is_purchase", "order_key"
+        ),
+        partitions,
     )
-    later_order = Window.partitionBy(USER).orderBy(
-        F.col("bucket_ts").desc_nulls_first(),
-        F.col("bucket_flag").desc(),
-        F.col("bucket_id").desc_nulls_first(),
+    group_keys = [USER, PART]
+
+    per_part = rows.groupBy(*group_keys).agg(
+        F.sum(F.col("is_purchase").cast("long")).alias("part_purchases")
     )
-    later = per_bucket.select(
+    later_parts = Window.partitionBy(USER).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    later = per_part.select(
         *group_keys,
-        F.coalesce(
-            F.sum("bucket_purchases").over(later_order.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("later_purchases"),
+        F.coalesce(F.sum("part_purchases").over(later_parts), F.lit(0)).alias("later_purchases"),
     )
 
     joined = _null_safe_join(rows, later, group_keys, "inner")

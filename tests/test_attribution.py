@@ -77,17 +77,29 @@ def _brute_segments(browser, location, device):
     return out
 
 
-@pytest.mark.parametrize("seed,bucket_chars", [(1, 16), (2, 3), (3, 1), (4, 40)])
-def test_segments_match_brute_force(spark, seed, bucket_chars):
+@pytest.mark.parametrize("seed,partitions", [(1, None), (2, 3), (3, 1), (4, 40)])
+def test_segments_match_brute_force(spark, seed, partitions):
     b, loc, d = _history(seed)
     got = attribution.purchase_segments(
         _frame(spark, BROWSER, b), _frame(spark, LOCATION, loc), _frame(spark, DEVICE, d),
-        bucket_chars=bucket_chars, id_chars=1,
+        partitions=partitions,
     )
     want = Counter((r[0], r[1], r[2], r[3], r[4], r[7]) for r in _brute_segments(b, loc, d))
     assert Counter(tuple(r) for r in got.collect()) == want
 
 
+def test_long_history_is_cut_into_few_parts(spark):
+    """One made-up user with 2,000 different short timestamp texts."""
+    from pyspark.sql import functions as F
+
+    rows = spark.range(2000).select(
+        F.lit("u").alias("user_custom_id"), F.struct((F.col("id") + 1709288100).cast("string")).alias("order_key")
+    )
+    parts = attribution.with_parts(rows, 8).groupBy("user_custom_id", attribution.PART).count().collect()
+    assert 4 <= len(parts) <= 8
+    assert max(p["count"] for p in parts) < 1000
+
+
 def test_leading_views_and_segments(spark):
     b, loc, d = _history(7)
     bf, lf, df = _frame(spark, BROWSER, b), _frame(spark, LOCATION, loc), _frame(spark, DEVICE, d)
