@@ -13,11 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import byte_pairs, exact_dedup, languages, licences, mixing, near_duplicates, neighbours, substrings, toxicity, training_order
+from clickmart.llm import (
+    byte_pairs, exact_dedup, filter_audit, languages, licences, mixing, near_duplicates, neighbours, sentence_pieces,
+    substrings, toxicity, training_order,
+)
 from clickmart.session import configure, new_run_dir
 from clickmart.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 # Rows and bytes that a Python task gets at once, so that long texts don't add up.
@@ -31,9 +35,14 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
-def rank_file(folder: str | None = None) -> str:
-    """The vocabulary's rank file, in ``folder`` or else in the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def rank_file() -> str:
+    """The byte-level vocabulary's rank file."""
+    return tokenizer_file(RANK_FILE)
 
 
 def mix_by_source(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,3 +140,31 @@ def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and which good documents that costs."""
+    failed = filter_audit.quality_failures(read(spark, tables, "documents"))
+    labels = read(spark, tables, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    names = zip("ABCDE", ("short", "repetitive", "capitals", "symbols", "copy"))
+    return filter_audit.audit_filters(
+        failed.join(labels, "doc_id", "left"),
+        {letter: F.col(name) for letter, name in names},
+        part="part",
+        measures={"good": F.col("good"), "toxic": F.col("toxic")},
+    )
+
+
+def encode_and_decode_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Token counts and digests of every document's SentencePiece ids and of the text they decode to."""
+    model_file = tokenizer_file(PIECE_FILE)
+    encoded = sentence_pieces.encode_pieces(read(spark, tables, "documents"), model_file)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    digests = encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "token_ids"
+    )
+    return sentence_pieces.decode_pieces(digests, model_file).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
