@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm import (
-    byte_pairs, exact_dedup, filter_audit, languages, licences, mixing, near_duplicates, neighbours, sentence_pieces,
-    substrings, toxicity, training_order,
+    alignment, byte_pairs, exact_dedup, filter_audit, languages, licences, mixing, near_duplicates, neighbours,
+    sentence_pieces, substrings, toxicity, training_order,
 )
-from clickmart.session import configure, new_run_dir
+from clickmart.session import configure, new_run_dir, store_rows
 from clickmart.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
+BYTE_FILE = "byte_bpe_50k.json"
 
 
 # Rows and bytes that a Python task gets at once, so that long texts don't add up.
@@ -168,3 +169,25 @@ def encode_and_decode_pieces(spark: SparkSession, tables: str) -> DataFrame:
     return sentence_pieces.decode_pieces(digests, model_file).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def align_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How byte-level BPE ids and SentencePiece ids fit together in every document.
+
+    ``n_best`` and ``count_sum`` tell how usual the document's links between ids are in the whole table.
+    """
+    aligned = alignment.align_tokens(read(spark, tables, "documents"), tokenizer_file(BYTE_FILE), tokenizer_file(PIECE_FILE))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = store_rows(aligned.withColumn("groups", digest), "aligned-tokens", compression="zstd")
+    rated = alignment.rate_links(aligned, alignment.count_links(aligned))
+    n_groups = F.size("left_links").cast("long")
+    return rated.select(
+        "doc_id",
+        F.col("n_left").alias("n_a"),
+        F.col("n_right").alias("n_b"),
+        n_groups.alias("n_groups"),
+        n_groups.alias("n_links"),  # The last tokens of each group, and no others, end together.
+        "n_best",
+        "count_sum",
+        F.col("groups").alias("groups_sha256"),
+    )

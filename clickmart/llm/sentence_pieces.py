@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -181,6 +182,14 @@ def piece_encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+def id_lists(ids: Sequence[bytes]) -> pa.Array:
+    """Lists of 32-bit numbers from their bytes."""
+    ends = np.zeros(len(ids) + 1, dtype=np.int32)
+    np.cumsum([len(found) // 4 for found in ids], out=ends[1:])
+    numbers = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(ends), numbers)
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -198,13 +207,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
         encoder = piece_encoder(model)
         for batch in batches:
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
-            ends = array("i", [0])
-            for found in ids:
-                ends.append(ends[-1] + len(found) // 4)
-            joined = pa.py_buffer(b"".join(ids))
-            tokens = pa.Array.from_buffers(pa.int32(), ends[-1], [None, joined])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "token_ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), id_lists(ids)], ["doc_id", "token_ids"])
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(encode, f"doc_id {rows.schema[0].dataType.simpleString()}, token_ids array<int>")
