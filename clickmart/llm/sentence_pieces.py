@@ -24,25 +24,26 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPACE = "▁"  # Stands for a blank inside pieces.
-OTHER_SPACES = r"\t\v-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WHITE_SPACE = SPACE + r"\n" + OTHER_SPACES
+OTHER_SPACES = r"\t\v-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE_SPACE = r" \n" + OTHER_SPACES
 # A word with the white space before it. It ends before a blank or a line end, and at no other white space.
 WORDS = re.compile(f"[{WHITE_SPACE}]*(?:[^{WHITE_SPACE}]+(?:[{OTHER_SPACES}][{WHITE_SPACE}]*)?)+|[{WHITE_SPACE}]+")
-WORD_END = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[{SPACE}\n])")
+WORD_END = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[ \\n])")
+BLANK_AFTER_WORD = re.compile(f"(?<=[^{WHITE_SPACE}])(?= )")
 
-# Bounds on memory that change no result: characters cut into words at once, words that a task remembers,
-# and the length from which a word is not remembered.
+# Bounds on memory that change no result: characters cut into words at once, texts in one Arrow batch, words
+# that a task remembers, and the length from which a word is not remembered.
 BLOCK = 1 << 20
-KNOWN_WORDS = 800_000
+ROWS = 500
+KNOWN_WORDS = 300_000
 LONG_WORD = 200
 
 
 def text_blocks(text: str) -> Iterator[str]:
-    """A text in parts of about ``BLOCK`` characters that end where a word does."""
+    """A text in parts of about ``BLOCK`` characters; each but the first begins with the blank after a word."""
     start = 0
     while len(text) - start > BLOCK:
-        found = WORD_END.search(text, start + BLOCK)
+        found = BLANK_AFTER_WORD.search(text, start + BLOCK)
         if not found:
             break
         yield text[start : found.start()]
@@ -85,6 +86,16 @@ class Fitting(dict):
         return piece
 
 
+@lru_cache(maxsize=1)
+def load_model(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
+def piece_text(library: sentencepiece.SentencePieceProcessor, number: int) -> str:
+    """A piece with plain blanks, which the library writes as U+2581."""
+    return library.id_to_piece(number).replace("\u2581", " ")
+
+
 class PieceIds(dict):
     """The id of each piece, as the bytes of a 32-bit number; a character that is no piece is spelt in bytes."""
 
@@ -99,19 +110,19 @@ class PieceIds(dict):
 class PieceEncoder(dict):
     """The token ids of words, as the bytes of 32-bit numbers; words are encoded when first asked for.
 
-    Words are parts of a text as the model normalises it, with ``SPACE`` for blanks. The model must be a
-    byte-pair model with byte fallback and without unused pieces.
+    Words are parts of ``spell()``. The model must be a byte-pair model with byte fallback and without unused
+    pieces.
     """
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._library = library = load_model(model)
         every = range(library.vocab_size())
         spelling = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(map(library.is_byte, spelling)) or any(map(library.is_unused, every)):
             raise ValueError("the model needs byte fallback and may hold no unused pieces")
         special = (library.is_control, library.is_unknown, library.is_byte)
-        numbers = {library.id_to_piece(i): i for i in every if not any(test(i) for test in special)}
+        numbers = {piece_text(library, i): i for i in every if not any(test(i) for test in special)}
         if any(WORD_END.search(piece) for piece in numbers):
             raise ValueError("the model has pieces that go on from a word to the blank after it")
         self._ids = PieceIds(spelling, numbers)
@@ -155,8 +166,11 @@ class PieceEncoder(dict):
                 piece = longest.get(size - 1 - at) or text[at : at + 1]
         return found
 
+    def encode_word(self, word: str) -> bytes:
+        return b"".join(map(self._ids.__getitem__, [word] if word in self._whole else self.pieces(word)))
+
     def __missing__(self, word: str) -> bytes:
-        ids = b"".join(map(self._ids.__getitem__, [word] if word in self._whole else self.pieces(word)))
+        ids = self.encode_word(word)
         if len(word) < LONG_WORD:
             self[word] = ids
         return ids
@@ -167,10 +181,14 @@ class PieceEncoder(dict):
             if len(known) > KNOWN_WORDS:
                 known.clear()
 
+    def spell(self, text: str) -> str:
+        """A text as the model normalises it, with plain blanks."""
+        return self._library.normalize(text).replace("\u2581", " ")
+
     def encode(self, text: str) -> bytes:
         """The token ids of a whole text, as the bytes of 32-bit numbers."""
         out = []
-        for block in text_blocks(self.library.normalize(text)):
+        for block in text_blocks(self.spell(text)):
             out.append(b"".join(map(self.__getitem__, WORDS.findall(block))))
             self.forget()
         return b"".join(out)
@@ -206,8 +224,10 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
         for batch in batches:
-            ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), id_lists(ids)], ["doc_id", "token_ids"])
+            for first in range(0, len(batch), ROWS):
+                part = batch.slice(first, ROWS)
+                ids = [encoder.encode(text.as_py() or "") for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), id_lists(ids)], ["doc_id", "token_ids"])
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(encode, f"doc_id {rows.schema[0].dataType.simpleString()}, token_ids array<int>")
@@ -222,7 +242,7 @@ def decode_pieces(rows: DataFrame, model_file: str, ids_column: str = "token_ids
     kept = [c for c in rows.columns if c != ids_column]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = piece_encoder(model).library
+        library = load_model(model)
         for batch in batches:
             decoded = pa.array([library.decode(ids.as_py() or []) for ids in batch.column(len(kept))], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], decoded], [*kept, "decoded"])

@@ -112,9 +112,10 @@ def test_long_texts_are_cut_between_words(monkeypatch):
     monkeypatch.setattr(sentence_pieces, "BLOCK", 7)
     monkeypatch.setattr(sentence_pieces, "KNOWN_WORDS", 3)
     encoder = sentence_pieces.PieceEncoder(sentence_pieces.read_model(MODEL))
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     for text in ["one two  three\nfour; \r\n five" * 3, "unbroken" * 9, " " * 30, "a b c d e f g h i j k"]:
         assert "".join(sentence_pieces.text_blocks(text)) == text
-        assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in encoder.library.encode(text))
+        assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in library.encode(text))
 
 
 def test_digests_of_pieces(spark, tables):
