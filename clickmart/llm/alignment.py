@@ -4,89 +4,95 @@ The bytes of both id lists spell the same text, so their tokens have ends in com
 dictionary from the byte where a token ends to the token's place; the sorted common keys cut both lists into
 groups that cover the same bytes, and the last tokens of a group, which end together, are linked.
 
-Both tokenizers end a token before a blank that follows a word (checked when they are loaded), so a text is
-aligned word by word and each task remembers the words it has met.
+Both tokenizers end a token before a blank that follows a word, so very long texts are aligned in parts.
 """
 
 from __future__ import annotations
 
-from array import array
+import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.sentence_pieces import KNOWN_WORDS, LONG_WORD, SPACE, WORDS, id_lists, piece_encoder, read_model, text_blocks
+from clickmart.llm.sentence_pieces import ROWS, id_lists, load_model, piece_text, read_model, text_blocks
 
+# How a byte-level vocabulary cuts texts before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ROWS = 500  # Texts whose groups a task holds at once.
 
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: printable Latin-1 characters stand
+    for themselves, the characters from U+0100 on for all other bytes in order."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
-class WordAligner(dict):
-    """The alignment of words: numbers of tokens of both sides, the groups as text, and the ids linked.
 
-    Words are as in ``sentence_pieces``, with ``SPACE`` for blanks.
-    """
+def byte_level_encoding(model: str) -> tiktoken.Encoding:
+    """The encoding of a byte-level BPE in JSON whose ids are in the order of its merges."""
+    letters = byte_letters()
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in json.loads(model)["model"]["vocab"].items()}
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+class Aligned(NamedTuple):
+    """The alignment of a stretch of text: numbers of tokens, the groups as text, and the linked ids."""
+
+    n_left: int
+    n_right: int
+    groups: str
+    left_links: np.ndarray
+    right_links: np.ndarray
+
+
+class Aligner:
+    """Aligns texts under a byte-level BPE and a SentencePiece model."""
 
     def __init__(self, byte_model: str, piece_model: bytes):
-        super().__init__()
-        self.encoder = piece_encoder(piece_model)
-        self._tokenizer = tokenizers.Tokenizer.from_str(byte_model)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        # In a byte-level vocabulary every character stands for one byte.
-        self._left_size = {i: len(token) for token, i in self._tokenizer.get_vocab().items()}
-        library = self.encoder.library
-        pieces = (library.id_to_piece(i).replace(SPACE, " ") for i in range(library.vocab_size()))
-        self._right_size = [1 if library.is_byte(i) else len(piece.encode()) for i, piece in enumerate(pieces)]
-
-    def __missing__(self, word: str) -> tuple[int, int, str, bytes, bytes]:
-        left = self._tokenizer.encode(word.replace(SPACE, " "), add_special_tokens=False).ids
-        right = array("i", self.encoder[word])
-        left_ends, right_ends = {}, {}
-        for ids, sizes, ends in ((left, self._left_size, left_ends), (right, self._right_size, right_ends)):
-            end = 0
-            for place, token in enumerate(ids, 1):
-                end += sizes[token]
-                ends[end] = place
-        groups, left_links, right_links, i, j = [], array("i"), array("i"), 0, 0
-        for end in sorted(left_ends.keys() & right_ends.keys()):
-            last_i, last_j = left_ends[end], right_ends[end]
-            groups.append(",".join(map(str, left[i:last_i])) + "|" + ",".join(map(str, right[j:last_j])))
-            left_links.append(left[last_i - 1])
-            right_links.append(right[last_j - 1])
-            i, j = last_i, last_j
-        found = len(left), len(right), ";".join(groups), left_links.tobytes(), right_links.tobytes()
-        if len(word) < LONG_WORD:
-            self[word] = found
-        return found
-
-    def align(self, text: str) -> tuple[int, int, str, bytes, bytes]:
-        """The same for a whole text with a blank before it."""
-        spelt = self.encoder.library.normalize(text)
-        if not text or spelt.replace(SPACE, " ") != " " + text:
-            return 0, 0, "", b"", b""
-        found = []
-        for block in text_blocks(spelt):
-            found.append(join_parts(*zip(*map(self.__getitem__, WORDS.findall(block)))))
-            self.encoder.forget()
-            if len(self) > KNOWN_WORDS:
-                self.clear()
-        return join_parts(*zip(*found))
-
-
-def join_parts(n_left, n_right, groups, left_links, right_links) -> tuple[int, int, str, bytes, bytes]:
-    return sum(n_left), sum(n_right), ";".join(groups), b"".join(left_links), b"".join(right_links)
+        self._left, self._right = byte_level_encoding(byte_model), load_model(piece_model)
+        self._left_sizes = [len(self._left.decode_single_token_bytes(i)) for i in range(self._left.n_vocab)]
+        pieces = range(self._right.vocab_size())
+        self._right_sizes = [1 if self._right.is_byte(i) else len(piece_text(self._right, i).encode()) for i in pieces]
+
+        self._names = [str(i) for i in range(max(self._left.n_vocab, len(pieces)))]
+
+    def _block(self, text: str) -> Aligned:
+        """The alignment of a part that begins with a blank, which the SentencePiece model adds itself."""
+        left, right = self._left.encode_ordinary(text), self._right.encode(text[1:])
+        left_places = dict(zip(accumulate(map(self._left_sizes.__getitem__, left)), count(1)))
+        right_places = dict(zip(accumulate(map(self._right_sizes.__getitem__, right)), count(1)))
+        common = sorted(left_places.keys() & right_places.keys())
+        left_ends, right_ends = [*map(left_places.get, common)], [*map(right_places.get, common)]
+        groups = map("|".join, zip(self._grouped(left, left_ends), self._grouped(right, right_ends)))
+        links = [np.array(ids, np.int32)[np.array(ends) - 1] for ids, ends in ((left, left_ends), (right, right_ends))]
+        return Aligned(len(left), len(right), ";".join(groups), *links)
+
+    def _grouped(self, ids: list[int], ends: list[int]) -> list[str]:
+        """The ids of each group, joined by commas; ``ends`` counts the ids up to the end of each."""
+        names = [*map(self._names.__getitem__, ids)]
+        for end in ends:
+            names[end - 1] += ";"
+        return ",".join(names)[:-1].split(";,")
+
+    def align(self, text: str) -> Aligned:
+        """The alignment of a whole text with a blank before it."""
+        if not text or "\u2581" in text or self._right.normalize(text).replace("\u2581", " ") != " " + text:
+            return Aligned(0, 0, "", *np.zeros((2, 0), np.int32))
+        n_left, n_right, groups, *links = zip(*map(self._block, text_blocks(" " + text)))
+        return Aligned(sum(n_left), sum(n_right), ";".join(groups), *map(np.concatenate, links))
 
 
 @lru_cache(maxsize=1)
-def word_aligner(byte_model: str, piece_model: bytes) -> WordAligner:
+def load_aligner(byte_model: str, piece_model: bytes) -> Aligner:
     """The aligner of two models, kept for the tasks that follow in the same process."""
-    return WordAligner(byte_model, piece_model)
+    return Aligner(byte_model, piece_model)
 
 
 def align_tokens(
@@ -94,7 +100,7 @@ def align_tokens(
 ) -> DataFrame:
     """How the ids of two tokenizers fit together in each text, with a blank before it.
 
-    The left ids come from ``byte_file``, a byte-level BPE in the ``tokenizers`` library's JSON, the right
+    The left ids come from ``byte_file``, a byte-level BPE in JSON whose ids are in the order of its merges, the right
     ones from ``piece_file``, a SentencePiece model that adds that blank itself. Strings of special tokens are
     ordinary text. Both files are read where this is called. Columns:
 
@@ -110,13 +116,14 @@ def align_tokens(
     piece_model = read_model(piece_file)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = word_aligner(byte_model, piece_model)
+        aligner = load_aligner(byte_model, piece_model)
         for batch in batches:
             for first in range(0, len(batch), ROWS):
                 part = batch.slice(first, ROWS)
-                n_left, n_right, groups, left, right = zip(*(aligner.align(text.as_py() or "") for text in part.column(1)))
+                n_left, n_right, groups, *links = zip(*(aligner.align(text.as_py() or "") for text in part.column(1)))
                 columns = [pa.array(n_left, pa.int64()), pa.array(n_right, pa.int64()), pa.array(groups, pa.string())]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns, id_lists(left), id_lists(right)], names)
+                columns += [id_lists([ids.tobytes() for ids in side]) for side in links]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
 
     names = ["doc_id", "n_left", "n_right", "groups", "left_links", "right_links"]
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -138,13 +145,13 @@ def count_links(aligned: DataFrame) -> DataFrame:
     the tokens of both vocabularies have bytes: about half a million, however many texts there are.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links, counts = np.unique(_link_keys(batch, 0), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "count"])
 
-    counted = aligned.select("left_links", "right_links").mapInArrow(count, "link long, count long")
-    return counted.groupBy("link").agg(F.sum("count").alias("count"))
+    partial = aligned.select("left_links", "right_links").mapInArrow(counted, "link long, count long")
+    return partial.groupBy("link").agg(F.sum("count").alias("count"))
 
 
 def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -155,11 +162,11 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     their number.
     """
     found = counts.orderBy("link").toArrow()
-    links, count = (found[name].to_numpy() for name in ("link", "count"))
+    links, uses = (found[name].to_numpy() for name in ("link", "count"))
     right, of_pair = np.unique(links & 0xFFFFFFFF, return_inverse=True)
     highest = np.zeros(len(right), dtype=np.int64)
-    np.maximum.at(highest, of_pair, count)
-    best = count == highest[of_pair]
+    np.maximum.at(highest, of_pair, uses)
+    best = uses == highest[of_pair]
     names = [*aligned.columns, "n_best", "count_sum"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +174,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
             place = np.searchsorted(links, _link_keys(batch, len(names) - 4))
             ends = np.cumsum([0, *batch.column(len(names) - 4).value_lengths().to_pylist()])
             sums = []
-            for values in (best, count):
+            for values in (best, uses):
                 total = np.zeros(len(place) + 1, dtype=np.int64)
                 np.cumsum(values[place], out=total[1:])
                 sums.append(pa.array(np.diff(total[ends])))
