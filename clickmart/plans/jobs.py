@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickmart import schemas
 from clickmart.functions.timeparse import event_hour, parse_event_time
-from clickmart.operators import attribution, dedup, enrich, quality
+from clickmart.operators import attribution, dedup, enrich, identities, journeys, quality
 from clickmart.plans import analytics, dashboard, marts
 from clickmart.plans.rebuild import rebuild_marts, row_counts
 from clickmart.session import configure, new_run_dir, run_concurrently
@@ -339,3 +339,35 @@ def hourly_source_user_sketches(spark: SparkSession, root: str) -> DataFrame:
     """Mergeable HyperLogLog sketches of user ids per (hour, utm_source), for period estimates."""
     r = _raw(spark, root)
     return analytics.hourly_source_user_sketches(r.browser, r.location, r.device)
+
+
+# Visits and the people behind them.
+
+
+def stitch_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Each visit with the person it belongs to, through shared accounts and cookies."""
+    return identities.stitch_identities(_raw(spark, root).device)
+
+
+def last_touch_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases per hour and campaign that last brought the customer."""
+    r = _raw(spark, root)
+    return journeys.last_touch_purchases(r.browser, r.location, r.device)
+
+
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often visitors go from one page to another, and where visits end."""
+    r = _raw(spark, root)
+    return journeys.page_transitions(r.browser, r.location)
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each product page, the ten others most often viewed in the same visits."""
+    r = _raw(spark, root)
+    return journeys.related_products(r.browser, r.location)
+
+
+def visit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per visit with its times, pages, purchases, campaign, device and region."""
+    r = _raw(spark, root)
+    return journeys.visit_summary(r.browser, r.location, r.device, r.geo)
