@@ -29,7 +29,8 @@ from clickmart.plans import load as loading
 from clickmart.plans import marts
 from clickmart.sources import archives as arc
 from clickmart.sources.store import replace_mart_hours, write_mart
-from clickmart.sources.tables import RawTables, path_exists, read_archives, read_mart, table_path
+from clickmart.sources.tables import RawTables, read_archives, read_mart, table_path
+from clickmart.sources.versions import read_snapshot
 
 
 def touched_hours(
@@ -98,8 +99,7 @@ def incremental_hourly_events(
     they are before the load. Returns the stored mart afterwards.
     """
     warehouse, raw = loading.warehouse_for(spark, root, warehouse)
-    mart_path = table_path(warehouse, schemas.HOURLY_EVENTS)
-    if not path_exists(spark, mart_path):
+    if read_snapshot(spark, table_path(warehouse, schemas.HOURLY_EVENTS)) is None:
         write_mart(marts.hourly_events(raw.browser, raw.location, raw.device), warehouse,
                    schemas.HOURLY_EVENTS)
     work = f"{warehouse}/_load/{uuid.uuid4().hex[:12]}"
@@ -115,6 +115,6 @@ def incremental_hourly_events(
     hours = spark.read.parquet(hours_path)
 
     replace_mart_hours(
-        spark, hourly_events_for_hours(after, hours), hours, warehouse, schemas.HOURLY_EVENTS, work
+        spark, hourly_events_for_hours(after, hours), hours, warehouse, schemas.HOURLY_EVENTS
     )
     return read_mart(spark, warehouse, schemas.HOURLY_EVENTS)

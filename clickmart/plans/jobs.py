@@ -19,7 +19,7 @@ from clickmart.functions.timeparse import event_hour, parse_event_time
 from clickmart.operators import attribution, dedup, enrich, identities, journeys, quality
 from clickmart.plans import analytics, dashboard, marts
 from clickmart.plans.rebuild import rebuild_marts, row_counts
-from clickmart.session import configure, new_run_dir, run_concurrently
+from clickmart.session import configure, new_run_dir, run_concurrently, store_rows
 from clickmart.sources.store import export_csv, read_csv_export, write_mart
 from clickmart.sources.tables import RawTables, read_mart
 
@@ -201,8 +201,12 @@ def top_regions(spark: SparkSession, root: str, k: int = dashboard.TOP_K) -> Dat
 def dashboard_last_day(
     spark: SparkSession, root: str, as_of: dt.datetime | None = None
 ) -> DataFrame:
-    """The traffic mart for the 24 hours before ``as_of`` (default: the end of the latest hour)."""
-    return dashboard.last_day(_hourly_events(_raw(spark, root)), as_of)
+    """The traffic mart for the 24 hours before ``as_of`` (default: the end of the latest hour).
+
+    The default reads the mart twice, to find the latest hour and then its day, so it is stored first.
+    """
+    mart = _hourly_events(_raw(spark, root))
+    return dashboard.last_day(store_rows(mart, "traffic") if as_of is None else mart, as_of)
 
 
 # A sample selection standing for what a dashboard user picks.

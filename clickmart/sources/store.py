@@ -1,34 +1,40 @@
 """Writing marts, raw tables and exports.
 
-Marts are small hourly aggregates rebuilt in full, so a mart write is a plain overwrite of its folder
-(the traffic mart is split by month so that incremental updates can replace single months).
-
-Raw tables are large and grow with every load, and a reload must replace exactly the rows that an
-archive loaded before. They are stored partitioned by the archive's date (read from its key) and,
-optionally, a hash bucket of the key: ``archive_day=YYYY-MM-DD/archive_bucket=n``. A daily load
-writes archives of one day, so it touches that day's folders only; the partition count grows with
-days, not with archives. Replacing archives writes the partitions that hold them anew, from the new rows
-and those of the partitions' other archives, and then switches readers to the new files with one commit
-record (``clickmart.sources.versions``). A write that stops before that changes nothing.
+Both kinds of tables are stored in partitions and switched to new files by one commit record
+(``clickmart.sources.versions``), so a write that stops before that changes nothing, and readers see either the
+old rows or the new ones.
+
+Marts are small hourly aggregates, partitioned by month, so that an update can replace single months.
+
+Raw tables are large and grow with every load, and a reload must replace exactly the rows that an archive
+loaded before. They are partitioned by the archive's date (read from its key) and, optionally, a hash bucket of
+the key: ``archive_day=YYYY-MM-DD/archive_bucket=n``. A daily load writes archives of one day, so it touches that
+day's folders only; the partition count grows with days, not with archives. Replacing archives, or deleting rows,
+writes the partitions that hold them anew.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmart.functions.archive_keys import archive_date
-from clickmart.schemas import HOURLY_EVENTS, MART_SCHEMAS, RAW_SCHEMAS
+from clickmart.schemas import MART_SCHEMAS, RAW_SCHEMAS
 from clickmart.sources.tables import table_path
 from clickmart.sources.versions import (
     BUCKET_COLUMN,
     DAY_COLUMN,
+    MART_PARTITIONS,
+    MONTH_COLUMN,
     RAW_PARTITIONS,
     Snapshot,
     commit,
+    partition_folder,
+    partition_folders,
     read_snapshot,
     read_versions,
 )
@@ -45,93 +51,71 @@ def with_raw_partitions(df: DataFrame, key: str = "input_file_name", buckets: in
     )
 
 
-MONTH_PARTITION = "month_part"
+def with_month(df: DataFrame) -> DataFrame:
+    """Add the partition column of a mart: the month of ``hour`` (null for the null hour)."""
+    return df.withColumn(MONTH_COLUMN, F.date_format("hour", "yyyyMM"))
 
 
-def month_partition(hour) -> F.Column:
-    """The partition value of an hour in a month-partitioned mart (null for the null hour)."""
-    return F.date_format(hour, "yyyyMM")
+def _write_version(rows: DataFrame, path: str, schema: T.StructType, partitions: T.StructType) -> dict[str, str]:
+    """Write rows to a new version folder and return the partition folders that it holds.
 
+    Adaptive execution gives a large partition to several tasks.
+    """
+    version = f"v{uuid.uuid4().hex[:16]}"
+    folder, names = f"{path}/version={version}", partitions.fieldNames()
+    (
+        rows.select(*schema.fieldNames(), *names)
+        .hint("rebalance", *names)
+        .write.partitionBy(*names)
+        .parquet(folder)
+    )
+    return dict.fromkeys(partition_folders(rows.sparkSession.read.schema(partitions).parquet(folder), partitions), version)
 
-def write_mart(df: DataFrame, warehouse: str, name: str) -> str:
-    """Overwrite a mart with the rows of ``df``; returns the mart's path.
 
-    The traffic mart is stored partitioned by month, so that an incremental update can replace only
-    the months a load touched (``replace_mart_hours``); the other marts are plain folders. A month
-    of a mart is small (one row per hour and dimension), so rewriting it is cheap.
+def _replace_partitions(
+    rows: DataFrame, path: str, schema: T.StructType, partitions: T.StructType, before: Snapshot | None, touched: set[str] | None
+) -> None:
+    """Switch the ``touched`` partitions (None: the whole table) to ``rows``.
+
+    ``before`` is the state that the rows were made from; if another write changed it, this one fails.
     """
-    path = table_path(warehouse, name)
-    if name == HOURLY_EVENTS:
-        (
-            df.withColumn(MONTH_PARTITION, month_partition(F.col("hour")))
-            .repartition(MONTH_PARTITION)
-            .write.mode("overwrite")
-            .partitionBy(MONTH_PARTITION)
-            .parquet(path)
-        )
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return path
+    versions, next_commit = before or Snapshot({}, 1)
+    written = _write_version(rows, path, schema, partitions)
+    untouched = {} if touched is None else {f: v for f, v in versions.items() if f not in touched}
+    commit(rows.sparkSession, path, Snapshot(untouched | written, next_commit))
 
 
-def replace_mart_hours(
-    spark, new_rows: DataFrame, hours: DataFrame, warehouse: str, name: str, work_dir: str
-) -> str:
-    """Replace the given hours of a month-partitioned mart with ``new_rows``.
-
-    ``hours`` lists every hour to replace (column ``hour``, null included), also hours that end up
-    with no rows. The stored rows of the other hours of the touched months are copied to
-    ``work_dir`` first (a table cannot be read while its partitions are overwritten), then each
-    touched month's partition is rewritten from those rows and the new ones. Every touched month also
-    gets a marker row (null measures), so a month left empty is overwritten too; readers drop marker
-    rows.
-    """
+def _stored_partitions(
+    spark, path: str, schema: T.StructType, partitions: T.StructType, before: Snapshot | None, touched: set[str]
+) -> DataFrame:
+    """The rows that the ``touched`` partitions hold."""
+    held = {f: v for f, v in before.versions.items() if f in touched} if before else {}
+    return read_versions(spark, path, held, schema, partitions)
+
+
+def write_mart(df: DataFrame, warehouse: str, name: str) -> str:
+    """Replace a mart by the rows of ``df``; returns the mart's path."""
     path = table_path(warehouse, name)
-    schema = MART_SCHEMAS[name]
-    columns = schema.fieldNames()
-    months = hours.select(month_partition(F.col("hour")).alias(MONTH_PARTITION)).distinct()
-    stored_schema = T.StructType([*schema.fields, T.StructField(MONTH_PARTITION, T.StringType())])
-    stored = spark.read.schema(stored_schema).parquet(path)
-    kept_path = f"{work_dir}/kept_hours"
-    (
-        stored.join(months, stored[MONTH_PARTITION].eqNullSafe(months[MONTH_PARTITION]), "left_semi")
-        .join(hours, stored["hour"].eqNullSafe(hours["hour"]), "left_anti")
-        .where(F.col(columns[-1]).isNotNull())
-        .write.mode("overwrite")
-        .parquet(kept_path)
-    )
-    kept = spark.read.parquet(kept_path)
-    markers = months.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], MONTH_PARTITION
-    )
-    fresh = new_rows.select(*columns).withColumn(MONTH_PARTITION, month_partition(F.col("hour")))
-    (
-        kept.unionByName(fresh)
-        .unionByName(markers)
-        .repartition(MONTH_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_PARTITION)
-        .parquet(path)
-    )
+    before = read_snapshot(df.sparkSession, path)
+    _replace_partitions(with_month(df), path, MART_SCHEMAS[name], MART_PARTITIONS, before, None)
     return path
 
 
-def _write_version(rows: DataFrame, path: str, name: str) -> dict[tuple[str | None, int], str]:
-    """Write rows to a new version folder and return the partitions that it holds.
+def replace_mart_hours(spark, new_rows: DataFrame, hours: DataFrame, warehouse: str, name: str) -> str:
+    """Replace the given hours of a mart with ``new_rows``.
 
-    Adaptive execution gives a large day to several tasks.
+    ``hours`` lists every hour to replace (column ``hour``, null included), also hours that end up with no
+    rows. Each touched month is written anew from the stored rows of its other hours and the new ones; a
+    month of a mart is small (one row per hour and dimension).
     """
-    version = f"v{uuid.uuid4().hex[:16]}"
-    folder = f"{path}/version={version}"
-    (
-        rows.select(*RAW_SCHEMAS[name].fieldNames(), *RAW_PARTITIONS)
-        .hint("rebalance", *RAW_PARTITIONS)
-        .write.partitionBy(*RAW_PARTITIONS)
-        .parquet(folder)
-    )
-    partitions = rows.sparkSession.read.schema(f"{DAY_COLUMN} string, {BUCKET_COLUMN} int").parquet(folder)
-    return {(r[DAY_COLUMN], r[BUCKET_COLUMN]): version for r in partitions.distinct().collect()}
+    path, schema = table_path(warehouse, name), MART_SCHEMAS[name]
+    touched = partition_folders(with_month(hours), MART_PARTITIONS)
+    before = read_snapshot(spark, path)
+    stored = _stored_partitions(spark, path, schema, MART_PARTITIONS, before, touched)
+    kept = stored.join(hours, stored["hour"].eqNullSafe(hours["hour"]), "left_anti")
+    fresh = with_month(new_rows.select(*schema.fieldNames()))
+    _replace_partitions(kept.unionByName(fresh), path, schema, MART_PARTITIONS, before, touched)
+    return path
 
 
 def replace_archives(
@@ -148,36 +132,54 @@ def replace_archives(
     the load times the bucket count, so the list is collected. ``buckets`` must be the number that the
     table was imported with.
     """
-    path = table_path(warehouse, name)
+    path, schema = table_path(warehouse, name), RAW_SCHEMAS[name]
     replaced = with_raw_partitions(
         archive_keys.select(F.col("object_key").alias("input_file_name")), buckets=buckets
     )
-    touched = {
-        (r[DAY_COLUMN], r[BUCKET_COLUMN])
-        for r in replaced.select(*RAW_PARTITIONS).distinct().collect()
-    }
+    touched = partition_folders(replaced, RAW_PARTITIONS)
     if not touched:
         return path
-    versions, next_commit = read_snapshot(spark, path) or Snapshot({}, 1)
-    rewritten = {part: version for part, version in versions.items() if part in touched}
-    kept = read_versions(spark, path, rewritten, RAW_SCHEMAS[name]).join(
+    before = read_snapshot(spark, path)
+    kept = _stored_partitions(spark, path, schema, RAW_PARTITIONS, before, touched).join(
         replaced.select("input_file_name"), "input_file_name", "left_anti"
     )
     fresh = with_raw_partitions(new_rows, buckets=buckets)
-    written = _write_version(kept.unionByName(fresh), path, name)
-    untouched = {part: version for part, version in versions.items() if part not in touched}
-    commit(spark, path, Snapshot(untouched | written, next_commit))
+    _replace_partitions(kept.unionByName(fresh), path, schema, RAW_PARTITIONS, before, touched)
     return path
 
 
+class Deletion:
+    """Rows to delete from a stored raw table: written without them at once, made visible by ``apply``.
+
+    ``mark`` takes the table's rows and adds a column ``deleted``, true for the rows that go. Only partitions
+    that hold such rows are written anew. ``removed`` is the number of deleted rows.
+    """
+
+    def __init__(self, spark, warehouse: str, name: str, mark: Callable[[DataFrame], DataFrame]):
+        self._spark, self._path, schema = spark, table_path(warehouse, name), RAW_SCHEMAS[name]
+        self._before = read_snapshot(spark, self._path)
+        rows = mark(read_versions(spark, self._path, self._before.versions, schema, RAW_PARTITIONS)).where("deleted")
+        counts = rows.groupBy(*RAW_PARTITIONS.fieldNames()).agg(F.count(F.lit(1)).alias("n")).collect()
+        self.removed = sum(r.n for r in counts)
+        touched = {partition_folder(r, RAW_PARTITIONS) for r in counts}
+        self._versions = {f: v for f, v in self._before.versions.items() if f not in touched}
+        if touched:
+            stored = mark(_stored_partitions(spark, self._path, schema, RAW_PARTITIONS, self._before, touched))
+            kept = stored.where(~F.coalesce("deleted", F.lit(False)))
+            self._versions |= _write_version(kept, self._path, schema, RAW_PARTITIONS)
+
+    def apply(self) -> None:
+        if self.removed:
+            commit(self._spark, self._path, Snapshot(self._versions, self._before.next_commit))
+
+
 def import_raw_table(
     df: DataFrame, warehouse: str, name: str, buckets: int = DEFAULT_BUCKETS
 ) -> str:
     """Store an existing raw table in the partitioned layout, e.g. to start a warehouse."""
     path = table_path(warehouse, name)
-    snapshot = read_snapshot(df.sparkSession, path) or Snapshot({}, 1)
-    written = _write_version(with_raw_partitions(df, buckets=buckets), path, name)
-    commit(df.sparkSession, path, Snapshot(written, snapshot.next_commit))
+    before = read_snapshot(df.sparkSession, path)
+    _replace_partitions(with_raw_partitions(df, buckets=buckets), path, RAW_SCHEMAS[name], RAW_PARTITIONS, before, None)
     return path
 
 

@@ -1,18 +1,18 @@
 """Reading the raw tables, the landing folder and the marts from a table folder.
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``. It may be a single file
-or a folder of files; raw tables written by the loader are folders with a commit record that names the
-current files (see ``clickmart.sources.versions``). Readers always apply the table's fixed schema, so a dataset that lacks
+or a folder of files; raw tables and marts written by this library are folders with a commit record that names
+the current files (see ``clickmart.sources.versions``). Readers always apply the table's fixed schema, so a dataset that lacks
 a column reads it as null and extra columns are ignored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickmart.schemas import ARCHIVE_SCHEMA, ARCHIVES, MART_SCHEMAS, RAW_SCHEMAS
-from clickmart.sources.versions import read_snapshot, read_versions
+from clickmart.sources.versions import MART_PARTITIONS, RAW_PARTITIONS, read_snapshot, read_versions
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,14 +25,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A raw feed table with its fixed schema, as of now if the loader wrote it."""
-    schema = RAW_SCHEMAS[name]
-    path = table_path(root, name)
+def _read_stored(spark: SparkSession, path: str, schema: T.StructType, partitions: T.StructType) -> DataFrame:
     snapshot = read_snapshot(spark, path)
     if snapshot is None:
         return spark.read.schema(schema).parquet(path)
-    return read_versions(spark, path, snapshot.versions, schema).select(*schema.fieldNames())
+    return read_versions(spark, path, snapshot.versions, schema, partitions).select(*schema.fieldNames())
+
+
+def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw feed table with its fixed schema, as of now if the loader wrote it."""
+    return _read_stored(spark, table_path(root, name), RAW_SCHEMAS[name], RAW_PARTITIONS)
 
 
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -41,13 +43,8 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored mart; marker rows of hour-partitioned marts (null counts) are dropped."""
-    schema = MART_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    measure = schema.fieldNames()[-1]
-    return df.where(F.col(measure).isNotNull()).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    """A stored mart, as of now."""
+    return _read_stored(spark, table_path(root, name), MART_SCHEMAS[name], MART_PARTITIONS)
 
 
 class RawTables:

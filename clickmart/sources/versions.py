@@ -1,7 +1,7 @@
-"""Which files of a stored raw table are current.
+"""Which files of a stored raw table or mart are current.
 
-Every write of a raw table goes to a folder of its own, ``version=<id>/archive_day=.../archive_bucket=...``,
-and touches no file that readers use. A small commit record then lists the folder that holds each
+Every write goes to a folder of its own, such as ``version=<id>/archive_day=.../archive_bucket=...``, and touches
+no file that readers use. A small commit record then lists the folder that holds each
 partition from now on. A record counts once Spark has put its ``_SUCCESS`` file there, so a write that
 stops at any moment leaves the table as it was, and one that finished shows all its rows at once.
 
@@ -15,29 +15,43 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 DAY_COLUMN = "archive_day"
 BUCKET_COLUMN = "archive_bucket"
-RAW_PARTITIONS = [DAY_COLUMN, BUCKET_COLUMN]
+MONTH_COLUMN = "month_part"
+# The partition columns of raw tables and of marts.
+RAW_PARTITIONS = T.StructType().add(DAY_COLUMN, "string").add(BUCKET_COLUMN, "integer")
+MART_PARTITIONS = T.StructType().add(MONTH_COLUMN, "string")
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "archive_day string, archive_bucket int, version string"
+COMMIT_SCHEMA = "folder string, version string"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def partition_folder(row: Row, partitions: T.StructType) -> str:
+    """The folder, below a version's, of a row's partition."""
+    values = ((name, row[name]) for name in partitions.fieldNames())
+    return "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in values)
+
+
+def partition_folders(rows: DataFrame, partitions: T.StructType) -> set[str]:
+    """The folders of the partitions that hold any of the rows."""
+    return {partition_folder(r, partitions) for r in rows.select(*partitions.fieldNames()).distinct().collect()}
+
+
 class Snapshot(NamedTuple):
-    """The state of a stored table: the version of each partition, and the next commit's number."""
+    """The state of a stored table: the version of each partition folder, and the next commit's number."""
 
-    versions: dict[tuple[str | None, int], str]
+    versions: dict[str, str]
     next_commit: int
 
 
 def read_snapshot(spark: SparkSession, table: str) -> Snapshot | None:
     """The latest committed state of the table folder ``table``, or None where nothing was committed.
 
-    The record has one row per archive day and bucket, so it is small enough for the driver.
+    The record has one row per partition, so it is small enough for the driver.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path
     folder = path(f"{table}/{COMMITS}")
@@ -49,16 +63,14 @@ def read_snapshot(spark: SparkSession, table: str) -> Snapshot | None:
         record = f"{table}/{COMMITS}/{number}"
         if files.exists(path(f"{record}/_SUCCESS")):
             rows = spark.read.schema(COMMIT_SCHEMA).parquet(record).collect()
-            versions = {(r[DAY_COLUMN], r[BUCKET_COLUMN]): r["version"] for r in rows}
-            return Snapshot(versions, numbers[0] + 1)
+            return Snapshot({r.folder: r.version for r in rows}, numbers[0] + 1)
     return None
 
 
 def commit(spark: SparkSession, table: str, snapshot: Snapshot) -> None:
     """Make ``snapshot`` the table's state; fails if another load took its number first."""
-    rows = [(day, bucket, version) for (day, bucket), version in snapshot.versions.items()]
     (
-        spark.createDataFrame(rows, COMMIT_SCHEMA)
+        spark.createDataFrame(list(snapshot.versions.items()), COMMIT_SCHEMA)
         .coalesce(1)
         .write.mode("errorifexists")
         .parquet(f"{table}/{COMMITS}/{snapshot.next_commit}")
@@ -66,21 +78,12 @@ def commit(spark: SparkSession, table: str, snapshot: Snapshot) -> None:
 
 
 def read_versions(
-    spark: SparkSession, table: str, versions: dict[tuple[str | None, int], str], schema: T.StructType
+    spark: SparkSession, table: str, versions: dict[str, str], schema: T.StructType, partitions: T.StructType
 ) -> DataFrame:
     """The rows of the given partitions, with the columns of ``schema`` and the partition columns."""
-    stored = T.StructType(
-        [
-            *schema.fields,
-            T.StructField(DAY_COLUMN, T.StringType()),
-            T.StructField(BUCKET_COLUMN, T.IntegerType()),
-        ]
-    )
+    stored = T.StructType([*schema.fields, *partitions.fields])
     if not versions:
         return spark.createDataFrame([], stored)
-    folders = [
-        f"{table}/version={version}/{DAY_COLUMN}={day or NULL_PARTITION}/{BUCKET_COLUMN}={bucket}"
-        for (day, bucket), version in versions.items()
-    ]
+    folders = [f"{table}/version={version}/{folder}" for folder, version in versions.items()]
     rows = spark.read.schema(stored).option("basePath", table).parquet(*folders)
     return rows.select(*stored.fieldNames())

@@ -35,8 +35,9 @@ from clickmart.operators.enrich import events_with_page
 from clickmart.plans import marts
 from clickmart.plans.incremental import touched_hours
 from clickmart.session import configure
-from clickmart.sources.store import MONTH_PARTITION, replace_mart_hours
+from clickmart.sources.store import replace_mart_hours, write_mart
 from clickmart.sources.tables import RawTables, path_exists, read_mart, table_path
+from clickmart.sources.versions import read_snapshot
 
 FEED = "feed"
 BATCH = "batch_id"
@@ -123,13 +124,8 @@ class MartStream:
             self._ensure_state(table)
 
     def _ensure_mart(self, name: str) -> None:
-        path = table_path(self.warehouse, name)
-        if not path_exists(self.spark, path):
-            schema = schemas.MART_SCHEMAS[name]
-            empty = self.spark.createDataFrame([], schema).withColumn(
-                MONTH_PARTITION, F.lit(None).cast("string")
-            )
-            empty.write.mode("overwrite").partitionBy(MONTH_PARTITION).parquet(path)
+        if read_snapshot(self.spark, table_path(self.warehouse, name)) is None:
+            write_mart(self.spark.createDataFrame([], schemas.MART_SCHEMAS[name]), self.warehouse, name)
 
     def _ensure_state(self, table: str) -> None:
         path = table_path(self.state_dir, table)
@@ -195,10 +191,10 @@ class MartStream:
             if name == schemas.LEADING_PAGES:
                 lp_hours = self._leading_hours(raw, batch, work, hours)
                 rows = self._recompute(raw, name, lp_hours)
-                replace_mart_hours(spark, rows, lp_hours, self.warehouse, name, f"{work}/{name}")
+                replace_mart_hours(spark, rows, lp_hours, self.warehouse, name)
             else:
                 rows = self._recompute(raw, name, hours)
-                replace_mart_hours(spark, rows, hours, self.warehouse, name, f"{work}/{name}")
+                replace_mart_hours(spark, rows, hours, self.warehouse, name)
 
     def _leading_hours(self, raw: RawTables, batch: DataFrame, work: str, hours: DataFrame):
         clicks = self._touched_clicks(raw, batch)

@@ -6,9 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clickmart.schemas import GEO, RAW_SCHEMAS
+from clickmart.schemas import CAMPAIGN_PURCHASES, GEO, RAW_SCHEMAS
 from clickmart.sources import store
-from clickmart.sources.tables import read_raw, table_path
+from clickmart.sources.tables import read_mart, read_raw, table_path
 
 KEY = "exports/year=2024/month=03/day={}/{}.zip"
 SAME_DAY, RELOADED, OTHER_DAY = KEY.format("01", "a"), KEY.format("01", "b"), KEY.format("02", "a")
@@ -79,3 +79,37 @@ def test_second_load_from_the_same_state_fails(spark, scratch):
     with pytest.raises(Exception, match="ALREADY_EXISTS"):
         store.commit(spark, path, snapshot)
     assert _stored(spark, scratch)[("5", RELOADED)] == 1
+
+
+def _mart(spark, rows):
+    return spark.createDataFrame(rows, "hour string, utm_source string, utm_campaign string, cnt long").withColumn(
+        "hour", F.to_timestamp("hour")
+    )
+
+
+OLD_MART = [("2024-03-01 10:00:00", "ads", "a", 1), ("2024-03-01 11:00:00", "ads", "a", 2),
+            ("2024-04-01 10:00:00", None, None, 3), (None, "mail", None, 4)]
+
+
+@pytest.mark.parametrize("stop", ["_write_version", "commit"])
+def test_stopped_mart_write_keeps_the_old_mart(spark, scratch, monkeypatch, stop):
+    def stored():
+        return {r.cnt for r in read_mart(spark, scratch, CAMPAIGN_PURCHASES).collect()}
+
+    def fail(*args):
+        raise RuntimeError("stopped")
+
+    store.write_mart(_mart(spark, OLD_MART), scratch, CAMPAIGN_PURCHASES)
+    hours = _mart(spark, [OLD_MART[0], OLD_MART[3]]).select("hour")
+    new = _mart(spark, [("2024-03-01 10:00:00", "ads", "b", 10)])
+    with monkeypatch.context() as patch:
+        patch.setattr(store, stop, fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.write_mart(new, scratch, CAMPAIGN_PURCHASES)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.replace_mart_hours(spark, new, hours, scratch, CAMPAIGN_PURCHASES)
+    assert stored() == {1, 2, 3, 4}
+    store.replace_mart_hours(spark, new, hours, scratch, CAMPAIGN_PURCHASES)
+    assert stored() == {10, 2, 3}
+    store.write_mart(new.limit(0), scratch, CAMPAIGN_PURCHASES)
+    assert stored() == set()
