@@ -13,6 +13,7 @@ from clickmart.functions.pages import is_product_view, is_purchase, product_cond
 from clickmart.functions.timeparse import parse_event_time
 from clickmart.operators.dedup import device_per_click, geo_per_click, nulls_last_struct
 from clickmart.operators.enrich import events_with_device, events_with_page
+from clickmart.operators.identities import stitch_identities
 from clickmart.operators.ranges import PART, in_ranges
 from clickmart.session import store_rows
 
@@ -175,3 +176,34 @@ def visit_summary(browser: DataFrame, location: DataFrame, device: DataFrame, ge
         "geo_country",
         "geo_region_name",
     )
+
+
+def customer_profiles(browser: DataFrame, location: DataFrame, device: DataFrame, geo: DataFrame) -> DataFrame:
+    """One row per person over all visits, accounts and cookies: activity, purchases and first campaign.
+
+    People come from ``identities.stitch_identities``; a visit without device rows is a person of its own.
+    ``first_source`` and ``first_campaign`` are those of the earliest visit that has a source.
+    """
+    visits = visit_summary(browser, location, device, geo)
+    people = stitch_identities(device).select("click_id", "person_id")
+    bought = events_with_page(browser, location.where(purchase_condition("page_url_path"))).groupBy("click_id").agg(
+        F.max(parse_event_time("event_timestamp")).alias("bought_at")
+    )
+    rows = visits.join(people, "click_id", "left").join(bought, "click_id", "left")
+    campaign = F.struct("utm_source", "utm_campaign")
+    tagged = F.when(F.col("utm_source").isNotNull(), F.struct("started_at", "click_id"))
+    return (
+        rows.groupBy(F.coalesce("person_id", "click_id").alias("person_id"))
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.count_if(F.col("purchases") > 0).alias("buying_visits"),
+            F.sum("product_views").alias("product_views"),
+            F.sum("purchases").alias("purchases"),
+            F.min("started_at").alias("first_seen"),
+            F.max("ended_at").alias("last_seen"),
+            F.max("bought_at").alias("last_purchase_at"),
+            F.min_by(campaign, tagged).alias("first"),
+        )
+        .select("*", F.col("first.utm_source").alias("first_source"), F.col("first.utm_campaign").alias("first_campaign"))
+        .drop("first")
+    )

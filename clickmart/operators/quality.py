@@ -7,12 +7,14 @@ tenth of the rows is one row per archive by the time it is shuffled to its partn
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.archive_keys import archive_date
 from clickmart.functions.timeparse import parse_event_time
 from clickmart.operators.dedup import device_per_click
+from clickmart.operators.enrich import events_with_page
+from clickmart.session import store_rows
 
 
 def _repeated_ids(df: DataFrame, feed: str) -> DataFrame:
@@ -128,3 +130,24 @@ def late_events(browser: DataFrame) -> DataFrame:
         F.sum(F.when(early, F.col("n")).otherwise(0)).cast("long").alias("early"),
         F.max(F.when(late, lag)).cast("long").alias("max_lag_days"),
     )
+
+
+def click_skew(browser: DataFrame, location: DataFrame, device: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` clicks and the ``k`` users with the most event rows, and their share of all rows.
+
+    Rows are counted per click before they meet the click's user, so a crawler's click costs no more than
+    any other. Rows without a user id form one user. Ties go to the smaller id, nulls last.
+    """
+    per_click = events_with_page(browser, location).groupBy("click_id").agg(F.count(F.lit(1)).alias("rows"))
+    users = device_per_click(device).select("click_id", "user_custom_id")
+    clicks = store_rows(per_click.join(users, "click_id"), "rows-per-click")
+    total = clicks.agg(F.sum("rows")).scalar()
+    per_user = clicks.groupBy("user_custom_id").agg(F.sum("rows").alias("rows"))
+    found = None
+    for kind, counts, name in (("click", clicks, "click_id"), ("user", per_user, "user_custom_id")):
+        order = [F.desc("rows"), F.asc_nulls_last("id")]
+        top = counts.select(F.col(name).alias("id"), "rows").orderBy(*order).limit(k)
+        rank = F.row_number().over(Window.orderBy(*order)).cast("long")
+        part = top.select(F.lit(kind).alias("kind"), rank.alias("rank"), "id", "rows", (F.col("rows") / total).alias("share"))
+        found = part if found is None else found.unionByName(part)
+    return found

@@ -48,3 +48,16 @@ SELECT input_file_name, archive_date, count(*) AS rows,
        max(date_diff('day', event_date, archive_date)) FILTER (WHERE event_date < archive_date)
          AS max_lag_days
 FROM r GROUP BY input_file_name, archive_date"""
+
+CLICK_SKEW_SQL = f"""
+WITH {KEPT_DEVICE_CTE},
+rows AS (
+  SELECT b.click_id, d.user_custom_id
+  FROM raw_browser_events b JOIN raw_location_events l ON b.event_id = l.event_id
+  JOIN kept_device d ON b.click_id = d.click_id),
+counts AS (
+  SELECT 'click' AS kind, click_id AS id, count(*) AS rows FROM rows GROUP BY ALL
+  UNION ALL SELECT 'user', user_custom_id, count(*) FROM rows GROUP BY ALL)
+SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY rows DESC, id NULLS LAST) AS rank, id, rows,
+       rows / (SELECT count(*) FROM rows) AS share
+FROM counts QUALIFY rank <= 10"""

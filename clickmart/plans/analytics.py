@@ -138,6 +138,15 @@ def approx_period_source_users(
     )
 
 
+def users_from_sketches(
+    sketches: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """Estimated distinct users per utm source over hours in [start, end), from hourly sketches alone."""
+    return sketches.where(_in_period(F.col("hour"), start, end)).groupBy("utm_source").agg(
+        _estimate(F.hll_union_agg("users_sketch", True)).alias("est_users")
+    )
+
+
 def approx_hourly_region_buyers(
     browser: DataFrame, location: DataFrame, device: DataFrame, geo: DataFrame
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Erasing customers' clickstream from the raw tables and the marts.
+"""Deleting rows from the raw tables: the clickstream of chosen customers, and surplus copies of events.
 
 A visit is erased when any of its device rows names one of the accounts. The new files of all four raw tables
 are written first; then the tables switch to them one after the other, the device table last. It is the one
@@ -12,9 +12,9 @@ soon after an erasure.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart import schemas
@@ -23,9 +23,10 @@ from clickmart.plans.rebuild import rebuild_marts, row_counts
 from clickmart.session import run_concurrently, store_rows
 from clickmart.sources.store import Deletion
 from clickmart.sources.tables import RawTables
+from clickmart.sources.versions import RAW_PARTITIONS
 
 
-def marked(keys: DataFrame, key: str, also: Column | None = None):
+def marked(keys: DataFrame, key: str, also: Column | None = None) -> Callable[[DataFrame], DataFrame]:
     """Adds ``deleted`` to rows whose ``key`` is in the one-column table ``keys``, or for which ``also`` holds."""
     listed = keys.withColumn("_listed", F.lit(True))
     found = F.col("_listed").isNotNull()
@@ -62,10 +63,64 @@ def erase_accounts(
     Without ``user_ids`` every account whose id ends in 7 is erased, a sample of a tenth. A warehouse without
     raw tables starts with those of ``root``. ``removed_rows`` is null for marts.
     """
-    warehouse, raw = warehouse_for(spark, root, warehouse)
+    warehouse, _ = warehouse_for(spark, root, warehouse)
     account = F.col("user_custom_id")
     removed = delete_accounts(spark, warehouse, account.endswith("7") if user_ids is None else account.isin(list(user_ids)))
-    marts = rebuild_marts(spark, raw, warehouse, f"{warehouse}/_runs/erase-{uuid.uuid4().hex[:12]}")
+    return after_deletion(spark, warehouse, removed)
+
+
+def after_deletion(spark: SparkSession, warehouse: str, removed: dict[str, int]) -> DataFrame:
+    """Rebuild the marts of a warehouse; its tables with the rows removed from each and those left."""
+    raw = RawTables(spark, warehouse)
+    marts = rebuild_marts(spark, raw, warehouse, f"{warehouse}/_runs/delete-{uuid.uuid4().hex[:12]}")
     counts = row_counts({name: raw.table(name) for name in schemas.RAW_TABLES} | marts)
     number = F.create_map(*[F.lit(x) for pair in removed.items() for x in pair])
     return counts.select("table_name", number[F.col("table_name")].cast("long").alias("removed_rows"), "row_count")
+
+
+def surplus_copies(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Marks all but one row of each set of copies in a raw table.
+
+    Copies share an event id and agree in every column but the archive they came from; one from the archive
+    with the smallest key stays. Rows without an event id have no copies. Only rows that have a copy are
+    sorted, within their archive.
+    """
+    columns = [c for c in rows.columns if c not in ("input_file_name", *RAW_PARTITIONS.fieldNames())]
+    content = F.when(F.col("event_id").isNotNull(), F.sha2(F.to_json(F.struct(*columns)), 256))
+    repeated = (
+        rows.select(content.alias("_content"), "input_file_name")
+        .where(F.col("_content").isNotNull())
+        .groupBy("_content")
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("input_file_name").alias("_kept_file"))
+        .where("_copies > 1")
+    )
+    repeated = store_rows(repeated.drop("_copies"), "copied-events")
+
+    def mark(part: DataFrame) -> DataFrame:
+        joined = part.withColumn("_content", content).join(repeated, "_content", "left")
+        place = F.row_number().over(Window.partitionBy("_content", "input_file_name").orderBy(F.lit(0)))
+        surplus = (F.col("input_file_name") != F.col("_kept_file")) | (F.col("_place") > 1)
+        copies = joined.where(F.col("_kept_file").isNotNull()).withColumn("_place", place).withColumn("deleted", surplus)
+        others = joined.where(F.col("_kept_file").isNull()).withColumn("deleted", F.lit(False))
+        return others.unionByName(copies.drop("_place")).drop("_content", "_kept_file")
+
+    return mark
+
+
+def remove_duplicate_events(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Leave one of each set of copied browser and location rows, then rebuild the marts.
+
+    Returns ``table_name, removed_rows, row_count, conflicting_events``; the last one counts event ids that
+    still have several rows, which differ in more than their archive. A warehouse without raw tables starts
+    with those of ``root``. A run that stops can be repeated.
+    """
+    warehouse, raw = warehouse_for(spark, root, warehouse)
+    removed, conflicts = {schemas.DEVICE: 0, schemas.GEO: 0}, None
+    for table in (schemas.BROWSER, schemas.LOCATION):
+        deletion = Deletion(spark, warehouse, table, surplus_copies(raw.table(table)))
+        deletion.apply()
+        removed[table] = deletion.removed
+        several = raw.table(table).where("event_id IS NOT NULL").groupBy("event_id").count().where("count > 1")
+        counted = several.agg(F.count(F.lit(1)).alias("conflicting_events")).withColumn("table_name", F.lit(table))
+        conflicts = counted if conflicts is None else conflicts.unionByName(counted)
+    return after_deletion(spark, warehouse, removed).join(F.broadcast(conflicts), "table_name", "left")

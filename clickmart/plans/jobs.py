@@ -21,7 +21,8 @@ from clickmart.plans import analytics, dashboard, marts
 from clickmart.plans.rebuild import rebuild_marts, row_counts
 from clickmart.session import configure, new_run_dir, run_concurrently, store_rows
 from clickmart.sources.store import export_csv, read_csv_export, write_mart
-from clickmart.sources.tables import RawTables, read_mart
+from clickmart.sources.tables import RawTables, read_mart, table_path
+from clickmart.sources.versions import read_snapshot
 
 
 def _raw(spark: SparkSession, root: str) -> RawTables:
@@ -375,3 +376,40 @@ def visit_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per visit with its times, pages, purchases, campaign, device and region."""
     r = _raw(spark, root)
     return journeys.visit_summary(r.browser, r.location, r.device, r.geo)
+
+
+def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person with activity, purchases and first campaign over all their visits."""
+    r = _raw(spark, root)
+    return journeys.customer_profiles(r.browser, r.location, r.device, r.geo)
+
+
+def click_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """The clicks and users that hold the most event rows."""
+    r = _raw(spark, root)
+    return quality.click_skew(r.browser, r.location, r.device)
+
+
+def period_source_users_from_sketches(
+    spark: SparkSession,
+    root: str,
+    start: dt.datetime | None = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc),
+    end: dt.datetime | None = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Estimated distinct users per source over a period, from the sketches stored in ``warehouse``.
+
+    A warehouse without sketches gets them from the raw tables of ``root`` first; every later period is
+    answered without reading those. Rebuild them with ``store_source_user_sketches`` after a load.
+    """
+    configure(spark)
+    name = schemas.SOURCE_USER_SKETCHES
+    warehouse = warehouse or new_run_dir(spark, "warehouse")
+    if read_snapshot(spark, table_path(warehouse, name)) is None:
+        store_source_user_sketches(spark, root, warehouse)
+    return analytics.users_from_sketches(read_mart(spark, warehouse, name), start, end)
+
+
+def store_source_user_sketches(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Build the hourly sketches of users per source from the raw tables and store them as a mart."""
+    return _store_mart(spark, hourly_source_user_sketches(spark, root), schemas.SOURCE_USER_SKETCHES, warehouse)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from clickmart.sources.versions import read_snapshot
 
 REPORT_TABLE = "load_report"
 JOURNAL_TABLE = "refresh_journal"
+LOAD_STEP = "load"
 
 FEED_OF_TABLE = {table: feed for feed, table in schemas.FEED_TABLE.items()}
 
@@ -253,7 +255,7 @@ def load_report(
     return write_report(plan, warehouse)
 
 
-# The refresh journal: one row per finished step of a refresh run.
+# The refresh journal: one row per finished step of a refresh run, with its start where it was timed.
 JOURNAL_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -261,6 +263,7 @@ JOURNAL_SCHEMA = T.StructType(
         T.StructField("end_date", T.DateType()),
         T.StructField("step", T.StringType()),
         T.StructField("detail", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
         T.StructField("recorded_at", T.TimestampType()),
     ]
 )
@@ -291,11 +294,16 @@ class RefreshRun:
         self.work_dir = f"{warehouse}/_runs/{self.run_id}"
         self.plan: LoadPlan | None = None
         self.rejected = 0
+        self.times: dict[str, tuple[dt.datetime, dt.datetime]] = {}
 
     def _record(self, step: str, detail: str = "") -> None:
-        row = [(self.run_id, self.start, self.end, step, detail, dt.datetime.now(dt.timezone.utc))]
+        self._record_all([(step, detail, None, dt.datetime.now(dt.timezone.utc))])
+
+    def _record_all(self, steps: list[tuple[str, str, dt.datetime | None, dt.datetime]]) -> None:
+        rows = [(self.run_id, self.start, self.end, *step) for step in steps]
         (
-            self.spark.createDataFrame(row, JOURNAL_SCHEMA)
+            self.spark.createDataFrame(rows, JOURNAL_SCHEMA)
+            .coalesce(1)
             .write.mode("append")
             .parquet(table_path(self.warehouse, JOURNAL_TABLE))
         )
@@ -331,6 +339,7 @@ class RefreshRun:
 
     def run(self) -> DataFrame:
         """Finish every step not yet recorded; returns (table_name, row_count) of tables written."""
+        began = dt.datetime.now(dt.timezone.utc)
         done = self.done_steps()
         if "started" not in done:
             self._record("started")
@@ -340,15 +349,17 @@ class RefreshRun:
         for table in pending:
             self._record(f"raw:{table}")
         write_report(plan, self.warehouse)
+        self.times[LOAD_STEP] = began, dt.datetime.now(dt.timezone.utc)
         raw = RawTables(self.spark, self.warehouse)
         written = {name: raw.table(name) for name in schemas.RAW_TABLES}
         self.rejected = plan.rejected_count()
         if self.rejected == 0:
-            marts = rebuild_marts(self.spark, raw, self.warehouse, f"{self.work_dir}/shared")
+            marts = rebuild_marts(self.spark, raw, self.warehouse, f"{self.work_dir}/shared", self.times)
             written.update(marts)
             self._record("finished", "marts rebuilt")
         else:
             self._record("failed", "archives rejected; marts kept")
+        self._record_all([(step, "", started, finished) for step, (started, finished) in self.times.items()])
         return row_counts(written)
 
 
@@ -417,6 +428,48 @@ def resume_refresh(
     return run.run()
 
 
+RUN_REPORT_TABLE = "refresh_report"
+RUN_REPORT_SCHEMA = (
+    "run long, start_date date, end_date date, step string, run_failed boolean, rows_written long, archives_loaded long, "
+    "archives_rejected long, members_skipped long, started_at timestamp, finished_at timestamp"
+)
+# The months that the first exports cover.
+FIRST_MONTHS = tuple(
+    (dt.date(2026, month, 1), dt.date(2026, month + 1, 1) - dt.timedelta(days=1)) for month in (2, 3, 4)
+)
+
+
+def refresh_report(
+    spark: SparkSession,
+    root: str,
+    ranges: Sequence[tuple[dt.date | None, dt.date | None]] = FIRST_MONTHS,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Refresh several date ranges one after the other and report each run's steps.
+
+    One row per run and step (the load and each mart) with its times and totals. ``run_failed`` is true for a
+    run that rejected an archive; it rebuilt no mart, so its marts have no rows and times. The report is
+    stored in the warehouse as ``refresh_report``, and again after every run, so an operator can follow it.
+    """
+    warehouse, _ = warehouse_for(spark, root, warehouse)
+    landing, rows = read_archives(spark, root), []
+    for number, (start, end) in enumerate(ranges, 1):
+        run = RefreshRun(spark, landing, warehouse, start, end)
+        written = {r.table_name: r.row_count for r in run.run().collect()}
+        loaded, skipped = spark.read.parquet(table_path(warehouse, REPORT_TABLE)).agg(
+            F.coalesce(F.sum("rows"), F.lit(0)), F.count_if(F.col("status") == "skipped")
+        ).first()
+        accepted = arc.archives_in_range(landing, start, end).count() - run.rejected
+        common = (number, start, end)
+        rows.append((*common, LOAD_STEP, run.rejected > 0, loaded, accepted, run.rejected, skipped, *run.times[LOAD_STEP]))
+        for name in schemas.MART_TABLES:
+            times = run.times.get(name, (None, None))
+            rows.append((*common, name, run.rejected > 0, written.get(name), None, None, None, *times))
+        report = spark.createDataFrame(rows, RUN_REPORT_SCHEMA).coalesce(1)
+        report.write.mode("overwrite").parquet(table_path(warehouse, RUN_REPORT_TABLE))
+    return spark.createDataFrame(rows, RUN_REPORT_SCHEMA)
+
+
 # Jobs over the landing folder of a table folder (``<root>/archive_objects.parquet``).
 
 

@@ -8,6 +8,8 @@ lost executor during a mart build then recomputes from those files, not from the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +56,23 @@ def mart_frames(pairs: DataFrame, devices: DataFrame, geos: DataFrame) -> dict[s
     }
 
 
-def rebuild_marts(spark: SparkSession, raw: RawTables, warehouse: str, work_dir: str) -> dict:
-    """Overwrite all five marts in ``warehouse``; returns the stored marts as DataFrames."""
+def rebuild_marts(
+    spark: SparkSession, raw: RawTables, warehouse: str, work_dir: str, times: dict | None = None
+) -> dict:
+    """Replace all five marts in ``warehouse``; returns the stored marts as DataFrames.
+
+    ``times`` receives when each mart was started and finished, by name.
+    """
     pairs, devices, geos = materialize_shared_inputs(spark, raw, work_dir)
     frames = mart_frames(pairs, devices, geos)
-    run_concurrently(
-        [lambda n=name, df=df: write_mart(df, warehouse, n) for name, df in frames.items()]
-    )
+    times = {} if times is None else times
+
+    def build(name: str) -> None:
+        started = dt.datetime.now(dt.timezone.utc)
+        write_mart(frames[name], warehouse, name)
+        times[name] = started, dt.datetime.now(dt.timezone.utc)
+
+    run_concurrently([lambda n=name: build(n) for name in frames])
     return {name: read_mart(spark, warehouse, name) for name in frames}
 
 

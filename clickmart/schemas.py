@@ -118,6 +118,9 @@ MART_TABLES = (
     HOURLY_REGION_BUYERS,
 )
 
+# Sketches of user ids per hour and source, from which distinct users of any period are estimated.
+SOURCE_USER_SKETCHES = "hourly_source_user_sketches"
+
 L = T.LongType()
 TS = T.TimestampType()
 
@@ -141,4 +144,7 @@ MART_SCHEMAS: dict[str, T.StructType] = {
     HOURLY_REGION_BUYERS: _struct(
         [("hour", TS), ("geo_country", S), ("geo_region_name", S), ("cnt_users", L)]
     ),
+    SOURCE_USER_SKETCHES: _struct(
+        [("hour", TS), ("utm_source", S), ("users_sketch", T.BinaryType())]
+    ),
 }

@@ -78,3 +78,26 @@ def test_erasure_completes_after_a_stop(spark, tables, scratch, monkeypatch, sto
     assert read_mart(spark, warehouse, HOURLY_EVENTS).count() == found[HOURLY_EVENTS].row_count
     again = erase.erase_accounts(spark, tables, ["u7", "x7"], warehouse)
     assert {r.removed_rows for r in again.collect()} == {0, None}
+
+
+def test_surplus_copies_are_removed(spark, scratch):
+    rows = [("e1", "a", 0), ("e1", "a", 2), ("e1", "a", 0), ("e1", "b", 1), ("e2", None, 1), ("e2", None, 0),
+            ("e3", "", 1), ("e3", None, 1), (None, "a", 0), (None, "a", 0), ("e4", "a", 2), ("e4", "a", 2)]
+    for table in RAW_TABLES:
+        schema = RAW_SCHEMAS[table]
+        column = "page_url_path" if table == LOCATION else "click_id"
+        values = [{"event_id": e, column: x, "input_file_name": FILES[f]} for e, x, f in rows]
+        spark.createDataFrame([tuple(v.get(n) for n in schema.fieldNames()) for v in values], schema).write.parquet(
+            f"{scratch}/in/{table}.parquet"
+        )
+    found = {r.table_name: r for r in erase.remove_duplicate_events(spark, f"{scratch}/in", f"{scratch}/wh").collect()}
+    left = Counter({("e1", "a", 0): 1, ("e1", "b", 1): 1, ("e2", None, 0): 1, ("e3", "", 1): 1, ("e3", None, 1): 1,
+                    (None, "a", 0): 2, ("e4", "a", 2): 1})
+    raw = RawTables(spark, f"{scratch}/wh")
+    for table, column in ((BROWSER, "click_id"), (LOCATION, "page_url_path")):
+        stored_rows = raw.table(table).select("event_id", column, "input_file_name").collect()
+        assert Counter((e, x, FILES.index(f)) for e, x, f in stored_rows) == left
+        assert (found[table].removed_rows, found[table].row_count, found[table].conflicting_events) == (4, 8, 2)
+    assert (found[GEO].removed_rows, found[DEVICE].row_count, found[GEO].conflicting_events) == (0, 12, None)
+    again = erase.remove_duplicate_events(spark, scratch, f"{scratch}/wh")
+    assert {r.removed_rows for r in again.collect()} == {0, None}

@@ -6,13 +6,14 @@ null ids, repeated rows and unreadable times.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 from collections import defaultdict
 
 import pytest
 
-from clickmart.operators import identities, journeys, journeys_sql
+from clickmart.operators import identities, journeys, journeys_sql, quality_sql
 from clickmart.operators.components import connected_components
 from clickmart.plans import jobs
 from clickmart.schemas import BROWSER, DEVICE, GEO, LOCATION, RAW_SCHEMAS
@@ -60,6 +61,7 @@ QUERIES = {
     "page_transitions": journeys_sql.PAGE_TRANSITIONS_SQL,
     "related_products": journeys_sql.RELATED_PRODUCTS_SQL,
     "visit_summary": journeys_sql.VISIT_SUMMARY_SQL,
+    "click_skew_report": quality_sql.CLICK_SKEW_SQL,
 }
 
 
@@ -135,3 +137,35 @@ def test_stitched_identities(spark, tmp_path, rows_per_task):
     }
     found = rows_of(identities.stitch_identities(RawTables(spark, str(tmp_path)).device, rows_per_task))
     assert len(found) == len(expected) and set(found) == expected
+
+
+def test_customer_profiles_sum_up_visits(spark, folder):
+    visits = {v.click_id: v for v in jobs.visit_summary(spark, folder).collect()}
+    person = {r.click_id: r.person_id for r in jobs.stitch_identities(spark, folder).collect()}
+    bought = duck(folder, f"""SELECT b.click_id, max({journeys_sql.TIME}) FROM raw_browser_events b
+        JOIN raw_location_events l ON b.event_id = l.event_id WHERE l.page_url_path = '/confirmation' GROUP BY ALL""")
+    bought = {click: time and time.replace(tzinfo=None) for click, time in bought}
+    people = defaultdict(list)
+    for click, visit in visits.items():
+        people[person.get(click, click)].append(visit)
+    expected = set()
+    for name, held in people.items():
+        tagged = min((v for v in held if v.utm_source), key=lambda v: (v.started_at, v.click_id), default=None)
+        times = [[v.started_at for v in held], [v.ended_at for v in held], [bought.get(v.click_id) for v in held]]
+        first, last, purchase = ([t for t in found if t] for found in times)
+        expected.add((
+            name, len(held), sum(v.purchases > 0 for v in held), sum(v.product_views for v in held),
+            sum(v.purchases for v in held), min(first, default=None), max(last, default=None), max(purchase, default=None),
+            tagged and tagged.utm_source, tagged and tagged.utm_campaign,
+        ))
+    assert set(rows_of(jobs.customer_profiles(spark, folder))) == expected
+
+
+def test_sketches_answer_periods_without_raw_rows(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    jobs.store_source_user_sketches(spark, tables, scratch)
+    for start, end in ((None, None), (dt.datetime(2026, 3, 1), dt.datetime(2026, 4, 1))):
+        exact = {r.utm_source: r.users for r in jobs.period_source_users(spark, tables, start, end).collect()}
+        found = jobs.period_source_users_from_sketches(spark, "no-such-folder", start, end, scratch).collect()
+        assert {r.utm_source for r in found} == set(exact)
+        assert all(abs(r.est_users - exact[r.utm_source]) <= 0.05 * exact[r.utm_source] for r in found)
