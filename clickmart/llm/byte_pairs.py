@@ -14,6 +14,7 @@ import base64
 import tempfile
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import duckdb
 import numpy as np
@@ -38,6 +39,8 @@ ENCODED_BYTES = 1 << 20
 KNOWN_WORDS = 600_000
 DECODED_TOKENS = 150_000
 LONG_WORD = 64
+# Words from this length on are known by a cryptographic hash.
+PATTERNED_WORD = 512
 LONG_ROWS = 4_000_000
 
 ENCODE_SQL = """
@@ -235,9 +238,11 @@ class Codec:
     def encode(self, piece: Slice) -> pa.Array:
         """The token ids of each text of a slice."""
         bounds = word_bounds(piece)
-        keys, first_seen, word = np.unique(
-            Keys(piece.data).of(bounds[:-1], bounds[1:]), return_index=True, return_inverse=True
-        )
+        keys = Keys(piece.data).of(bounds[:-1], bounds[1:])
+        # The keys of different words with a regular pattern can be equal from 1,024 bytes on.
+        for i in np.flatnonzero(np.diff(bounds) >= PATTERNED_WORD).tolist():
+            keys[i] = int.from_bytes(blake2b(piece.data[bounds[i] : bounds[i + 1]], digest_size=8).digest(), "little")
+        keys, first_seen, word = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         place = np.minimum(np.searchsorted(self.known, keys), max(0, len(self.known) - 1))

@@ -48,6 +48,8 @@ def ngram_counts(column: pa.Array) -> Iterator[np.ndarray]:
         data = _PLAIN[piece.data]
         blank = data == _BLANK
         kept = np.append(True, ~(blank[1:] & blank[:-1])) if len(data) else blank
+        starts = piece.offsets[:-1]
+        kept[starts[starts < len(data)]] = True  # Whatever the text before it ends with.
         offsets = np.append(0, np.cumsum(kept))[piece.offsets]
         data = data[kept].astype(np.uint32)
         pairs = data[:-1] * np.uint32(0x9E3779B1) + data[1:] * np.uint32(0x85EBCA6B)
@@ -92,14 +94,15 @@ def train_languages(
     """Centroids from the labelled rows of ``docs``; rows without a text or language are left out.
 
     About ``sample_per_language`` texts of each language, drawn by a hash of their ids, are turned into
-    vectors by Spark tasks and gathered; that bounds what training holds at any corpus size.
+    vectors by Spark tasks and gathered; that bounds what training holds at any corpus size. Without labelled
+    texts every text is ``und``.
     """
     labelled = docs.select(
         F.col(language_column).alias("lang"), drawn_share(F.col(id_column), seed).alias("draw"), F.col(text_column).alias("text")
     ).where("lang is not null and length(text) > 0")
     counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
     if not counts:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModel(np.array([UNDETERMINED]), np.zeros(DIMENSIONS), np.zeros((1, DIMENSIONS)), np.ones(1))
     limits = {r.lang: min(1.0, sample_per_language / r.n) for r in counts}
     limit = F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.col("lang"))
 

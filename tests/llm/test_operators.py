@@ -278,3 +278,24 @@ def test_empty_tables(spark):
         neighbours.nearest_neighbours(vectors, vectors),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_patterned_long_words_keep_their_tokens(spark):
+    word = "a"
+    while len(word) < 2048:  # A Thue-Morse word and its opposite have equal polynomial hashes.
+        word += word.translate(str.maketrans("ab", "ba"))
+    rows = [(0, word), (1, word.translate(str.maketrans("ab", "ba")))]
+    encoded = byte_pairs.encode_texts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), jobs.rank_file())
+    decoded = byte_pairs.decode_tokens(encoded, jobs.rank_file())
+    assert {(r.doc_id, r.decoded.decode()) for r in decoded.collect()} == set(rows)
+
+
+def test_a_text_has_one_language_score_wherever_it_stands(spark):
+    rows = [(0, "ends with a blank ", "en"), (1, " the river runs", "en"), (2, "", None), (3, " die alte Brücke", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.train_languages(docs)
+    together = {tuple(r) for r in languages.identify_languages(docs.coalesce(1), model).collect()}
+    assert together == {tuple(r) for i in range(4) for r in languages.identify_languages(docs.where(f"doc_id = {i}"), model).collect()}
+    unknown = languages.train_languages(docs.where("lang is null"))
+    assert {r.lang_pred for r in languages.identify_languages(docs, unknown).collect()} == {"und"}
+    assert languages.identify_languages(docs.limit(0), unknown).count() == 0
