@@ -3,8 +3,8 @@
 The landing folder is read as a file stream of ``archive_objects`` rows, oldest files first. Each
 micro-batch is loaded exactly as ``clickmart.plans.load`` loads a range: objects dated outside the
 range are ignored, every line is validated before any write, a rejected archive changes nothing, and
-each accepted archive replaces its earlier rows feed by feed. When a key arrives again its later
-content replaces the earlier rows; within one batch the latest ``last_modified`` wins.
+each accepted archive replaces its earlier rows feed by feed. When a key arrives again its later content
+replaces the earlier rows, also within one batch, so the tables do not depend on how arrivals are batched.
 
 Replacing whole archives makes every batch idempotent, so a batch replayed after a restart loads
 nothing twice, and the stream's checkpoint makes sure no batch is skipped. Rejected archives are
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart import schemas
@@ -35,12 +35,10 @@ def archive_stream(spark: SparkSession, folder: str, max_files: int = 1) -> Data
     )
 
 
-def latest_per_key(objects: DataFrame) -> DataFrame:
-    """One row per object key: the one with the latest last_modified."""
-    latest = F.max(F.struct("last_modified", "size_bytes", "content")).alias("o")
-    return objects.groupBy("object_key").agg(latest).select(
-        "object_key", "o.size_bytes", "o.last_modified", "o.content"
-    )
+def in_arrival_order(objects: DataFrame) -> DataFrame:
+    """Add ``arrival``: 1 for the first object of each key, 2 for the next one with that key, and so on."""
+    order = Window.partitionBy("object_key").orderBy("last_modified", "size_bytes", "content")
+    return objects.withColumn("arrival", F.row_number().over(order))
 
 
 class ArchiveLoadStep:
@@ -58,12 +56,20 @@ class ArchiveLoadStep:
         configure(self.spark)
         work = f"{self.warehouse}/_stream_load/{batch_id}"
         landed = f"{work}/objects"
-        latest_per_key(batch).write.mode("overwrite").parquet(landed)
-        objects = self.spark.read.schema(schemas.ARCHIVE_SCHEMA).parquet(landed)
-        plan = loading.LoadPlan(self.spark, objects, self.start, self.end, work)
-        loading.write_load_tables(plan, self.warehouse, schemas.RAW_TABLES)
+        in_arrival_order(batch).write.mode("overwrite").parquet(landed)
+        objects = self.spark.read.parquet(landed)
+        # An archive that arrived twice is loaded twice, as it would be in two batches: a broken second one
+        # is rejected and leaves the first. Other archives all belong to the first round.
+        findings = None
+        for arrival in range(1, (objects.agg(F.max("arrival")).first()[0] or 0) + 1):
+            landing = objects.where(F.col("arrival") == arrival).drop("arrival")
+            plan = loading.LoadPlan(self.spark, landing, self.start, self.end, f"{work}/{arrival}")
+            loading.write_load_tables(plan, self.warehouse, schemas.RAW_TABLES)
+            findings = plan.validation if findings is None else findings.unionByName(plan.validation)
+        if findings is None:
+            return
         (
-            plan.validation.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            findings.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")

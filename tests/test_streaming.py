@@ -1,11 +1,18 @@
 """Streamed marts after a batch that stopped part way and was replayed."""
 
+import datetime as dt
+import io
+import json
+import zipfile
+
 import pytest
 from compare import assert_same_rows, rows_of
 
 from clickmart import schemas
 from clickmart.plans.rebuild import mart_frames, materialize_shared_inputs
-from clickmart.sources.tables import RawTables
+from clickmart.plans import load
+from clickmart.sources.tables import RawTables, table_path
+from clickmart.streaming.archives import ArchiveLoadStep
 from clickmart.streaming import marts as streaming
 
 
@@ -51,3 +58,35 @@ def test_replay_after_stop_equals_rebuild(spark, scratch, monkeypatch):
     rebuilt = mart_frames(*materialize_shared_inputs(spark, raw, f"{scratch}/shared"))
     for name in streaming.MART_INPUTS:
         assert_same_rows(rows_of(streaming.stored_mart(spark, scratch, name)), rows_of(rebuilt[name]))
+
+
+def _archive(lines):
+    """A made-up archive with one browser member."""
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w") as archive:
+        archive.writestr("browser_events.jsonl", "\n".join(lines))
+    return file.getvalue()
+
+
+def test_archives_do_not_depend_on_batches(spark, scratch):
+    """A key arrives well, corrected and then broken; another arrives broken and then well."""
+    keys = [f"year=2024/month=03/day=01/{name}.zip" for name in "abc"]
+    good, corrected, broken = [[json.dumps({"event_id": e}) for e in events] for events in ("12", "3", "4")]
+    broken.append("{")
+    arrivals = [(keys[0], good), (keys[1], broken), (keys[0], corrected), (keys[2], good), (keys[1], good), (keys[0], broken)]
+    rows = [(key, 1, dt.datetime(2024, 3, 1, i), bytearray(_archive(lines))) for i, (key, lines) in enumerate(arrivals)]
+    expected = {("3", keys[0]), *((e, key) for e in "12" for key in keys[1:])}
+    for batches in ([rows], [rows[:2], rows[2:]], [rows, rows]):
+        warehouse = f"{scratch}/{len(batches)}-{len(batches[0])}"
+        step = ArchiveLoadStep(spark, warehouse, None, None)
+        for number, batch in enumerate(batches):
+            step(spark.createDataFrame(batch, schemas.ARCHIVE_SCHEMA), number)
+        stored = RawTables(spark, warehouse).browser.select("event_id", "input_file_name").collect()
+        assert sorted(map(tuple, stored)) == sorted(expected)
+
+    landing, last = f"{scratch}/landing", {row[0]: row for row, (_, lines) in zip(rows, arrivals) if lines is not broken}
+    spark.createDataFrame(list(last.values()), schemas.ARCHIVE_SCHEMA).write.parquet(table_path(landing, schemas.ARCHIVES))
+    for table in schemas.RAW_TABLES:
+        spark.createDataFrame([], schemas.RAW_SCHEMAS[table]).write.parquet(table_path(landing, table))
+    load.load_range(spark, landing, warehouse=f"{scratch}/range")
+    assert_same_rows(rows_of(RawTables(spark, f"{scratch}/range").browser), rows_of(RawTables(spark, warehouse).browser))
