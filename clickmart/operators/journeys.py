@@ -15,11 +15,15 @@ from clickmart.operators.dedup import device_per_click, geo_per_click, nulls_las
 from clickmart.operators.enrich import events_with_device, events_with_page
 from clickmart.operators.identities import stitch_identities
 from clickmart.operators.ranges import PART, in_ranges
+from clickmart.operators.skew import hot_keys, salted_join
 from clickmart.session import store_rows
 
 # Products of one visit that are paired in one task; a larger visit is split into blocks of about this size.
 PAIRED_PRODUCTS = 1_000
 
+# What a step of a visit is, in the order of steps.
+STEP_ORDER = ["click_id", "event_time", "event_id", "page_url_path"]
+
 
 def last_touch_purchases(
     browser: DataFrame, location: DataFrame, device: DataFrame, partitions: int | None = None
@@ -68,18 +72,23 @@ def last_touch_purchases(
     return credited.unionByName(untimed).groupBy(hour, "utm_source", "utm_campaign").agg(F.sum("purchases").alias("purchases"))
 
 
+def visit_steps(browser: DataFrame, location: DataFrame) -> DataFrame:
+    """The distinct events and pages of each visit that have a readable time."""
+    pairs = events_with_page(
+        browser.where(F.col("click_id").isNotNull()), location.where(F.col("page_url_path").isNotNull())
+    )
+    steps = pairs.withColumn("event_time", parse_event_time("event_timestamp")).select(*STEP_ORDER)
+    return steps.where("event_time IS NOT NULL").distinct()
+
+
 def page_transitions(browser: DataFrame, location: DataFrame, partitions: int | None = None) -> DataFrame:
     """How often one page follows another in a visit: ``from_page, to_page, transitions, visits``.
 
     A visit's steps are its distinct events and pages with a readable time, in order of time, event id and
     page. The last step of a visit leads to null.
     """
-    order = ["click_id", "event_time", "event_id", "page_url_path"]
-    pairs = events_with_page(
-        browser.where(F.col("click_id").isNotNull()), location.where(F.col("page_url_path").isNotNull())
-    )
-    steps = pairs.withColumn("event_time", parse_event_time("event_timestamp")).select(*order)
-    rows = in_ranges(steps.where("event_time IS NOT NULL").distinct(), order, partitions)
+    order = STEP_ORDER
+    rows = in_ranges(visit_steps(browser, location), order, partitions)
 
     first = F.min(F.struct(*order[1:]))["page_url_path"]
     starts = rows.groupBy("click_id", PART).agg(first.alias("first_page"))
@@ -207,3 +216,53 @@ def customer_profiles(browser: DataFrame, location: DataFrame, device: DataFrame
         .select("*", F.col("first.utm_source").alias("first_source"), F.col("first.utm_campaign").alias("first_campaign"))
         .drop("first")
     )
+
+
+def checkout_funnel(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
+    """Visits per device type that reach a product page, then the cart, the checkout and a purchase.
+
+    ``device_type, stage, visits, share``: a visit reaches a stage with a page of it after it reached the stage
+    before, whatever lies between. ``share`` is relative to the first stage. Each stage keeps one row per visit,
+    the first place where it was reached; the steps of busy visits are spread over several tasks.
+    """
+    page = F.col("page_url_path")
+    stage = F.when(is_product_view(page), 1).when(page == "/cart", 2).when(page == "/checkout", 3).when(is_purchase(page), 4)
+    steps = store_rows(visit_steps(browser, location).withColumn("stage", stage), "visit-steps")
+    place = F.struct(*STEP_ORDER[1:])
+    reached = steps.where("stage = 1").groupBy("click_id").agg(F.min(place).alias("reached"))
+    stages = reached.select("click_id", F.lit(1).alias("stage"))
+    for number in (2, 3, 4):
+        pages = steps.where(F.col("stage") == number)
+        after = salted_join(pages, reached, "click_id", hot_keys(pages, "click_id"), ["event_id"]).where(place > F.col("reached"))
+        reached = store_rows(after.groupBy("click_id").agg(F.min(place).alias("reached")), "funnel-stage")
+        stages = stages.unionByName(reached.select("click_id", F.lit(number).alias("stage")))
+
+    # Every visit counts once with stage 0, so that device types without a product view have rows too.
+    visits = steps.select("click_id", F.lit(0).alias("stage")).distinct().unionByName(stages)
+    types = visits.join(device_per_click(device).select("click_id", "device_type"), "click_id", "left").groupBy("device_type")
+    counts = types.agg(F.array(*[F.count_if(F.col("stage") == n) for n in (1, 2, 3, 4)]).alias("visits"))
+    rows = counts.select("device_type", F.col("visits")[0].alias("first"), F.posexplode("visits").alias("stage", "visits"))
+    return rows.select(
+        "device_type", (F.col("stage") + 1).cast("long").alias("stage"), "visits", F.try_divide("visits", "first").alias("share")
+    )
+
+
+def weekly_retention(browser: DataFrame, location: DataFrame, device: DataFrame) -> DataFrame:
+    """How many users of each first week come back and buy in later weeks.
+
+    ``cohort_week, weeks_later, cohort_users, active_users, buyers, retention``. Weeks start on Monday, UTC.
+    A user has one row per active week before anything is sorted or joined.
+    """
+    rows = events_with_device(browser, location, device).where(F.col("user_custom_id").isNotNull())
+    week = F.date_trunc("week", parse_event_time("event_timestamp")).cast("date")
+    active = rows.groupBy("user_custom_id", week.alias("week")).agg(F.max(is_purchase("page_url_path")).alias("bought"))
+    first = F.min("week").over(Window.partitionBy("user_custom_id"))
+    cohorts = active.where("week IS NOT NULL").withColumn("cohort_week", first).groupBy(
+        "cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("long").alias("weeks_later")
+    )
+    counts = cohorts.agg(F.count(F.lit(1)).alias("active_users"), F.count_if("bought").alias("buyers"))
+    users = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", users).select(
+        "cohort_week", "weeks_later", "cohort_users", "active_users", "buyers",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )

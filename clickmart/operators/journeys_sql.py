@@ -78,3 +78,45 @@ LEFT JOIN places l ON l.click_id = c.click_id AND l.place = l.places
 LEFT JOIN places s ON s.click_id = c.click_id AND s.tagged = 1 AND s.utm_source IS NOT NULL
 LEFT JOIN kept_device d ON d.click_id = c.click_id
 LEFT JOIN kept_geo g ON g.click_id = c.click_id"""
+
+CHECKOUT_FUNNEL_SQL = f"""
+WITH {KEPT_DEVICE_CTE},
+steps AS (
+  SELECT click_id, page, row_number() OVER (PARTITION BY click_id ORDER BY t, event_id, page) AS place
+  FROM (SELECT DISTINCT b.click_id, {TIME} AS t, b.event_id, l.page_url_path AS page
+        FROM raw_browser_events b JOIN raw_location_events l ON b.event_id = l.event_id
+        WHERE b.click_id IS NOT NULL AND l.page_url_path IS NOT NULL)
+  WHERE t IS NOT NULL),
+one AS (SELECT click_id, min(place) AS since FROM steps WHERE starts_with(page, '/product_') GROUP BY ALL),
+two AS (SELECT s.click_id, min(place) AS since FROM steps s JOIN one r ON s.click_id = r.click_id AND place > since
+        WHERE page = '/cart' GROUP BY ALL),
+three AS (SELECT s.click_id, min(place) AS since FROM steps s JOIN two r ON s.click_id = r.click_id AND place > since
+          WHERE page = '/checkout' GROUP BY ALL),
+four AS (SELECT DISTINCT s.click_id FROM steps s JOIN three r ON s.click_id = r.click_id AND place > since
+         WHERE page = '/confirmation'),
+visits AS (
+  SELECT DISTINCT s.click_id, d.device_type FROM steps s LEFT JOIN kept_device d ON s.click_id = d.click_id),
+counts AS (
+  SELECT device_type, unnest([1, 2, 3, 4]) AS stage,
+         unnest([count(*) FILTER (click_id IN (SELECT click_id FROM one)),
+                 count(*) FILTER (click_id IN (SELECT click_id FROM two)),
+                 count(*) FILTER (click_id IN (SELECT click_id FROM three)),
+                 count(*) FILTER (click_id IN (SELECT click_id FROM four))]) AS visits,
+         count(*) FILTER (click_id IN (SELECT click_id FROM one)) AS first
+  FROM visits GROUP BY device_type)
+SELECT device_type, stage, visits, CASE WHEN first > 0 THEN visits / first END AS share FROM counts"""
+
+WEEKLY_RETENTION_SQL = f"""
+WITH {KEPT_DEVICE_CTE},
+weeks AS (
+  SELECT d.user_custom_id, CAST(date_trunc('week', {TIME}) AS DATE) AS week,
+         bool_or(coalesce(l.page_url_path = '/confirmation', false)) AS bought
+  FROM raw_browser_events b JOIN raw_location_events l ON b.event_id = l.event_id
+  JOIN kept_device d ON b.click_id = d.click_id
+  WHERE d.user_custom_id IS NOT NULL GROUP BY ALL),
+firsts AS (SELECT user_custom_id, min(week) AS cohort_week FROM weeks GROUP BY ALL),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM firsts GROUP BY ALL)
+SELECT f.cohort_week, (w.week - f.cohort_week) // 7 AS weeks_later, any_value(cohort_users) AS cohort_users,
+       count(*) AS active_users, count(*) FILTER (w.bought) AS buyers, count(*) / any_value(cohort_users) AS retention
+FROM weeks w JOIN firsts f USING (user_custom_id) JOIN sizes s ON f.cohort_week = s.cohort_week
+WHERE w.week IS NOT NULL GROUP BY ALL"""

@@ -151,3 +151,23 @@ def click_skew(browser: DataFrame, location: DataFrame, device: DataFrame, k: in
         part = top.select(F.lit(kind).alias("kind"), rank.alias("rank"), "id", "rows", (F.col("rows") / total).alias("share"))
         found = part if found is None else found.unionByName(part)
     return found
+
+
+def label_spellings(browser: DataFrame, location: DataFrame) -> DataFrame:
+    """Spellings of one label that split dashboard figures: ``field, label, spelling, rows``.
+
+    Values are one label if they differ only in case, in white space around them or, for pages, in trailing
+    slashes. Only labels with several spellings are listed, under the most frequent of them. Rows are counted per
+    combination of values first, so each is read once for all four fields.
+    """
+    fields = ["browser_name", "utm_source", "utm_campaign", "page_url_path"]
+    counts = events_with_page(browser, location).groupBy(*fields).agg(F.count(F.lit(1)).alias("rows"))
+    values = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("spelling")) for f in fields]))
+    spellings = counts.select(values, "rows").where("spelling IS NOT NULL").groupBy("field", "spelling").agg(F.sum("rows").alias("rows"))
+    plain = F.lower(F.btrim("spelling", F.lit(" \t\r\n")))
+    key = F.when(F.col("field") == "page_url_path", F.rtrim(plain, F.lit("/"))).otherwise(plain)
+    keyed = spellings.withColumn("_key", key)
+    labels = keyed.groupBy("field", "_key").agg(
+        F.count(F.lit(1)).alias("_spellings"), F.min_by("spelling", F.struct(-F.col("rows"), "spelling")).alias("label")
+    )
+    return keyed.join(labels.where("_spellings > 1"), ["field", "_key"]).select("field", "label", "spelling", "rows")

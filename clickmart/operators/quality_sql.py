@@ -61,3 +61,16 @@ counts AS (
 SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY rows DESC, id NULLS LAST) AS rank, id, rows,
        rows / (SELECT count(*) FROM rows) AS share
 FROM counts QUALIFY rank <= 10"""
+
+LABEL_SPELLINGS_SQL = """
+WITH rows AS (
+  SELECT b.browser_name, l.utm_source, l.utm_campaign, l.page_url_path
+  FROM raw_browser_events b JOIN raw_location_events l ON b.event_id = l.event_id),
+counts AS (
+  SELECT field, spelling, count(*) AS rows,
+         lower(trim(spelling, E' \\t\\r\\n')) AS plain
+  FROM (UNPIVOT rows ON browser_name, utm_source, utm_campaign, page_url_path INTO NAME field VALUE spelling)
+  GROUP BY ALL),
+keyed AS (SELECT *, CASE WHEN field = 'page_url_path' THEN rtrim(plain, '/') ELSE plain END AS key FROM counts)
+SELECT field, first_value(spelling) OVER (PARTITION BY field, key ORDER BY rows DESC, spelling) AS label, spelling, rows
+FROM keyed QUALIFY count(*) OVER (PARTITION BY field, key) > 1"""

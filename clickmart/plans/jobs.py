@@ -413,3 +413,21 @@ def period_source_users_from_sketches(
 def store_source_user_sketches(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     """Build the hourly sketches of users per source from the raw tables and store them as a mart."""
     return _store_mart(spark, hourly_source_user_sketches(spark, root), schemas.SOURCE_USER_SKETCHES, warehouse)
+
+
+def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per device type that get from a product page to cart, checkout and purchase."""
+    r = _raw(spark, root)
+    return journeys.checkout_funnel(r.browser, r.location, r.device)
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each first week come back and buy in later weeks."""
+    r = _raw(spark, root)
+    return journeys.weekly_retention(r.browser, r.location, r.device)
+
+
+def label_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of browsers, sources, campaigns and pages that split dashboard figures."""
+    r = _raw(spark, root)
+    return quality.label_spellings(r.browser, r.location)

@@ -32,7 +32,7 @@ def write_rows(spark, folder, table, rows):
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     draw = random.Random(11)
-    pages = ["/confirmation", "/home", "/cart", None, "/products", *(f"/product_{i}" for i in range(25))]
+    pages = ["/confirmation", "/home", "/cart", "/checkout", "/Home/ ", "/", "", None, "/products", *(f"/product_{i}" for i in range(25))]
     times = [f"2024-03-01 1{h}:00:0{s}" for h in range(4) for s in range(5)] + ["n/a", None, "2024-03-01T10:00:00Z"]
     visits = ["huge"] * 6 + [f"c{i}" for i in range(25)] + [None]
     browser = [
@@ -42,7 +42,7 @@ def folder(spark, tmp_path_factory):
     ]
     location = [
         dict(event_id=f"e{draw.randrange(500)}", page_url_path=draw.choice(pages),
-             utm_source=draw.choice([None, None, "ads", "mail"]), utm_campaign=draw.choice([None, "a", "b"]))
+             utm_source=draw.choice([None, None, "ads", "Ads ", "mail"]), utm_campaign=draw.choice([None, "a", "b"]))
         for _ in range(700)
     ]
     device = [
@@ -62,6 +62,9 @@ QUERIES = {
     "related_products": journeys_sql.RELATED_PRODUCTS_SQL,
     "visit_summary": journeys_sql.VISIT_SUMMARY_SQL,
     "click_skew_report": quality_sql.CLICK_SKEW_SQL,
+    "checkout_funnel": journeys_sql.CHECKOUT_FUNNEL_SQL,
+    "weekly_retention": journeys_sql.WEEKLY_RETENTION_SQL,
+    "label_spellings": quality_sql.LABEL_SPELLINGS_SQL,
 }
 
 
