@@ -35,7 +35,7 @@ BLANK_AFTER_WORD = re.compile(f"(?<=[^{WHITE_SPACE}])(?= )")
 # that a task remembers, and the length from which a word is not remembered.
 BLOCK = 1 << 20
 ROWS = 500
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 700_000
 LONG_WORD = 200
 
 
