@@ -244,7 +244,8 @@ def decode_pieces(rows: DataFrame, model_file: str, ids_column: str = "token_ids
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = load_model(model)
         for batch in batches:
-            decoded = pa.array([library.decode(ids.as_py() or []) for ids in batch.column(len(kept))], pa.string())
+            lists = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in batch.column(len(kept)))
+            decoded = pa.array([library.decode(ids) for ids in lists], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], decoded], [*kept, "decoded"])
 
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
