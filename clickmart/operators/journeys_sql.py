@@ -120,3 +120,19 @@ SELECT f.cohort_week, (w.week - f.cohort_week) // 7 AS weeks_later, any_value(co
        count(*) AS active_users, count(*) FILTER (w.bought) AS buyers, count(*) / any_value(cohort_users) AS retention
 FROM weeks w JOIN firsts f USING (user_custom_id) JOIN sizes s ON f.cohort_week = s.cohort_week
 WHERE w.week IS NOT NULL GROUP BY ALL"""
+
+DASHBOARD_CUBE_SQL = f"""
+WITH {KEPT_DEVICE_CTE},
+rows AS (
+  SELECT CAST({TIME} AS DATE) AS day, b.browser_name, d.device_type, l.utm_source, l.utm_campaign,
+         d.user_custom_id, l.page_url_path
+  FROM raw_browser_events b JOIN raw_location_events l ON b.event_id = l.event_id
+  JOIN kept_device d ON b.click_id = d.click_id)
+SELECT concat_ws(',', CASE WHEN grouping(day) = 0 THEN 'day' END,
+                 CASE WHEN grouping(browser_name) = 0 THEN 'browser_name' END,
+                 CASE WHEN grouping(device_type) = 0 THEN 'device_type' END,
+                 CASE WHEN grouping(utm_source) = 0 THEN 'utm_source' END,
+                 CASE WHEN grouping(utm_campaign) = 0 THEN 'utm_campaign' END) AS grouped_by,
+       day, browser_name, device_type, utm_source, utm_campaign, count(*) AS events,
+       count(*) FILTER (page_url_path = '/confirmation') AS purchases, count(DISTINCT user_custom_id) AS users
+FROM rows GROUP BY CUBE (day, browser_name, device_type, utm_source, utm_campaign)"""

@@ -8,7 +8,7 @@ history and part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.session import materialize
@@ -16,7 +16,7 @@ from clickmart.session import materialize
 PART = "_part"
 
 
-def in_ranges(rows: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+def in_ranges(rows: DataFrame, order: list[str] | list[Column], partitions: int | None = None) -> DataFrame:
     """``rows`` with the number of their range in ``_part``; ranges follow each other in ``order``.
 
     Rows that are equal in ``order`` share a range. The session's shuffle settings decide on the number of

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickmart import schemas
 from clickmart.functions.timeparse import event_hour, parse_event_time
-from clickmart.operators import attribution, dedup, enrich, identities, journeys, quality
+from clickmart.operators import attribution, cube, dedup, enrich, identities, journeys, quality, source_chain
 from clickmart.plans import analytics, dashboard, marts
 from clickmart.plans.rebuild import rebuild_marts, row_counts
 from clickmart.session import configure, new_run_dir, run_concurrently, store_rows
@@ -431,3 +431,15 @@ def label_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Spellings of browsers, sources, campaigns and pages that split dashboard figures."""
     r = _raw(spark, root)
     return quality.label_spellings(r.browser, r.location)
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Events, purchases and distinct users for every combination of the dashboard's filters."""
+    r = _raw(spark, root)
+    return cube.dashboard_cube(r.browser, r.location, r.device)
+
+
+def source_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases shared among all traffic sources on the way to them."""
+    r = _raw(spark, root)
+    return source_chain.source_attribution(r.browser, r.location, r.device)

@@ -63,6 +63,7 @@ QUERIES = {
     "visit_summary": journeys_sql.VISIT_SUMMARY_SQL,
     "click_skew_report": quality_sql.CLICK_SKEW_SQL,
     "checkout_funnel": journeys_sql.CHECKOUT_FUNNEL_SQL,
+    "dashboard_cube": journeys_sql.DASHBOARD_CUBE_SQL,
     "weekly_retention": journeys_sql.WEEKLY_RETENTION_SQL,
     "label_spellings": quality_sql.LABEL_SPELLINGS_SQL,
 }
