@@ -3,7 +3,9 @@
 Distinct vectors are dealt to shards by hash. Each shard becomes a directed graph: vectors are inserted in
 growing batches, a greedy search over the graph so far proposes neighbours, and pruning keeps an edge
 only if no kept neighbour is clearly closer to its end than the vector itself. That leaves a few diverse edges
-per vector. A query runs a beam search in every shard, and the best of all shards are its neighbours.
+per vector. A query runs a beam search in every shard, and the best of all shards are its neighbours. Vectors
+that point the same way share a place in the graph, as they would prune each other away; a search that finds the place
+scores all of them.
 
 Shards and blocks of queries have fixed sizes, so no task grows with the table.
 """
@@ -25,7 +27,10 @@ EDGES = 32
 BEAM = 64
 # Edges may be longer than the shortest way by this factor; larger values keep more of them.
 RELAXED = 1.2
+# Unit vectors closer than this point the same way but for rounding.
+SAME_DIRECTION = 1e-6
 _CHUNK = 512
+_SCORED = 1 << 16
 
 
 class Graph(NamedTuple):
@@ -118,7 +123,24 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     exact = vectors.astype(np.float64)
-    return (exact / np.linalg.norm(exact, axis=1, keepdims=True)).astype(np.float32)
+    return exact / np.linalg.norm(exact, axis=1, keepdims=True)
+
+
+def by_direction(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which vectors of one direction are neighbours, and where each direction starts in it.
+
+    Equal directions have almost equal products with any fixed vector. A direction may still be split where
+    another one has the same product; its parts are then places of their own.
+    """
+    order = np.argsort(unit @ np.random.default_rng(1).normal(size=unit.shape[1]), kind="stable")
+    apart = np.linalg.norm(np.diff(unit[order], axis=0), axis=1) > SAME_DIRECTION
+    return order, np.flatnonzero(np.concatenate([[True], apart]))
+
+
+def _repeated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and the running number within it."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def nearest_neighbours(
@@ -153,21 +175,23 @@ def nearest_neighbours(
     dealt = distinct.join(F.broadcast(counts), "length").withColumn("shard", F.pmod(F.xxhash64("vector"), "shards").cast("int"))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        original = _matrix(rows["vector"])
-        graph = build_graph(_unit(original))
+        unit = _unit(_matrix(rows["vector"]))
+        order, first = by_direction(unit)
+        rows = rows.iloc[order]
+        graph = build_graph(unit[order[first]].astype(np.float32))
         ids = rows["ids"].map(list)
         copies = np.full((len(rows), k + 1), -1, dtype=np.int64)
         for i, own in enumerate(ids):
             copies[i, : len(own)] = own
         held = np.array([len(own) for own in ids], dtype=np.int32)
-        parts = [original, graph.edges.astype(np.int32), copies, held]
+        parts = [_matrix(rows["vector"]), first, graph.edges.astype(np.int32), copies, held]
         return pd.DataFrame(
             [[rows["length"].iloc[0], rows["shard"].iloc[0], graph.entry, *[p.tobytes() for p in parts]]],
-            columns=["length", "shard", "entry", "vectors", "edges", "copies", "held"],
+            columns=["length", "shard", "entry", "vectors", "first", "edges", "copies", "held"],
         )
 
     graphs = dealt.groupBy("length", "shard").applyInPandas(
-        build, "length int, shard int, entry int, vectors binary, edges binary, copies binary, held binary"
+        build, "length int, shard int, entry int, vectors binary, first binary, edges binary, copies binary, held binary"
     )
     graphs = store_rows(graphs, "vector-graphs")
 
@@ -186,28 +210,38 @@ def nearest_neighbours(
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     )
 
+    def best_of(own: np.ndarray, a: np.ndarray, b: np.ndarray, copies: np.ndarray, held: np.ndarray) -> pd.DataFrame:
+        """The best ``k`` per query of pairs of a query and a vector, the vector standing for all its copies."""
+        score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+        at, nth = _repeated(held)
+        out = pd.DataFrame({"query_id": own[at], "vec_id": copies[at, nth], "score": score[at]})
+        out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return out.groupby("query_id").head(k)
+
     def search(batches):
         for batch in batches:
             for row in batch.itertuples():
                 original = np.frombuffer(row.vectors, dtype=np.float32).reshape(-1, row.length)
-                edges = np.frombuffer(row.edges, dtype=np.int32).reshape(len(original), -1)
+                first = np.frombuffer(row.first, dtype=np.int64)
+                members = np.diff(first, append=len(original))
+                edges = np.frombuffer(row.edges, dtype=np.int32).reshape(len(first), -1)
                 copies = np.frombuffer(row.copies, dtype=np.int64).reshape(len(original), -1)
                 held = np.frombuffer(row.held, dtype=np.int32)
-                graph = Graph(_unit(original), edges, row.entry)
+                graph = Graph(_unit(original[first]).astype(np.float32), edges, row.entry)
                 ids = np.frombuffer(row.query_ids, dtype=np.int64)
                 asked = np.frombuffer(row.query_vectors, dtype=np.float32).reshape(-1, row.length)
                 for start in range(0, len(ids), _CHUNK):
                     own, wanted = ids[start : start + _CHUNK], asked[start : start + _CHUNK]
-                    found, _ = beam_search(graph, _unit(wanted), BEAM)
+                    found, _ = beam_search(graph, _unit(wanted).astype(np.float32), BEAM)
                     line, column = np.nonzero(found >= 0)
-                    hit = found[line, column]
-                    a, b = wanted[line].astype(np.float64), original[hit].astype(np.float64)
-                    score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
-                    times = held[hit]
-                    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                    out = pd.DataFrame({"query_id": np.repeat(own[line], times), "vec_id": copies[np.repeat(hit, times), nth], "score": np.repeat(score, times)})
-                    out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-                    yield out.groupby("query_id").head(k)
+                    place = found[line, column]
+                    # Places are scored in pieces of about equal size, however many vectors share one.
+                    ends = np.cumsum(members[place])
+                    for piece in np.split(np.arange(len(place)), np.flatnonzero(np.diff(ends // _SCORED)) + 1):
+                        at, nth = _repeated(members[place[piece]])
+                        query, hit = line[piece][at], first[place[piece]][at] + nth
+                        a, b = wanted[query].astype(np.float64), original[hit].astype(np.float64)
+                        yield best_of(own[query], a, b, copies[hit], held[hit])
 
     searched = packed.join(graphs, ["length", "shard"]).repartition(F.col("shard"), F.xxhash64("query_ids"))
     found = searched.mapInPandas(search, "query_id long, vec_id long, score double")

@@ -198,6 +198,20 @@ def test_nearest_neighbours(spark):
     assert hits >= 0.9 * 5 * 30
 
 
+@pytest.mark.parametrize("alike", [8, 300])
+def test_vectors_of_one_direction(spark, alike):
+    rng = np.random.default_rng(3)
+    vectors = np.concatenate([rng.uniform(0.01, 9, size=(alike, 1)) * rng.normal(size=24), rng.normal(size=(900, 24))]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = defaultdict(list)
+    for r in neighbours.nearest_neighbours(table, table.where(f"vec_id < {alike}"), shard_vectors=500).collect():
+        found[r.query_id].append(r)
+    assert len(found) == alike
+    for rows in found.values():
+        assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4, 5]
+        assert all(r.vec_id < alike and r.score > 1 - 1e-9 for r in rows)
+
+
 def test_licences(docs, rows):
     phrases = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
     for r in licences.find_notices(docs).collect():
