@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm.rows import placed
@@ -50,16 +50,18 @@ def pack_sequences(encoded: DataFrame, end_token: int, length: int = SEQUENCE_TO
     """``tokens, doc_ids``: the documents of each partition one after the other, cut into sequences.
 
     An end token follows every document and fills the last sequence of a partition. ``tokens`` holds ``length``
-    little-endian 16-bit ids. ``doc_ids`` lists the documents that a sequence holds tokens of.
+    little-endian 16-bit ids, compressed with zstd as they are stored and shuffled. ``doc_ids`` lists the documents that a sequence holds tokens of.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, docs = np.zeros(0, dtype="<u2"), np.zeros(0, dtype=np.int64)
+        compress = pa.Codec("zstd", 3).compress
 
         def cut(whole: int) -> pa.RecordBatch:
             rows, own = tokens[: whole * length].reshape(whole, length), docs[: whole * length].reshape(whole, length)
             held = pa.array([own[i][np.flatnonzero(np.diff(own[i], prepend=own[i][0] - 1))] for i in range(whole)], pa.list_(pa.int64()))
-            return pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), held], ["tokens", "doc_ids"])
+            packed = pa.array([compress(r.tobytes(), asbytes=True) for r in rows], pa.binary())
+            return pa.RecordBatch.from_arrays([packed, held], ["tokens", "doc_ids"])
 
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
@@ -109,8 +111,11 @@ def write_training_order(
     def slot_of(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
 
+    folder = qualified(encoded.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _files(folder)
+        unpack = lambda record: pa.decompress(record, decompressed_size=2 * length, codec="zstd", asbytes=True)
         shard, out, partial = None, None, None
 
         def finish() -> None:
@@ -118,7 +123,7 @@ def write_training_order(
             files.move(partial, f"{root}/shard-{shard:06d}.bin")
 
         for batch in batches:
-            slots, tokens = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            slots, tokens = batch.column(0).to_numpy(), [unpack(r) for r in batch.column(1).to_pylist()]
             for slot, record in zip(slots.tolist(), tokens):
                 if slot // shard_sequences != shard:
                     if out:
@@ -148,11 +153,32 @@ def write_training_order(
     return written
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme and host that Spark itself would use for it.
+
+    On a cluster a path without a scheme lies in the default file system, not on each executor's own disk.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def arrow_uri(folder: str) -> str:
+    """The address by which Arrow knows a folder: ``s3a`` and ``s3n`` are Hadoop's names for S3."""
+    scheme, colon, path = folder.partition(":")
+    return f"s3:{path}" if colon and scheme in ("s3a", "s3n") else folder
+
+
 def _files(folder: str) -> tuple[fs.FileSystem, str]:
-    if ":" not in folder:
+    """A folder's file system and its path there.
+
+    The environment gives access to object stores (such as ``AWS_ENDPOINT_URL``), not Spark's settings.
+    """
+    scheme, colon, path = folder.partition(":")
+    if not colon:
         return fs.LocalFileSystem(), folder
-    scheme, _, path = folder.partition(":")
-    return fs.FileSystem.from_uri(f"file:///{path.lstrip('/')}" if scheme == "file" else folder)
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:

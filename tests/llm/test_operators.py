@@ -283,6 +283,20 @@ def test_training_order(docs, rows, scratch):
     assert {i for r in written for i in r.doc_ids} == {r[0] for r in rows}
 
 
+def test_shard_folders_lie_where_spark_would_put_them(spark):
+    settings = spark._jsc.hadoopConfiguration()
+    usual = settings.get("fs.defaultFS")
+    assert training_order.qualified(spark, "/shared/shards") == "file:/shared/shards"
+    try:
+        settings.set("fs.defaultFS", "viewfs://cluster/")
+        settings.set("fs.viewfs.mounttable.cluster.link./shared", "file:///tmp")
+        assert training_order.qualified(spark, "/shared/shards") == "viewfs://cluster/shared/shards"
+    finally:
+        settings.set("fs.defaultFS", usual)
+    assert training_order.arrow_uri("s3a://bucket/shards") == "s3://bucket/shards"
+    assert training_order.arrow_uri("hdfs://host:8020/shards") == "hdfs://host:8020/shards"
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
