@@ -9,7 +9,10 @@ row of h changes, and a joined row changes only when one of its parts does:
 
 The touched hours are collected from the raw tables both before and after the write and recomputed
 from the loaded tables. The mart is stored by month; each touched month is rewritten from its recomputed
-hours and a copy of its untouched hours, and all other months are left alone. The same step serves the streaming marts,
+hours and a copy of its untouched hours, and all other months are left alone.
+
+A journal in the warehouse names each load before it writes and after the mart holds it. A load that stopped in
+between leaves its hours and archives behind, and the next one, of whatever range, recomputes those hours too. The same step serves the streaming marts,
 where each micro-batch adds rows instead of replacing archives.
 """
 
@@ -32,6 +35,10 @@ from clickmart.sources.store import replace_mart_hours, write_mart
 from clickmart.sources.tables import RawTables, read_archives, read_mart, table_path
 from clickmart.sources.versions import read_snapshot
 
+# One row when a load begins to write, and one when the mart holds it.
+LOADS_TABLE = "mart_loads"
+LOADS_SCHEMA = "load string, finished boolean"
+
 
 def touched_hours(
     browser: DataFrame,
@@ -71,11 +78,20 @@ def hourly_events_for_hours(raw: RawTables, hours: DataFrame) -> DataFrame:
     return marts.hourly_events_from(pairs, devices)
 
 
-def _archive_touch(raw: RawTables, plan: loading.LoadPlan) -> DataFrame:
-    def files(feed: str) -> DataFrame:
-        return arc.participating_archives(plan.staged, plan.validation, feed).withColumnRenamed(
-            "object_key", "input_file_name"
+def _replaced_archives(plan: loading.LoadPlan) -> DataFrame:
+    """``feed, input_file_name`` of every archive whose rows the load replaces."""
+    feeds = [
+        arc.participating_archives(plan.staged, plan.validation, feed).select(
+            F.lit(feed).alias("feed"), F.col("object_key").alias("input_file_name")
         )
+        for feed in ("browser_events", "location_events", "device_events")
+    ]
+    return feeds[0].unionByName(feeds[1]).unionByName(feeds[2])
+
+
+def _archive_touch(raw: RawTables, archives: DataFrame) -> DataFrame:
+    def files(feed: str) -> DataFrame:
+        return archives.where(F.col("feed") == feed).select("input_file_name").distinct()
 
     event_ids = raw.location.join(files("location_events"), "input_file_name", "left_semi").select(
         "event_id"
@@ -86,6 +102,17 @@ def _archive_touch(raw: RawTables, plan: loading.LoadPlan) -> DataFrame:
     return touched_hours(raw.browser, files("browser_events"), event_ids, click_ids)
 
 
+def _journal(spark: SparkSession, warehouse: str, loads: list[str], finished: bool) -> None:
+    rows = spark.createDataFrame([(load, finished) for load in loads], LOADS_SCHEMA).coalesce(1)
+    rows.write.mode("append").parquet(table_path(warehouse, LOADS_TABLE))
+
+
+def _unfinished_loads(spark: SparkSession, warehouse: str) -> list[str]:
+    """Loads that began to write and whose hours the mart may not hold yet."""
+    journal = spark.read.schema(LOADS_SCHEMA).parquet(table_path(warehouse, LOADS_TABLE))
+    return [r.load for r in journal.groupBy("load").agg(F.max("finished").alias("done")).where("NOT done").collect()]
+
+
 def incremental_hourly_events(
     spark: SparkSession,
     root: str,
@@ -102,19 +129,26 @@ def incremental_hourly_events(
     if read_snapshot(spark, table_path(warehouse, schemas.HOURLY_EVENTS)) is None:
         write_mart(marts.hourly_events(raw.browser, raw.location, raw.device), warehouse,
                    schemas.HOURLY_EVENTS)
-    work = f"{warehouse}/_load/{uuid.uuid4().hex[:12]}"
-    plan = loading.LoadPlan(spark, read_archives(spark, root), start_date, end_date, work)
-
-    before = f"{work}/hours_before"
-    _archive_touch(raw, plan).write.mode("overwrite").parquet(before)
+    load = uuid.uuid4().hex[:12]
+    folder = f"{warehouse}/_load"
+    plan = loading.LoadPlan(spark, read_archives(spark, root), start_date, end_date, f"{folder}/{load}")
+
+    _replaced_archives(plan).write.parquet(f"{folder}/{load}/replaced")
+    replaced = spark.read.parquet(f"{folder}/{load}/replaced")
+    _archive_touch(raw, replaced).write.parquet(f"{folder}/{load}/hours_before")
+    _journal(spark, warehouse, [load], finished=False)
     loading.write_load_tables(plan, warehouse, schemas.RAW_TABLES)
+
     after = RawTables(spark, warehouse)
-    hours = spark.read.parquet(before).unionByName(_archive_touch(after, plan)).distinct()
-    hours_path = f"{work}/hours"
-    hours.write.mode("overwrite").parquet(hours_path)
+    loads = _unfinished_loads(spark, warehouse)
+    before = spark.read.parquet(*[f"{folder}/{name}/hours_before" for name in loads])
+    replaced = spark.read.parquet(*[f"{folder}/{name}/replaced" for name in loads])
+    hours_path = f"{folder}/{load}/hours"
+    before.unionByName(_archive_touch(after, replaced)).distinct().write.parquet(hours_path)
     hours = spark.read.parquet(hours_path)
 
     replace_mart_hours(
         spark, hourly_events_for_hours(after, hours), hours, warehouse, schemas.HOURLY_EVENTS
     )
+    _journal(spark, warehouse, loads, finished=True)
     return read_mart(spark, warehouse, schemas.HOURLY_EVENTS)

@@ -30,6 +30,18 @@ def test_matches_sql(spark, data_dir, name):
     assert_same_rows(rows_of(getattr(jobs, name)(spark, root)), duck(root, CASES[name]))
 
 
+def test_all_datasets_at_once(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    charts = [name for name in CASES if not name.startswith(("dashboard_", "export_"))]
+    counts = {}
+    written = jobs.dashboard_datasets(spark, root, scratch).collect()
+    for name in charts:
+        rows = duck(root, CASES[name])
+        assert_same_rows(rows_of(spark.read.parquet(f"{scratch}/dashboard/{name}")), rows)
+        counts[name] = len(rows)
+    assert {tuple(r) for r in written} == set(counts.items()) and len(written) == 9
+
+
 @pytest.mark.parametrize("name", ["top_pages", "top_pages_by_browser_device", "top_regions",
                                   "dashboard_cross_filter"])
 def test_top_lists_in_rank_order(spark, data_dir, name):

@@ -195,6 +195,33 @@ def test_members_routing_and_validation(spark, landing, scratch):
     assert Counter(tuple(r) for r in plan.validation.collect()) == Counter(bad)
 
 
+def test_schema_drift(spark, landing):
+    _, members, bad = _expected(START, END)
+    broken, expected = {b[:3] for b in bad}, {}
+    for key, member, feed, lines in members:
+        objects = [set(json.loads(line)) for n, line in enumerate(lines, 1) if feed and (key, member, n) not in broken]
+        if objects:
+            known = set(feed_columns(f"raw_{feed}"))
+            extra = set().union(*objects) - known
+            expected[key, member] = (
+                feed, len(objects), sum(not known <= o for o in objects), sum(not o <= known for o in objects), sorted(extra)
+            )
+    found = load.schema_drift_report(spark, landing, START, END).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == expected and len(found) == len(expected)
+
+
+def test_missing_days(spark, landing):
+    listing, _, bad = _expected(START, END)
+    rejected = {b[0] for b in bad}
+    start, end = dt.date(2024, 2, 27), dt.date(2024, 3, 31)
+    arrived = Counter(day for key, (day, _) in listing.items() if key not in rejected)
+    # The raw tables hold archives of these three days from the start.
+    loaded = Counter([dt.date(2024, 3, 2), dt.date(2024, 2, 28), dt.date(2024, 3, 3)])
+    days = [start + dt.timedelta(i) for i in range((end - start).days + 1)]
+    expected = [(d, arrived[d], loaded[d], not arrived[d] and not loaded[d]) for d in days]
+    assert sorted(tuple(r) for r in load.missing_archive_days(spark, landing, start, end).collect()) == expected
+
+
 def test_decode_and_merge(spark, landing, scratch):
     _, members, bad = _expected(START, END)
     rejected = {b[0] for b in bad}

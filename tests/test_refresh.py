@@ -1,5 +1,8 @@
 """Incremental traffic mart, refresh with shared inputs, and resuming a stopped refresh."""
 
+import datetime as dt
+
+import pytest
 from compare import assert_same_rows, rows_of
 
 from clickmart import schemas
@@ -15,9 +18,27 @@ def test_incremental_equals_full_rebuild(spark, data_dir, scratch):
     assert_same_rows(got, rows_of(marts.hourly_events(raw.browser, raw.location, raw.device)))
 
 
-def test_resume_equals_uninterrupted(spark, data_dir, scratch):
-    import datetime as dt
+def test_load_after_one_that_stopped(spark, data_dir, scratch, monkeypatch):
+    root, wh = f"{data_dir}/sf0.001", f"{scratch}/wh"
+
+    def stop(*_):
+        raise RuntimeError("stopped before the mart was written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "replace_mart_hours", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.incremental_hourly_events(spark, root, dt.date(2026, 4, 20), dt.date(2026, 4, 25), wh)
+    raw = RawTables(spark, wh)
+    full = rows_of(marts.hourly_events(raw.browser, raw.location, raw.device))
+    assert sorted(rows_of(read_mart(spark, wh, schemas.HOURLY_EVENTS)), key=repr) != sorted(full, key=repr)
 
+    day = dt.date(2026, 4, 28)
+    got = rows_of(incremental.incremental_hourly_events(spark, root, day, day, wh))
+    raw = RawTables(spark, wh)
+    assert_same_rows(got, rows_of(marts.hourly_events(raw.browser, raw.location, raw.device)))
+
+
+def test_resume_equals_uninterrupted(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     start, end = dt.date(2026, 4, 27), dt.date(2026, 4, 28)
     clean = f"{scratch}/clean"
