@@ -50,18 +50,16 @@ def pack_sequences(encoded: DataFrame, end_token: int, length: int = SEQUENCE_TO
     """``tokens, doc_ids``: the documents of each partition one after the other, cut into sequences.
 
     An end token follows every document and fills the last sequence of a partition. ``tokens`` holds ``length``
-    little-endian 16-bit ids, compressed with zstd as they are stored and shuffled. ``doc_ids`` lists the documents that a sequence holds tokens of.
+    little-endian 16-bit ids. ``doc_ids`` lists the documents that a sequence holds tokens of.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, docs = np.zeros(0, dtype="<u2"), np.zeros(0, dtype=np.int64)
-        compress = pa.Codec("zstd", 3).compress
 
         def cut(whole: int) -> pa.RecordBatch:
             rows, own = tokens[: whole * length].reshape(whole, length), docs[: whole * length].reshape(whole, length)
             held = pa.array([own[i][np.flatnonzero(np.diff(own[i], prepend=own[i][0] - 1))] for i in range(whole)], pa.list_(pa.int64()))
-            packed = pa.array([compress(r.tobytes(), asbytes=True) for r in rows], pa.binary())
-            return pa.RecordBatch.from_arrays([packed, held], ["tokens", "doc_ids"])
+            return pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), held], ["tokens", "doc_ids"])
 
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
@@ -111,6 +109,12 @@ def write_training_order(
     def slot_of(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
 
+    # Shuffled sequences take less disk as zstd than under Spark's own shuffle compression.
+    @F.pandas_udf("binary")
+    def compressed(tokens: pd.Series) -> pd.Series:
+        compress = pa.Codec("zstd", 3).compress
+        return tokens.map(lambda record: compress(record, asbytes=True))
+
     folder = qualified(encoded.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +146,7 @@ def write_training_order(
 
     files, root = _files(folder)
     files.create_dir(root, recursive=True)
-    ordered = packed.select(slot_of("number").alias("slot"), "tokens", "doc_ids")
+    ordered = packed.select(slot_of("number").alias("slot"), compressed("tokens").alias("tokens"), "doc_ids")
     ordered = ordered.repartitionByRange(F.floor(F.col("slot") / shard_sequences)).sortWithinPartitions("slot")
     written = store_rows(
         ordered.mapInArrow(write, "slot long, shard long, record long, doc_ids array<long>, tokens_sha256 string"), "shards"
