@@ -53,7 +53,7 @@ def touched_hours(
     """
     parts = []
     if changed_browser_files is not None:
-        parts.append(browser.join(changed_browser_files, "input_file_name", "left_semi"))
+        parts.append(browser.join(F.broadcast(changed_browser_files), "input_file_name", "left_semi"))
     if changed_event_ids is not None:
         parts.append(browser.join(changed_event_ids, "event_id", "left_semi"))
     if changed_click_ids is not None:
@@ -73,9 +73,8 @@ def hourly_events_for_hours(raw: RawTables, hours: DataFrame) -> DataFrame:
     pairs = events_with_page(picked.drop("hour"), raw.location).withColumn(
         "hour", event_hour("event_timestamp")
     )
-    clicks = picked.select("click_id").where(F.col("click_id").isNotNull()).distinct()
-    devices = device_per_click(raw.device.join(clicks, "click_id", "left_semi"))
-    return marts.hourly_events_from(pairs, devices)
+    # Every click's device row: their rows shrink to one per click before a shuffle, but not before a semi join.
+    return marts.hourly_events_from(pairs, device_per_click(raw.device))
 
 
 def _replaced_archives(plan: loading.LoadPlan) -> DataFrame:
@@ -93,10 +92,10 @@ def _archive_touch(raw: RawTables, archives: DataFrame) -> DataFrame:
     def files(feed: str) -> DataFrame:
         return archives.where(F.col("feed") == feed).select("input_file_name").distinct()
 
-    event_ids = raw.location.join(files("location_events"), "input_file_name", "left_semi").select(
+    event_ids = raw.location.join(F.broadcast(files("location_events")), "input_file_name", "left_semi").select(
         "event_id"
     ).where(F.col("event_id").isNotNull()).distinct()
-    click_ids = raw.device.join(files("device_events"), "input_file_name", "left_semi").select(
+    click_ids = raw.device.join(F.broadcast(files("device_events")), "input_file_name", "left_semi").select(
         "click_id"
     ).where(F.col("click_id").isNotNull()).distinct()
     return touched_hours(raw.browser, files("browser_events"), event_ids, click_ids)

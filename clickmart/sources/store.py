@@ -56,31 +56,38 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, F.date_format("hour", "yyyyMM"))
 
 
-def _write_version(rows: DataFrame, path: str, schema: T.StructType, partitions: T.StructType) -> dict[str, str]:
+def _write_version(
+    rows: DataFrame, path: str, schema: T.StructType, partitions: T.StructType, in_place: DataFrame | None = None
+) -> dict[str, str]:
     """Write rows to a new version folder and return the partition folders that it holds.
 
-    Adaptive execution gives a large partition to several tasks.
+    Adaptive execution gives a large partition to several tasks. ``in_place`` has rows read from stored partitions,
+    which are written too, but as they stand: each task reads few partitions, so they need no shuffle.
     """
     version = f"v{uuid.uuid4().hex[:16]}"
     folder, names = f"{path}/version={version}", partitions.fieldNames()
-    (
-        rows.select(*schema.fieldNames(), *names)
-        .hint("rebalance", *names)
-        .write.partitionBy(*names)
-        .parquet(folder)
-    )
+    written = rows.select(*schema.fieldNames(), *names).hint("rebalance", *names)
+    if in_place is not None:
+        written = written.unionByName(in_place.select(*written.columns))
+    written.write.partitionBy(*names).parquet(folder, compression="zstd")
     return dict.fromkeys(partition_folders(rows.sparkSession.read.schema(partitions).parquet(folder), partitions), version)
 
 
 def _replace_partitions(
-    rows: DataFrame, path: str, schema: T.StructType, partitions: T.StructType, before: Snapshot | None, touched: set[str] | None
+    rows: DataFrame,
+    path: str,
+    schema: T.StructType,
+    partitions: T.StructType,
+    before: Snapshot | None,
+    touched: set[str] | None,
+    in_place: DataFrame | None = None,
 ) -> None:
-    """Switch the ``touched`` partitions (None: the whole table) to ``rows``.
+    """Switch the ``touched`` partitions (None: the whole table) to ``rows`` and the stored rows ``in_place``.
 
     ``before`` is the state that the rows were made from; if another write changed it, this one fails.
     """
     versions, next_commit = before or Snapshot({}, 1)
-    written = _write_version(rows, path, schema, partitions)
+    written = _write_version(rows, path, schema, partitions, in_place)
     untouched = {} if touched is None else {f: v for f, v in versions.items() if f not in touched}
     commit(rows.sparkSession, path, Snapshot(untouched | written, next_commit))
 
@@ -129,8 +136,9 @@ def replace_archives(
     """Replace the rows of the archives in ``archive_keys`` (column ``object_key``) by ``new_rows``.
 
     The touched partitions are those of the replaced archives; their number is bounded by the days of
-    the load times the bucket count, so the list is collected. ``buckets`` must be the number that the
-    table was imported with.
+    the load times the bucket count, so the list is collected. The keys, one per archive, are broadcast, so the
+    stored rows of other archives are copied without a shuffle. ``buckets`` must be the number that the table was
+    imported with.
     """
     path, schema = table_path(warehouse, name), RAW_SCHEMAS[name]
     replaced = with_raw_partitions(
@@ -141,10 +149,10 @@ def replace_archives(
         return path
     before = read_snapshot(spark, path)
     kept = _stored_partitions(spark, path, schema, RAW_PARTITIONS, before, touched).join(
-        replaced.select("input_file_name"), "input_file_name", "left_anti"
+        F.broadcast(replaced.select("input_file_name")), "input_file_name", "left_anti"
     )
     fresh = with_raw_partitions(new_rows, buckets=buckets)
-    _replace_partitions(kept.unionByName(fresh), path, schema, RAW_PARTITIONS, before, touched)
+    _replace_partitions(fresh, path, schema, RAW_PARTITIONS, before, touched, in_place=kept)
     return path
 
 

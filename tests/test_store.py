@@ -113,3 +113,21 @@ def test_stopped_mart_write_keeps_the_old_mart(spark, scratch, monkeypatch, stop
     assert stored() == {10, 2, 3}
     store.write_mart(new.limit(0), scratch, CAMPAIGN_PURCHASES)
     assert stored() == set()
+
+
+def test_rows_of_other_archives_are_copied_without_a_shuffle(spark, scratch, monkeypatch):
+    store.import_raw_table(_rows(spark, OLD), scratch, GEO)
+    write, plans = store._write_version, []
+
+    def spy(rows, *args):
+        plans.append(args[-1]._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *args)
+
+    monkeypatch.setattr(store, "_write_version", spy)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _reload(spark, scratch)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+    assert _stored(spark, scratch) == Counter([r for r in OLD if r[1] != RELOADED] + NEW)
