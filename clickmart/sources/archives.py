@@ -48,6 +48,9 @@ NOT_OBJECT = "not_object"
 # Objects whose content is fetched at a time, by a list of keys that the scan can filter on.
 KEY_BATCH = 20_000
 
+# Bytes of archives that one unzip task takes; their lines take about seven times as much.
+BYTES_PER_TASK = 4_000_000
+
 # A number outside strings, with all that stands between it and the number before.
 BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
@@ -111,7 +114,7 @@ def selected_content(
     end: dt.date | None = None,
     batch_size: int = KEY_BATCH,
 ) -> Iterator[DataFrame]:
-    """(object_key, content) of the selected objects in batches, reading no other object's content.
+    """(object_key, size_bytes, content) of the selected objects in batches, reading no other object's content.
 
     The selected keys are found from keys alone. Each batch of them is pushed into the scan as an
     ``IN`` list, which lets the file source skip other objects. There is always a first batch, which
@@ -124,7 +127,7 @@ def selected_content(
     keys = (row[column] for row in selected.select(column).distinct().toLocalIterator())
     batch = list(islice(keys, batch_size))
     while True:
-        yield objects.where(F.col(column).isin(batch)).select("object_key", "content")
+        yield objects.where(F.col(column).isin(batch)).select("object_key", "size_bytes", "content")
         batch = list(islice(keys, batch_size))
         if not batch:
             return
@@ -185,6 +188,17 @@ def _explode_archives():
     return explode
 
 
+def spread_archives(selected: DataFrame) -> DataFrame:
+    """Deal archives out to tasks of about equal size.
+
+    Many archives fit into one part of a table file, and one task would unzip, and later check and decode, them all.
+    """
+    cores = selected.sparkSession.sparkContext.defaultParallelism
+    count, size = selected.agg(F.count(F.lit(1)), F.sum("size_bytes")).first()
+    tasks = min(count, max(2 * cores, (size or 0) // BYTES_PER_TASK))
+    return selected.repartition(max(1, tasks), "object_key")
+
+
 def unzip_archives(selected: DataFrame) -> DataFrame:
     """Rows of (object_key, member, line_number, line, kind, line_count) for selected archives.
 
@@ -215,11 +229,11 @@ def stage_archive_lines(
         mode = "overwrite"
         for content in selected_content(objects, start, end):
             (
-                unzip_archives(content)
+                unzip_archives(spread_archives(content))
                 .withColumn("feed", route(F.col("member")))
                 .write.mode(mode)
                 .partitionBy("feed")
-                .parquet(path)
+                .parquet(path, compression="zstd")
             )
             mode = "append"
     finally:
@@ -236,14 +250,17 @@ def route(member: Column) -> Column:
 
 
 def unreadable_archives(staged: DataFrame) -> DataFrame:
-    """Keys of selected objects that are not readable ZIP archives."""
-    return staged.where(F.col("kind") == NOT_ZIP).select("object_key").distinct()
+    """Keys of selected objects that are not readable ZIP archives.
+
+    Sets of archive keys are broadcast where lines are joined with them: there is one key for thousands of lines.
+    """
+    return staged.where(F.col("feed").isNull() & (F.col("kind") == NOT_ZIP)).select("object_key").distinct()
 
 
 def readable_lines(staged: DataFrame) -> DataFrame:
     """Staged line rows (with their feed) of the readable selected archives."""
     lines = staged.where(F.col("kind") == LINE)
-    return lines.join(unreadable_archives(staged), "object_key", "left_anti")
+    return lines.join(F.broadcast(unreadable_archives(staged)), "object_key", "left_anti")
 
 
 def archive_members(staged: DataFrame) -> DataFrame:
@@ -260,8 +277,14 @@ def route_members(staged: DataFrame) -> DataFrame:
 
 
 def _stripped_text(line: Column) -> Column:
-    """A line's text without the Unicode white space around it; both the check and decoding use it."""
-    return F.regexp_replace(line.cast("string"), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+    """A line's text without the Unicode white space around it; both the check and decoding use it.
+
+    Few lines have any, which their first and last character tell without a search through the line.
+    """
+    text = line.cast("string")
+    ends = F.concat(F.left(text, F.lit(1)), F.right(text, F.lit(1)))
+    stripped = F.regexp_replace(text, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+    return F.when(ends.rlike(r"(?U)[\s\x1c-\x1f]"), stripped).otherwise(text)
 
 
 def line_problem(line: Column) -> Column:
@@ -319,10 +342,11 @@ def decode_lines(lines: DataFrame, table: str) -> DataFrame:
     value, which is kept as JSON.
     ``device_is_mobile`` must be a JSON boolean; coordinates may be numbers or numeric strings.
     """
-    text = _stripped_text(F.col("line"))
-    schema = _json_string_schema(table)
-    parsed = F.from_json(F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), schema)
-    nested = F.from_json(text, schema)
+    text, schema = F.col("_text"), _json_string_schema(table)
+    lines = lines.select("object_key", _stripped_text(F.col("line")).alias("_text"))
+    # A column of its own, as each line would otherwise be parsed again for every value taken from it.
+    lines = lines.withColumn("_parsed", F.from_json(F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), schema))
+    parsed, nested = F.col("_parsed"), F.from_json(text, schema)
     columns = []
     for field in RAW_SCHEMAS[table].fields:
         name = field.name
@@ -346,7 +370,7 @@ def feed_lines(staged: DataFrame, validation: DataFrame, feed: str) -> DataFrame
     return (
         readable_lines(staged)
         .where(F.col("feed") == F.lit(feed))
-        .join(rejected_archives(validation), "object_key", "left_anti")
+        .join(F.broadcast(rejected_archives(validation)), "object_key", "left_anti")
     )
 
 

@@ -1,7 +1,10 @@
 """Properties of the physical plans: no Python in the marts, pushed filters, pruned columns, and no
 window frame that runs to the end of a partition."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from clickmart.operators import attribution
 from clickmart.plans import marts
@@ -62,3 +65,20 @@ def test_range_selection_pushes_keys_into_the_scan(spark, data_dir):
     assert picked.count() == arc.archives_in_range(
         objects, dt.date(2026, 4, 20), dt.date(2026, 4, 21)
     ).count()
+
+
+def test_a_line_is_parsed_once_for_all_its_values(spark):
+    from clickmart.sources import archives as arc
+
+    lines = spark.createDataFrame([], "object_key string, line binary")
+    plan = arc.decode_lines(lines.repartition(2), "raw_browser_events")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('$1"$2"') <= 1
+
+
+def test_archives_of_one_file_are_unzipped_by_several_tasks(spark, data_dir, tmp_path):
+    from clickmart.sources import archives as arc
+    from clickmart.sources.tables import read_archives
+
+    staged = arc.stage_archive_lines(spark, read_archives(spark, f"{data_dir}/sf0.001"), None, None, str(tmp_path))
+    browser = staged.where("feed = 'browser_events'")
+    assert browser.select(F.input_file_name()).distinct().count() > 1
