@@ -67,6 +67,17 @@ def test_range_selection_pushes_keys_into_the_scan(spark, data_dir):
     ).count()
 
 
+def test_enriched_events_are_shuffled_by_click_once(spark, raw):
+    from clickmart.operators.enrich import events_enriched
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(events_enriched(raw.browser, raw.location, raw.device, raw.geo))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"hashpartitioning\(click_id#\d+, _salt#\d+", plan)) == 2
+
+
 def test_a_line_is_parsed_once_for_all_its_values(spark):
     from clickmart.sources import archives as arc
 
