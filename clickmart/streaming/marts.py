@@ -228,8 +228,7 @@ class MartStream:
         pairs = events_with_page(picked, raw.location)
         if name == schemas.CAMPAIGN_PURCHASES:
             return marts.campaign_purchases_from(pairs)
-        clicks = picked.select("click_id").where(F.col("click_id").isNotNull()).distinct()
-        devices = device_per_click(raw.device.join(clicks, "click_id", "left_semi"))
+        devices = device_per_click(raw.device)
         if name == schemas.HOURLY_EVENTS:
             return marts.hourly_events_from(pairs, devices)
         return marts.hourly_source_users_from(pairs, devices)
