@@ -30,18 +30,16 @@ def archive_date_and_status(key: Column | str) -> tuple[Column, Column]:
     """(archive_date, status) for an object key: status is dated, no_date or bad_date."""
     k = F.col(key) if isinstance(key, str) else key
     year, month, day = key_part(k, "year"), key_part(k, "month"), key_part(k, "day")
-    well_formed = year.rlike(r"^\d{4}$") & month.rlike(r"^\d{1,2}$") & day.rlike(r"^\d{1,2}$")
-    parsed = F.when(
-        well_formed,
-        F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d"),
-    )
+    # A cast reads a date much faster than a date pattern does, but takes other forms, and the year 0, as well.
+    text = F.concat(year, F.lit("-"), month, F.lit("-"), day)
+    parsed = F.regexp_substr(text, F.lit(r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z")).try_cast("date")
     missing = year.isNull() | month.isNull() | day.isNull()
     status = (
         F.when(missing, F.lit(NO_DATE))
         .when(parsed.isNull(), F.lit(BAD_DATE))
         .otherwise(F.lit(DATED))
     )
-    return F.when(~missing, parsed), status
+    return parsed, status
 
 
 def archive_date(key: Column | str) -> Column:

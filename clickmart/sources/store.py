@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +44,13 @@ from clickmart.sources.versions import (
 # folders, so replacing one archive rewrites a smaller share of its day.
 DEFAULT_BUCKETS = 1
 
+# Rows that the files of an imported table hold on average at least.
+ROWS_PER_FILE = 1_000
+
 
 def with_raw_partitions(df: DataFrame, key: str = "input_file_name", buckets: int = DEFAULT_BUCKETS):
     """Add the partition columns of an archive key: its date as text, and its hash bucket."""
-    return df.withColumn(DAY_COLUMN, F.date_format(archive_date(F.col(key)), "yyyy-MM-dd")).withColumn(
+    return df.withColumn(DAY_COLUMN, archive_date(F.col(key)).cast("string")).withColumn(
         BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     )
 
@@ -57,24 +61,25 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def _write_version(
-    rows: DataFrame, path: str, schema: T.StructType, partitions: T.StructType, in_place: DataFrame | None = None
+    rows: DataFrame | None, path: str, schema: T.StructType, partitions: T.StructType, in_place: DataFrame | None = None
 ) -> dict[str, str]:
     """Write rows to a new version folder and return the partition folders that it holds.
 
-    Adaptive execution gives a large partition to several tasks. ``in_place`` has rows read from stored partitions,
-    which are written too, but as they stand: each task reads few partitions, so they need no shuffle.
+    Adaptive execution gives a large partition to several tasks. ``in_place`` has rows whose tasks read few
+    partitions each, such as those of stored partitions. They are written too, but as they stand, without a shuffle.
     """
     version = f"v{uuid.uuid4().hex[:16]}"
     folder, names = f"{path}/version={version}", partitions.fieldNames()
-    written = rows.select(*schema.fieldNames(), *names).hint("rebalance", *names)
-    if in_place is not None:
-        written = written.unionByName(in_place.select(*written.columns))
+    parts = [] if rows is None else [rows.hint("rebalance", *names)]
+    parts += [] if in_place is None else [in_place]
+    written = reduce(DataFrame.unionByName, [part.select(*schema.fieldNames(), *names) for part in parts])
     written.write.partitionBy(*names).parquet(folder, compression="zstd")
-    return dict.fromkeys(partition_folders(rows.sparkSession.read.schema(partitions).parquet(folder), partitions), version)
+    return dict.fromkeys(partition_folders(written.sparkSession.read.schema(partitions).parquet(folder), partitions), version)
 
 
 def _replace_partitions(
-    rows: DataFrame,
+    spark,
+    rows: DataFrame | None,
     path: str,
     schema: T.StructType,
     partitions: T.StructType,
@@ -89,7 +94,7 @@ def _replace_partitions(
     versions, next_commit = before or Snapshot({}, 1)
     written = _write_version(rows, path, schema, partitions, in_place)
     untouched = {} if touched is None else {f: v for f, v in versions.items() if f not in touched}
-    commit(rows.sparkSession, path, Snapshot(untouched | written, next_commit))
+    commit(spark, path, Snapshot(untouched | written, next_commit))
 
 
 def _stored_partitions(
@@ -104,7 +109,7 @@ def write_mart(df: DataFrame, warehouse: str, name: str) -> str:
     """Replace a mart by the rows of ``df``; returns the mart's path."""
     path = table_path(warehouse, name)
     before = read_snapshot(df.sparkSession, path)
-    _replace_partitions(with_month(df), path, MART_SCHEMAS[name], MART_PARTITIONS, before, None)
+    _replace_partitions(df.sparkSession, with_month(df), path, MART_SCHEMAS[name], MART_PARTITIONS, before, None)
     return path
 
 
@@ -121,7 +126,7 @@ def replace_mart_hours(spark, new_rows: DataFrame, hours: DataFrame, warehouse:
     stored = _stored_partitions(spark, path, schema, MART_PARTITIONS, before, touched)
     kept = stored.join(hours, stored["hour"].eqNullSafe(hours["hour"]), "left_anti")
     fresh = with_month(new_rows.select(*schema.fieldNames()))
-    _replace_partitions(kept.unionByName(fresh), path, schema, MART_PARTITIONS, before, touched)
+    _replace_partitions(spark, kept.unionByName(fresh), path, schema, MART_PARTITIONS, before, touched)
     return path
 
 
@@ -152,7 +157,7 @@ def replace_archives(
         F.broadcast(replaced.select("input_file_name")), "input_file_name", "left_anti"
     )
     fresh = with_raw_partitions(new_rows, buckets=buckets)
-    _replace_partitions(fresh, path, schema, RAW_PARTITIONS, before, touched, in_place=kept)
+    _replace_partitions(spark, fresh, path, schema, RAW_PARTITIONS, before, touched, in_place=kept)
     return path
 
 
@@ -181,13 +186,28 @@ class Deletion:
             commit(self._spark, self._path, Snapshot(self._versions, self._before.next_commit))
 
 
+def _scattered(df: DataFrame, buckets: int) -> bool:
+    """Whether the tasks that read a raw table would write it as very many small files.
+
+    Tables mostly grow archive by archive, so a task reads the rows of few archive days.
+    """
+    counts = df.groupBy(F.spark_partition_id().alias("task"), "input_file_name").agg(F.count(F.lit(1)).alias("n"))
+    files = with_raw_partitions(counts, buckets=buckets).groupBy("task", *RAW_PARTITIONS.fieldNames()).agg(F.sum("n").alias("n"))
+    return files.agg(F.avg("n") < ROWS_PER_FILE).first()[0] or False
+
+
 def import_raw_table(
     df: DataFrame, warehouse: str, name: str, buckets: int = DEFAULT_BUCKETS
 ) -> str:
-    """Store an existing raw table in the partitioned layout, e.g. to start a warehouse."""
-    path = table_path(warehouse, name)
-    before = read_snapshot(df.sparkSession, path)
-    _replace_partitions(with_raw_partitions(df, buckets=buckets), path, RAW_SCHEMAS[name], RAW_PARTITIONS, before, None)
+    """Store an existing raw table in the partitioned layout, e.g. to start a warehouse.
+
+    Its rows are shuffled by archive day only where they are scattered.
+    """
+    path, spark = table_path(warehouse, name), df.sparkSession
+    before = read_snapshot(spark, path)
+    rows = with_raw_partitions(df, buckets=buckets)
+    shuffled, in_place = (rows, None) if _scattered(df, buckets) else (None, rows)
+    _replace_partitions(spark, shuffled, path, RAW_SCHEMAS[name], RAW_PARTITIONS, before, None, in_place)
     return path
 
 

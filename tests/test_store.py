@@ -131,3 +131,13 @@ def test_rows_of_other_archives_are_copied_without_a_shuffle(spark, scratch, mon
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(plans) == 1 and "hashpartitioning" not in plans[0]
     assert _stored(spark, scratch) == Counter([r for r in OLD if r[1] != RELOADED] + NEW)
+
+
+@pytest.mark.parametrize("rows_per_file, files", [(1, 3), (1_000, 1)])
+def test_import_shuffles_only_scattered_rows(spark, scratch, monkeypatch, rows_per_file, files):
+    """Three tasks hold one day's rows: each writes them as they stand, unless the files would be too small."""
+    monkeypatch.setattr(store, "ROWS_PER_FILE", rows_per_file)
+    rows = [(str(i), SAME_DAY) for i in range(30)]
+    store.import_raw_table(_rows(spark, rows).repartition(3), scratch, GEO)
+    assert _stored(spark, scratch) == Counter(rows)
+    assert len(read_raw(spark, scratch, GEO).inputFiles()) == files
