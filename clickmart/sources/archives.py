@@ -8,8 +8,8 @@ either a table of that shape (``tables.read_archives``) or a folder of objects r
 ``binaryFile`` source (``read_landing_folder``). Dates come from keys alone, so listing and range
 selection read no content; the content of the selected archives is then fetched in a second step.
 
-Unzipping is the only step that runs Python: ``mapInPandas`` over the selected archives, one archive at
-a time, streaming each member line by line and yielding bounded batches. A ZIP cannot be split, so an
+Unzipping is the only step that runs Python: ``mapInArrow`` over the selected archives, one archive at
+a time, streaming each member block by block and yielding bounded batches. A ZIP cannot be split, so an
 archive is one task's work, but no archive is ever held as a whole list of lines. The unzipped lines
 are written once to the load's work folder (``stage_archive_lines``); validation, routing, decoding
 and the reports all read that staged copy, which also survives the loss of an executor.
@@ -54,6 +54,9 @@ BYTES_PER_TASK = 4_000_000
 # A number outside strings, with all that stands between it and the number before.
 BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
+# What stands before a number that is a key's value; few feeds have any.
+NUMBER_VALUE = r'"\s*:\s*-?\d'
+
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """A folder of archive objects as (object_key, size_bytes, last_modified, content, location).
@@ -142,7 +145,7 @@ def _explode_archives():
         import zipfile
         import zlib
 
-        import pandas as pd
+        import pyarrow as pa
 
         # What reading a damaged, encrypted or unsupported archive raises. Anything else, such as a
         # worker short of memory, says nothing about the archive and fails the task.
@@ -150,39 +153,59 @@ def _explode_archives():
             zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, NotImplementedError, RuntimeError, ValueError
         )
 
-        max_rows = 20_000
-        columns = ["object_key", "member", "line_number", "line", "kind", "line_count"]
-        buf: list[tuple] = []
+        max_rows, read_bytes = 20_000, 1_000_000
+        text, number = pa.string(), pa.int64()
+        types = {
+            "object_key": text, "member": text, "line_number": number, "line": pa.binary(), "kind": text, "line_count": number
+        }
+        buf: dict[str, list] = {name: [] for name in types}
 
-        def flush():
-            frame = pd.DataFrame(buf, columns=columns)
-            buf.clear()
-            return frame
+        def add(key, member, kind, numbers=(None,), lines=(None,), line_count=None):
+            rows = len(lines)
+            for name, values in zip(types, ([key] * rows, [member] * rows, numbers, lines, [kind] * rows, [line_count] * rows)):
+                buf[name].extend(values)
 
-        for pdf in batches:
-            for key, content in zip(pdf["object_key"], pdf["content"]):
+        def flush():
+            batch = pa.record_batch([pa.array(buf[name], kind) for name, kind in types.items()], names=list(types))
+            for values in buf.values():
+                values.clear()
+            return batch
+
+        def line_blocks(member):
+            """The lines of a member, without their line feeds, in lists of about ``read_bytes``."""
+            parts = []
+            while block := member.read(read_bytes):
+                head, *lines = block.split(b"\n")
+                parts.append(head)
+                if lines:
+                    yield [b"".join(parts), *lines[:-1]]
+                    parts = [lines[-1]]
+            if last := b"".join(parts):
+                yield [last]
+
+        for batch in batches:
+            for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
+                    archive = zipfile.ZipFile(io.BytesIO(content.as_py()))
                     infos = [i for i in archive.infolist() if not i.is_dir()]
                 except unreadable:
-                    buf.append((key, None, None, None, "not_zip", None))
+                    add(key, None, "not_zip")
                     continue
                 try:
                     for info in infos:
                         count = 0
                         with archive.open(info) as member:
-                            for raw in member:
-                                count += 1
-                                line = raw[:-1] if raw.endswith(b"\n") else raw
-                                buf.append((key, info.filename, count, line, "line", None))
-                                if len(buf) >= max_rows:
+                            for lines in line_blocks(member):
+                                add(key, info.filename, "line", range(count + 1, count + len(lines) + 1), lines)
+                                count += len(lines)
+                                if len(buf["line"]) >= max_rows:
                                     yield flush()
-                        buf.append((key, info.filename, None, None, "member", count))
+                        add(key, info.filename, "member", line_count=count)
                 except unreadable:
-                    buf.append((key, None, None, None, "not_zip", None))
-                if len(buf) >= max_rows:
+                    add(key, None, "not_zip")
+                if len(buf["line"]) >= max_rows:
                     yield flush()
-        if buf:
+        if buf["line"]:
             yield flush()
 
     return explode
@@ -205,7 +228,7 @@ def unzip_archives(selected: DataFrame) -> DataFrame:
     kind is 'line' for a member's line, 'member' for one row per file member (with its line count),
     and 'not_zip' when the object is not a readable ZIP archive.
     """
-    return selected.select("object_key", "content").mapInPandas(_explode_archives(), UNZIPPED_SCHEMA)
+    return selected.select("object_key", "content").mapInArrow(_explode_archives(), UNZIPPED_SCHEMA)
 
 
 def stage_archive_lines(
@@ -287,21 +310,21 @@ def _stripped_text(line: Column) -> Column:
     return F.when(ends.rlike(r"(?U)[\s\x1c-\x1f]"), stripped).otherwise(text)
 
 
-def line_problem(line: Column) -> Column:
-    """Why a line cannot be loaded as one JSON object, or null when it can.
+def line_problem(line: Column, text: Column | None = None) -> Column:
+    """Why a line cannot be loaded as one JSON object, or null when it can; ``text`` is its stripped text, if known.
 
     The text must be valid UTF-8, non-blank, exactly one JSON value, and that value an object. The
     parser stops at the first closing bracket, so the text is parsed in front of one and of two more
-    array elements: only a single value gives arrays of two and three.
+    array elements: only a single value gives arrays of two and three. A text without a closing bracket
+    cannot end the array early, so one of the two is enough for it.
     """
-    raw = line.cast("string")
-    text = _stripped_text(line)
+    raw, text = line.cast("string"), _stripped_text(line) if text is None else text
 
     def elements(rest: str) -> Column:
         wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(rest)))
         return F.size(F.try_variant_get(wrapped, "$", "array<variant>"))
 
-    one_value = (elements(",1]") == 2) & (elements(",1,1]") == 3)
+    one_value = (elements(",1]") == 2) & (~text.contains("]") | (elements(",1,1]") == 3))
     return (
         F.when(~F.is_valid_utf8(raw), F.lit(NOT_UTF8))
         .when(text == "", F.lit(BLANK))
@@ -313,8 +336,10 @@ def line_problem(line: Column) -> Column:
 def validate_archive_lines(staged: DataFrame) -> DataFrame:
     """Every failing line of a routed member, and every unreadable selected object."""
     lines = readable_lines(staged).where(F.col("feed").isNotNull())
+    # The text is a column of its own, as it would otherwise be stripped again for every test.
+    lines = lines.withColumn("_text", _stripped_text(F.col("line")))
     failing = lines.select(
-        "object_key", "member", "line_number", line_problem(F.col("line")).alias("reason")
+        "object_key", "member", "line_number", line_problem(F.col("line"), F.col("_text")).alias("reason")
     ).where(F.col("reason").isNotNull())
     unreadable = unreadable_archives(staged).select(
         "object_key",
@@ -345,7 +370,8 @@ def decode_lines(lines: DataFrame, table: str) -> DataFrame:
     text, schema = F.col("_text"), _json_string_schema(table)
     lines = lines.select("object_key", _stripped_text(F.col("line")).alias("_text"))
     # A column of its own, as each line would otherwise be parsed again for every value taken from it.
-    lines = lines.withColumn("_parsed", F.from_json(F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), schema))
+    quoted = F.when(text.rlike(NUMBER_VALUE), F.regexp_replace(text, BARE_NUMBER, '$1"$2"')).otherwise(text)
+    lines = lines.withColumn("_parsed", F.from_json(quoted, schema))
     parsed, nested = F.col("_parsed"), F.from_json(text, schema)
     columns = []
     for field in RAW_SCHEMAS[table].fields:

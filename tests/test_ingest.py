@@ -321,3 +321,12 @@ def test_numbers_in_text_columns_stay_as_written(spark):
     assert (got.click_id, got.event_id, got.event_timestamp) == ("1.50", "1e5", "-0")
     assert (got.event_type, got.browser_name) == ('a"b: 2.50, 3', "true")
     assert (got.browser_language, got.browser_user_agent) == ('{"x":[1,2]}', "12345678901234567890123")
+
+
+def test_long_lines_are_read_whole(spark, scratch):
+    """Lines longer than the blocks a member is read in, blank ones, and a last one without a line feed."""
+    lines = [b"a" * 700_000, b"", b"b" * 2_500_000, b"c\r", b"d" * 999_999, b"", b"e"]
+    objects = spark.createDataFrame([(GOOD, bytearray(_zip({"browser_events": b"\n".join(lines)})))], "object_key string, content binary")
+    found = arc.unzip_archives(objects).where("kind = 'line'").orderBy("line_number").collect()
+    assert [bytes(r.line) for r in found] == lines
+    assert [r.line_number for r in found] == list(range(1, len(lines) + 1))
