@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart import schemas
+from clickmart.operators.key_filter import MAYBE, key_filter
 from clickmart.plans.load import warehouse_for
 from clickmart.plans.rebuild import rebuild_marts, row_counts
 from clickmart.session import run_concurrently, store_rows
@@ -26,12 +27,19 @@ from clickmart.sources.tables import RawTables
 from clickmart.sources.versions import RAW_PARTITIONS
 
 
-def marked(keys: DataFrame, key: str, also: Column | None = None) -> Callable[[DataFrame], DataFrame]:
-    """Adds ``deleted`` to rows whose ``key`` is in the one-column table ``keys``, or for which ``also`` holds."""
+Step = Callable[[DataFrame], DataFrame]
+
+
+def marked(keys: DataFrame, key: str, also: Column | None = None) -> tuple[Step, Step]:
+    """The two steps of a deletion (``store.Deletion``) of rows whose ``key`` is in the one-column table ``keys``, or
+    for which ``also`` holds."""
     listed = keys.withColumn("_listed", F.lit(True))
-    found = F.col("_listed").isNotNull()
-    deleted = found if also is None else found | F.coalesce(also, F.lit(False))
-    return lambda rows: rows.join(listed, key, "left").withColumn("deleted", deleted).drop("_listed")
+    found, others = F.col("_listed").isNotNull(), F.lit(False) if also is None else F.coalesce(also, F.lit(False))
+    maybe = key_filter(keys, key)
+    return (
+        lambda rows: maybe(rows).withColumn(MAYBE, F.col(MAYBE) | others),
+        lambda rows: rows.join(listed, key, "left").withColumn("deleted", found | others).drop("_listed"),
+    )
 
 
 def delete_accounts(spark: SparkSession, warehouse: str, accounts: Column) -> dict[str, int]:
@@ -49,7 +57,7 @@ def delete_accounts(spark: SparkSession, warehouse: str, accounts: Column) -> di
         schemas.GEO: marked(clicks, "click_id"),
         schemas.DEVICE: marked(clicks, "click_id", F.col("click_id").isNull() & accounts),
     }
-    deletions = run_concurrently([lambda t=table, m=mark: Deletion(spark, warehouse, t, m) for table, mark in marks.items()])
+    deletions = run_concurrently([lambda t=table, s=steps: Deletion(spark, warehouse, t, *s) for table, steps in marks.items()])
     for deletion in deletions:
         deletion.apply()
     return {table: deletion.removed for table, deletion in zip(marks, deletions)}
@@ -78,8 +86,8 @@ def after_deletion(spark: SparkSession, warehouse: str, removed: dict[str, int])
     return counts.select("table_name", number[F.col("table_name")].cast("long").alias("removed_rows"), "row_count")
 
 
-def surplus_copies(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Marks all but one row of each set of copies in a raw table.
+def surplus_copies(rows: DataFrame) -> tuple[Step, Step]:
+    """The two steps of a deletion (``store.Deletion``) of all but one row of each set of copies in a raw table.
 
     Copies share an event id and agree in every column but the archive they came from; one from the archive
     with the smallest key stays. Rows without an event id have no copies. Only rows that have a copy are
@@ -104,7 +112,7 @@ def surplus_copies(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
         others = joined.where(F.col("_kept_file").isNull()).withColumn("deleted", F.lit(False))
         return others.unionByName(copies.drop("_place")).drop("_content", "_kept_file")
 
-    return mark
+    return lambda part: part.withColumn(MAYBE, F.lit(True)), mark
 
 
 def remove_duplicate_events(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -117,7 +125,7 @@ def remove_duplicate_events(spark: SparkSession, root: str, warehouse: str | Non
     warehouse, raw = warehouse_for(spark, root, warehouse)
     removed, conflicts = {schemas.DEVICE: 0, schemas.GEO: 0}, None
     for table in (schemas.BROWSER, schemas.LOCATION):
-        deletion = Deletion(spark, warehouse, table, surplus_copies(raw.table(table)))
+        deletion = Deletion(spark, warehouse, table, *surplus_copies(raw.table(table)))
         deletion.apply()
         removed[table] = deletion.removed
         several = raw.table(table).where("event_id IS NOT NULL").groupBy("event_id").count().where("count > 1")

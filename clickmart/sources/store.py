@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmart.functions.archive_keys import archive_date
+from clickmart.operators.key_filter import MAYBE
 from clickmart.schemas import MART_SCHEMAS, RAW_SCHEMAS
 from clickmart.sources.tables import table_path
 from clickmart.sources.versions import (
@@ -164,22 +165,31 @@ def replace_archives(
 class Deletion:
     """Rows to delete from a stored raw table: written without them at once, made visible by ``apply``.
 
-    ``mark`` takes the table's rows and adds a column ``deleted``, true for the rows that go. Only partitions
+    ``suspect`` adds a column ``_maybe_listed``, false for rows that surely stay; these are copied as they stand.
+    ``mark`` takes the other rows and adds a column ``deleted``, true for the rows that go. Only partitions
     that hold such rows are written anew. ``removed`` is the number of deleted rows.
     """
 
-    def __init__(self, spark, warehouse: str, name: str, mark: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark,
+        warehouse: str,
+        name: str,
+        suspect: Callable[[DataFrame], DataFrame],
+        mark: Callable[[DataFrame], DataFrame],
+    ):
         self._spark, self._path, schema = spark, table_path(warehouse, name), RAW_SCHEMAS[name]
         self._before = read_snapshot(spark, self._path)
-        rows = mark(read_versions(spark, self._path, self._before.versions, schema, RAW_PARTITIONS)).where("deleted")
-        counts = rows.groupBy(*RAW_PARTITIONS.fieldNames()).agg(F.count(F.lit(1)).alias("n")).collect()
+        rows = suspect(read_versions(spark, self._path, self._before.versions, schema, RAW_PARTITIONS))
+        gone = mark(rows.where(MAYBE).drop(MAYBE)).where("deleted")
+        counts = gone.groupBy(*RAW_PARTITIONS.fieldNames()).agg(F.count(F.lit(1)).alias("n")).collect()
         self.removed = sum(r.n for r in counts)
         touched = {partition_folder(r, RAW_PARTITIONS) for r in counts}
         self._versions = {f: v for f, v in self._before.versions.items() if f not in touched}
         if touched:
-            stored = mark(_stored_partitions(spark, self._path, schema, RAW_PARTITIONS, self._before, touched))
-            kept = stored.where(~F.coalesce("deleted", F.lit(False)))
-            self._versions |= _write_version(kept, self._path, schema, RAW_PARTITIONS)
+            stored = suspect(_stored_partitions(spark, self._path, schema, RAW_PARTITIONS, self._before, touched))
+            kept = mark(stored.where(MAYBE).drop(MAYBE)).where(~F.coalesce("deleted", F.lit(False)))
+            self._versions |= _write_version(kept, self._path, schema, RAW_PARTITIONS, in_place=stored.where(~F.col(MAYBE)))
 
     def apply(self) -> None:
         if self.removed:
