@@ -90,13 +90,15 @@ def surplus_copies(rows: DataFrame) -> tuple[Step, Step]:
     """The two steps of a deletion (``store.Deletion``) of all but one row of each set of copies in a raw table.
 
     Copies share an event id and agree in every column but the archive they came from; one from the archive
-    with the smallest key stays. Rows without an event id have no copies. Only rows that have a copy are
-    sorted, within their archive.
+    with the smallest key stays. Rows without an event id have no copies. Only rows whose event id
+    repeats are compared, and only rows that have a copy are sorted, within their archive.
     """
+    several = rows.where("event_id IS NOT NULL").groupBy("event_id").count().where("count > 1")
+    suspect = key_filter(several.select("event_id"), "event_id")
     columns = [c for c in rows.columns if c not in ("input_file_name", *RAW_PARTITIONS.fieldNames())]
     content = F.when(F.col("event_id").isNotNull(), F.sha2(F.to_json(F.struct(*columns)), 256))
     repeated = (
-        rows.select(content.alias("_content"), "input_file_name")
+        suspect(rows).where(MAYBE).select(content.alias("_content"), "input_file_name")
         .where(F.col("_content").isNotNull())
         .groupBy("_content")
         .agg(F.count(F.lit(1)).alias("_copies"), F.min("input_file_name").alias("_kept_file"))
@@ -112,7 +114,7 @@ def surplus_copies(rows: DataFrame) -> tuple[Step, Step]:
         others = joined.where(F.col("_kept_file").isNull()).withColumn("deleted", F.lit(False))
         return others.unionByName(copies.drop("_place")).drop("_content", "_kept_file")
 
-    return lambda part: part.withColumn(MAYBE, F.lit(True)), mark
+    return suspect, mark
 
 
 def remove_duplicate_events(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
