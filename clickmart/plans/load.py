@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from clickmart import schemas
 from clickmart.functions.archive_keys import DATED
 from clickmart.plans.rebuild import rebuild_marts, row_counts
-from clickmart.session import configure, new_run_dir, run_concurrently
+from clickmart.session import configure, materialize, new_run_dir, run_concurrently
 from clickmart.sources import archives as arc
 from clickmart.sources.store import import_raw_table, replace_archives
 from clickmart.sources.tables import RawTables, path_exists, read_archives, read_raw, table_path
@@ -554,7 +554,8 @@ def missing_archive_days(
         .groupBy(F.col("archive_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("landing_archives"))
     )
-    loaded_keys = read_raw(spark, root, schemas.BROWSER).select("input_file_name").distinct()
+    # Stored, as the dates would otherwise be read from the key of every raw row instead of once per archive.
+    loaded_keys = materialize(read_raw(spark, root, schemas.BROWSER).select("input_file_name").distinct())
     loaded = arc.archive_listing(
         loaded_keys.select(
             F.col("input_file_name").alias("object_key"), F.lit(None).cast("long").alias("size_bytes")
@@ -563,7 +564,8 @@ def missing_archive_days(
     loaded = loaded.groupBy(F.col("archive_date").alias("day")).agg(
         F.count(F.lit(1)).alias("loaded_archives")
     )
-    counts = landing.join(loaded, "day", "full")
+    # One row per day, used for the range as well.
+    counts = materialize(landing.join(loaded, "day", "full"))
     lo = F.lit(start_date) if start_date is not None else counts.select(F.min("day")).scalar()
     hi = F.lit(end_date) if end_date is not None else counts.select(F.max("day")).scalar()
     days = spark.range(1).select(

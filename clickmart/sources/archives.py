@@ -302,12 +302,14 @@ def route_members(staged: DataFrame) -> DataFrame:
 def _stripped_text(line: Column) -> Column:
     """A line's text without the Unicode white space around it; both the check and decoding use it.
 
-    Few lines have any, which their first and last character tell without a search through the line.
+    Few lines have any, which their first and last character tell without a search through the line. Most start
+    and end with the brackets of a JSON object, which is seen without a regular expression.
     """
     text = line.cast("string")
     ends = F.concat(F.left(text, F.lit(1)), F.right(text, F.lit(1)))
     stripped = F.regexp_replace(text, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
-    return F.when(ends.rlike(r"(?U)[\s\x1c-\x1f]"), stripped).otherwise(text)
+    bare = text.startswith("{") & text.endswith("}")
+    return F.when(bare, text).when(ends.rlike(r"(?U)[\s\x1c-\x1f]"), stripped).otherwise(text)
 
 
 def line_problem(line: Column, text: Column | None = None) -> Column:
@@ -336,11 +338,11 @@ def line_problem(line: Column, text: Column | None = None) -> Column:
 def validate_archive_lines(staged: DataFrame) -> DataFrame:
     """Every failing line of a routed member, and every unreadable selected object."""
     lines = readable_lines(staged).where(F.col("feed").isNotNull())
-    # The text is a column of its own, as it would otherwise be stripped again for every test.
+    # The text is a column of its own, as it would otherwise be stripped again for every test. The reason comes from a
+    # generator, as a filter on a plain column would move to the scan and strip the text there for every test.
     lines = lines.withColumn("_text", _stripped_text(F.col("line")))
-    failing = lines.select(
-        "object_key", "member", "line_number", line_problem(F.col("line"), F.col("_text")).alias("reason")
-    ).where(F.col("reason").isNotNull())
+    reason = F.stack(F.lit(1), line_problem(F.col("line"), F.col("_text"))).alias("reason")
+    failing = lines.select("object_key", "member", "line_number", reason).where(F.col("reason").isNotNull())
     unreadable = unreadable_archives(staged).select(
         "object_key",
         F.lit(None).cast("string").alias("member"),
@@ -386,7 +388,7 @@ def decode_lines(lines: DataFrame, table: str) -> DataFrame:
             numeric = value.rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
             columns.append(F.when(numeric, F.trim(value).try_cast("double")).alias(name))
         else:
-            value = F.when(parsed[name].rlike(r"^[\[{]"), nested[name]).otherwise(parsed[name])
+            value = F.when(parsed[name].startswith("[") | parsed[name].startswith("{"), nested[name]).otherwise(parsed[name])
             columns.append(value.alias(name))
     return lines.select(*columns)
 

@@ -222,6 +222,19 @@ def test_missing_days(spark, landing):
     assert sorted(tuple(r) for r in load.missing_archive_days(spark, landing, start, end).collect()) == expected
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_missing_days_read_the_raw_rows_once(spark, landing):
+    assert "FileScan" not in _plan(load.missing_archive_days(spark, landing))
+
+
+def test_line_check_strips_each_text_once(spark):
+    staged = spark.createDataFrame([("k.zip", "m", 1, b"{}", arc.LINE, None, "browser_events")], arc.STAGED_SCHEMA)
+    assert _plan(arc.validate_archive_lines(staged)).count("regexp_replace") == 1
+
+
 def test_decode_and_merge(spark, landing, scratch):
     _, members, bad = _expected(START, END)
     rejected = {b[0] for b in bad}
