@@ -28,12 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickmart import schemas
+from clickmart.functions.pages import product_condition
 from clickmart.functions.timeparse import event_hour
 from clickmart.operators.attribution import leading_page_counts_from
 from clickmart.operators.dedup import device_per_click
 from clickmart.operators.enrich import events_with_page
 from clickmart.plans import marts
 from clickmart.plans.incremental import touched_hours
+from clickmart.plans.marts import leading_pairs
 from clickmart.session import configure
 from clickmart.sources.store import replace_mart_hours, write_mart
 from clickmart.sources.tables import RawTables, path_exists, read_mart, table_path
@@ -150,13 +152,16 @@ class MartStream:
         devices = device_per_click(raw.device.join(clicks, "click_id", "left_semi"))
         return devices.select("user_custom_id").distinct()
 
+    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
+        """Rows that several steps of a batch read, computed once."""
+        rows.write.mode("overwrite").parquet(path, compression="zstd")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         configure(spark)
         work = f"{self.warehouse}/_stream_work/{batch_id}"
-        batch_path = f"{work}/batch"
-        batch.write.mode("overwrite").parquet(batch_path)
-        batch = spark.read.parquet(batch_path)
+        batch = self._stored(batch, f"{work}/batch")
 
         leading = schemas.LEADING_PAGES in self.mart_names
         if leading:
@@ -174,7 +179,7 @@ class MartStream:
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BATCH)
-                .parquet(table_path(self.state_dir, table))
+                .parquet(table_path(self.state_dir, table), compression="zstd")
             )
 
         raw = self.state()
@@ -189,39 +194,36 @@ class MartStream:
 
         for name in self.mart_names:
             if name == schemas.LEADING_PAGES:
-                lp_hours = self._leading_hours(raw, batch, work, hours)
-                rows = self._recompute(raw, name, lp_hours)
+                devices = device_per_click(raw.device).select("click_id", "device_type", "user_custom_id")
+                devices = self._stored(devices, f"{work}/devices")
+                pairs = self._stored(leading_pairs(raw.browser, raw.location), f"{work}/leading_pairs")
+                lp_hours = self._leading_hours(raw, batch, work, hours, pairs, devices)
+                rows = leading_page_counts_from(pairs, devices, lp_hours)
                 replace_mart_hours(spark, rows, lp_hours, self.warehouse, name)
             else:
                 rows = self._recompute(raw, name, hours)
                 replace_mart_hours(spark, rows, hours, self.warehouse, name)
 
-    def _leading_hours(self, raw: RawTables, batch: DataFrame, work: str, hours: DataFrame):
+    def _leading_hours(
+        self, raw: RawTables, batch: DataFrame, work: str, hours: DataFrame, pairs: DataFrame, devices: DataFrame
+    ) -> DataFrame:
         clicks = self._touched_clicks(raw, batch)
         users = (
             self.spark.read.parquet(f"{work}/users_before")
-            .unionByName(self._users_of(raw, clicks))
+            .unionByName(devices.join(clicks, "click_id", "left_semi").select("user_custom_id"))
             .distinct()
         )
-        kept = device_per_click(raw.device).select("click_id", "user_custom_id")
-        user_clicks = kept.join(
+        user_clicks = devices.join(
             users.withColumnRenamed("user_custom_id", "_u"),
             F.col("user_custom_id").eqNullSafe(F.col("_u")),
             "left_semi",
         ).select("click_id")
-        views = raw.browser.join(user_clicks, "click_id", "left_semi")
+        views = pairs.where(product_condition("page_url_path")).join(user_clicks, "click_id", "left_semi")
         view_hours = views.select(event_hour("event_timestamp").alias("hour"))
-        out = hours.unionByName(view_hours).distinct()
-        path = f"{work}/leading_hours"
-        out.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self._stored(hours.unionByName(view_hours).distinct(), f"{work}/leading_hours")
 
     def _recompute(self, raw: RawTables, name: str, hours: DataFrame) -> DataFrame:
-        browser = raw.browser
-        if name == schemas.LEADING_PAGES:
-            pairs = events_with_page(browser, raw.location)
-            return leading_page_counts_from(pairs, device_per_click(raw.device), hours)
-        with_hour = browser.withColumn("hour", event_hour("event_timestamp"))
+        with_hour = raw.browser.withColumn("hour", event_hour("event_timestamp"))
         picked = with_hour.join(
             hours.withColumnRenamed("hour", "_h"), F.col("hour").eqNullSafe(F.col("_h")), "left_semi"
         ).drop("hour")

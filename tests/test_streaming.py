@@ -10,7 +10,7 @@ from compare import assert_same_rows, rows_of
 
 from clickmart import schemas
 from clickmart.plans.rebuild import mart_frames, materialize_shared_inputs
-from clickmart.plans import load
+from clickmart.plans import load, marts
 from clickmart.sources.tables import RawTables, table_path
 from clickmart.streaming.archives import ArchiveLoadStep
 from clickmart.streaming import marts as streaming
@@ -60,6 +60,21 @@ def test_replay_after_stop_equals_rebuild(spark, scratch, monkeypatch):
         assert_same_rows(rows_of(streaming.stored_mart(spark, scratch, name)), rows_of(rebuilt[name]))
 
 
+def test_leading_pages_pair_events_once_per_batch(spark, scratch, monkeypatch):
+    paired, pair = [], marts.events_with_page
+    for module in (marts, streaming):
+        monkeypatch.setattr(module, "events_with_page", lambda *tables: paired.append(tables) or pair(*tables))
+    counted, count = [], streaming.leading_page_counts_from
+    monkeypatch.setattr(streaming, "leading_page_counts_from", lambda *args: counted.append(args) or count(*args))
+    step = streaming.MartStream(spark, scratch, [schemas.LEADING_PAGES])
+    rows = _event("c1", "e1", "2024-03-01 10:00:00", "/product_1") + _event("c1", "e2", "2024-03-01 12:00:00", "/confirmation")
+    step(_batch(spark, [*rows, _device("c1", "A", "m")]), 0)
+    assert streaming.stored_mart(spark, scratch, schemas.LEADING_PAGES).count() == 1
+    # The counts read the pairs and devices several times, so both come from stored files and not from a join.
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in counted[0][:2]]
+    assert len(paired) == 1 and not any("Exchange" in plan for plan in plans)
+
+
 def _archive(lines):
     """A made-up archive with one browser member."""
     file = io.BytesIO()
