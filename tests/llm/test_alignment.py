@@ -81,3 +81,13 @@ def test_alignment_of_an_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     aligned = alignment.align_tokens(empty, jobs.tokenizer_file(jobs.BYTE_FILE), jobs.tokenizer_file(jobs.PIECE_FILE))
     assert alignment.rate_links(aligned, alignment.count_links(aligned)).count() == 0
+
+
+def test_texts_aligned_together_stay_apart():
+    files = jobs.tokenizer_file(jobs.BYTE_FILE), jobs.tokenizer_file(jobs.PIECE_FILE)
+    with open(files[0], encoding="utf-8") as byte_model:
+        aligner = alignment.load_aligner(byte_model.read(), alignment.read_model(files[1]))
+    texts = ["", *(text or "" for text in made_up_texts()), ""]
+    together = [column.to_pylist() for column in aligner.align(texts)]
+    alone = [[column.to_pylist()[0] for column in aligner.align([text])] for text in texts]
+    assert [list(row) for row in zip(*together)] == alone
