@@ -211,11 +211,14 @@ def import_raw_table(
 ) -> str:
     """Store an existing raw table in the partitioned layout, e.g. to start a warehouse.
 
-    Its rows are shuffled by archive day only where they are scattered.
+    Its rows are shuffled by archive day only where they are scattered. The day is read once from each archive's key,
+    not from every row, and the keys, one for thousands of rows, are broadcast.
     """
     path, spark = table_path(warehouse, name), df.sparkSession
     before = read_snapshot(spark, path)
-    rows = with_raw_partitions(df, buckets=buckets)
+    archives = with_raw_partitions(df.select("input_file_name").distinct(), buckets=buckets)
+    archives = F.broadcast(archives.withColumnRenamed("input_file_name", "_key"))
+    rows = df.join(archives, F.col("input_file_name").eqNullSafe(F.col("_key"))).drop("_key")
     shuffled, in_place = (rows, None) if _scattered(df, buckets) else (None, rows)
     _replace_partitions(spark, shuffled, path, RAW_SCHEMAS[name], RAW_PARTITIONS, before, None, in_place)
     return path

@@ -141,3 +141,18 @@ def test_import_shuffles_only_scattered_rows(spark, scratch, monkeypatch, rows_p
     store.import_raw_table(_rows(spark, rows).repartition(3), scratch, GEO)
     assert _stored(spark, scratch) == Counter(rows)
     assert len(read_raw(spark, scratch, GEO).inputFiles()) == files
+
+
+def test_import_reads_the_date_once_for_each_archive(spark, scratch, monkeypatch):
+    read, with_partitions = [], store.with_raw_partitions
+
+    def counted(df, **options):
+        read.append(df.count())
+        return with_partitions(df, **options)
+
+    monkeypatch.setattr(store, "with_raw_partitions", counted)
+    keys = [SAME_DAY, RELOADED, "undated.zip", None]
+    rows = [(f"c{i % 7}", keys[i % 4]) for i in range(200)]
+    store.import_raw_table(_rows(spark, rows).coalesce(1), scratch, GEO)
+    assert _stored(spark, scratch) == Counter(rows)
+    assert max(read) == len(keys)
